@@ -1,0 +1,24 @@
+"""Join helpers that broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows below which a lookup side is broadcast to every task.  A judgment table
+# row is well under 100 bytes, so this bounds a broadcast at roughly 200 MB.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The bound is proven by counting at most ``max_rows + 1`` rows, so the
+    probe stops early on a large side; beyond the bound the side is left to a
+    shuffle join, and adaptive execution may still pick a broadcast from
+    runtime statistics.
+    """
+    if max_rows <= 0:
+        return df
+    probe = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if probe <= max_rows else df
