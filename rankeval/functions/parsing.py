@@ -8,7 +8,7 @@ Spark's JVM expressions so it is part of whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A field is a maximal run of characters other than blank and tab.
@@ -24,7 +24,7 @@ DEFAULT_TOPIC_PATTERN = "[1-9][0-9]*"
 
 def strip_carriage_return(line: Column) -> Column:
     """Drop exactly one trailing carriage return."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -32,6 +32,25 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(strip_carriage_return(line), F.lit(FIELD_PATTERN), 0)
 
 
+def split_once(line: Column) -> Column:
+    """:func:`split_fields` behind a generator, so it runs once per line.
+
+    Without the generator the optimizer pushes filters on parsed fields below
+    the projection that splits the line and repeats the split inside every
+    predicate; a filter cannot move below a generator's output.
+    """
+    return F.explode(F.array(split_fields(line)))
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so computed columns are evaluated once.
+
+    Later filters on these columns stay above the generator instead of being
+    rewritten into (and re-evaluating) the expressions that compute them.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def field(fields: Column, position: int) -> Column:
     """The 1-based ``position``-th field, or NULL when the line is shorter."""
     return F.get(fields, position - 1)

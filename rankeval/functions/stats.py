@@ -7,16 +7,14 @@ inside aggregates; callers therefore compute p-values in a projection after
 aggregating.
 
 The exact null distributions depend only on the sample size.  They are small
-tables built from integer recurrences and joined on (n, statistic):
-Wilcoxon signed-rank for n <= 50 (about 22,000 rows) and Kendall's
-inversions for n <= 33 (about 6,000 rows).
+tables that Spark builds from integer recurrences and that queries join on
+(n, statistic): Wilcoxon signed-rank for n <= 50 (about 22,000 rows) and
+Kendall's inversions for n <= 33 (about 6,000 rows).
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BETA_CLASS = "org.apache.commons.math3.special.Beta"
@@ -62,53 +60,57 @@ def normal_two_sided(z: Column) -> Column:
     return F.least(F.lit(1.0), F.when(z.isNotNull(), _reflect_double(ERF_CLASS, "erfc", arg)))
 
 
-@lru_cache(maxsize=None)
-def _wilcoxon_rows(max_n: int) -> tuple[tuple[int, int, float], ...]:
-    """(n, w, P(W <= w)) where W is the sum of a random subset of 1..n."""
-    rows = []
-    counts = [1]  # counts[s]: subsets of {1..n} with sum s
-    for n in range(1, max_n + 1):
-        nxt = counts + [0] * n
-        for s, c in enumerate(counts):
-            nxt[s + n] += c
-        counts = nxt
-        total = 2 ** n
-        running = 0
-        for w, c in enumerate(counts):
-            running += c
-            rows.append((n, w, running / total))
-    return tuple(rows)
-
-
-@lru_cache(maxsize=None)
-def _kendall_rows(max_n: int) -> tuple[tuple[int, int, float], ...]:
-    """(n, c, P(inversions <= c)) over the n! permutations of n items."""
-    rows = []
-    counts = [1]  # Mahonian numbers for the current n
-    factorial = 1
-    for n in range(1, max_n + 1):
-        factorial *= n
-        width = len(counts) + n - 1
-        nxt = [0] * width
-        for s, c in enumerate(counts):
-            for j in range(n):
-                nxt[s + j] += c
-        counts = nxt
-        running = 0
-        for c_, m in enumerate(counts):
-            running += m
-            rows.append((n, c_, running / factorial))
-    return tuple(rows)
-
-
 def wilcoxon_null_table(spark: SparkSession, max_n: int = WILCOXON_EXACT_MAX_N) -> DataFrame:
-    """Exact signed-rank distribution: columns n, w, cdf."""
-    return spark.createDataFrame(list(_wilcoxon_rows(max_n)), "n bigint, w bigint, cdf double")
+    """Exact signed-rank distribution: columns n, w, cdf = P(W <= w).
+
+    W is the sum of a uniformly random subset of 1..n.  Subset counts come
+    from the recurrence c_i(s) = c_{i-1}(s) + c_{i-1}(s - i), evaluated per n
+    with array functions; the cumulative sum is a window per n.
+    """
+    counts = F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.col("n")),
+        F.array(F.lit(1).cast("long")),
+        lambda acc, i: F.transform(
+            F.sequence(F.lit(0).cast("long"), F.size(acc).cast("long") - 1 + i),
+            lambda s: F.coalesce(F.get(acc, s.cast("int")), F.lit(0).cast("long"))
+            + F.coalesce(F.get(acc, (s - i).cast("int")), F.lit(0).cast("long")),
+        ),
+    )
+    table = spark.range(1, max_n + 1).withColumnRenamed("id", "n").select("n", F.posexplode(counts).alias("w", "count"))
+    upto = Window.partitionBy("n").orderBy("w").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return table.select(
+        "n", F.col("w").cast("bigint").alias("w"),
+        (F.sum("count").over(upto).cast("double") / F.pow(F.lit(2.0), F.col("n"))).alias("cdf"),
+    )
 
 
 def kendall_null_table(spark: SparkSession, max_n: int = KENDALL_EXACT_MAX_N) -> DataFrame:
-    """Exact distribution of inversions: columns n, c, cdf."""
-    return spark.createDataFrame(list(_kendall_rows(max_n)), "n bigint, c bigint, cdf double")
+    """Exact distribution of inversions: columns n, c, cdf = P(inversions <= c).
+
+    Permutations of n items by inversion count (Mahonian numbers) follow
+    m_i(s) = sum of m_{i-1}(s - j) for j = 0..i-1.  Counts are kept as
+    doubles, since n! overflows 64-bit integers beyond n = 20; the ratios
+    used as probabilities keep full double precision.
+    """
+    counts = F.aggregate(
+        F.sequence(F.lit(1), F.col("n").cast("int")),
+        F.array(F.lit(1.0)),
+        lambda acc, i: F.transform(
+            F.sequence(F.lit(0), F.size(acc) + i - 2),
+            lambda s: F.aggregate(
+                F.sequence(F.lit(0), i - 1),
+                F.lit(0.0),
+                lambda a, j: a + F.coalesce(F.get(acc, s - j), F.lit(0.0)),
+            ),
+        ),
+    )
+    table = spark.range(1, max_n + 1).withColumnRenamed("id", "n").select("n", F.posexplode(counts).alias("c", "count"))
+    upto = Window.partitionBy("n").orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("n")
+    return table.select(
+        "n", F.col("c").cast("bigint").alias("c"),
+        (F.sum("count").over(upto) / F.sum("count").over(whole)).alias("cdf"),
+    )
 
 
 def average_rank_lookup(values: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -119,8 +121,6 @@ def average_rank_lookup(values: DataFrame, group: list[str], value: str) -> Data
     before any sort.  Returns group columns, ``value``, ``ties`` (the count)
     and ``avg_rank``.
     """
-    from pyspark.sql import Window
-
     counts = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("ties"))
     before = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(

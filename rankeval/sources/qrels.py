@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankeval.functions.parsing import field, plain_integer, split_fields
+from rankeval.functions.parsing import field, plain_integer, split_once
 
 
 def read_qrels(lines: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def read_qrels(lines: DataFrame) -> DataFrame:
     field truncated toward zero when it is a plain decimal, otherwise 0.
     Repeated judgments stay separate rows; see ``normalize_qrels``.
     """
-    parsed = lines.select("file_name", split_fields(F.col("line")).alias("f")).filter(F.size("f") > 0)
+    parsed = lines.select("file_name", split_once(F.col("line")).alias("f")).filter(F.size("f") > 0)
     return parsed.select(
         "file_name",
         field(F.col("f"), 1).alias("query_id"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankeval.functions.parsing import field, plain_double, plain_integer, split_fields
+from rankeval.functions.parsing import evaluate_once, field, plain_double, plain_integer, split_once
 
 RUN_COLUMNS = ["file_name", "system_name", "query_id", "doc_id", "rank", "score"]
 RUN_FOLDER = "runs/"
@@ -41,10 +41,10 @@ def read_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER,
     line columns to carry along (for example ``file_time``).
     """
     parsed = _in_folders(lines, folders).select(
-        "file_name", *keep, split_fields(F.col("line")).alias("f")
+        "file_name", *keep, split_once(F.col("line")).alias("f")
     ).filter(F.size("f") > 0)
     wide = F.size("f") > 6
-    return parsed.select(
+    typed = parsed.select(
         "file_name",
         field(F.col("f"), 6).alias("system_name"),
         field(F.col("f"), 1).alias("query_id"),
@@ -53,6 +53,7 @@ def read_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER,
         F.when(~wide, plain_double(field(F.col("f"), 5))).alias("score"),
         *keep,
     )
+    return evaluate_once(typed)
 
 
 def coerce_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER) -> DataFrame:
