@@ -76,13 +76,19 @@ def _discount(rank: Column) -> Column:
     return F.lit(1.0) / F.log2(rank + F.lit(1))
 
 
+def _depths_at_or_above(rank: Column, depths: Sequence[int]) -> Column:
+    """The depths k with rank <= k, as an array (empty beyond the deepest)."""
+    return F.filter(F.array(*[F.lit(k) for k in depths]), lambda k: rank <= k)
+
+
 def list_gains(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per list and depth: hits, summed grades, AP numerator and DCG.
 
-    ``ranked`` is already cut to ``max(depths)`` or deeper.  Returns one row
-    per (system_name, query_id) with struct columns ``d<k>`` holding
-    ``hits``, ``gain``, ``ap_sum`` and ``dcg``.
+    ``ranked`` is already cut to ``max(depths)`` or deeper.  Each judged row
+    is repeated once for every depth it falls within, so one small aggregate
+    on (system_name, query_id, k) yields all sums.  Returns one row per list
+    and depth, lists without a judged row included as zeros.
     """
     judged_side = broadcast_if_small(
         qrels.filter(F.col("relevance") != 0).select(*QREL_KEY, "relevance"), broadcast_rows
@@ -95,66 +101,59 @@ def list_gains(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFA
     judged = judged.select(
         *LIST_KEY, "rank", "relevance", hit.alias("hit"), F.sum(hit).over(running).alias("cum")
     )
-    aggs = []
-    for k in depths:
-        within = F.col("rank") <= k
-        aggs += [
-            F.sum(F.when(within, F.col("hit")).otherwise(0)).alias(f"hits_{k}"),
-            F.sum(F.when(within, F.col("relevance")).otherwise(0)).alias(f"gain_{k}"),
-            F.sum(F.when(within & (F.col("hit") == 1), F.col("cum") / F.col("rank")).otherwise(0.0)).alias(f"ap_{k}"),
-            F.sum(F.when(within, F.least(F.col("relevance"), F.lit(1)) * _discount(F.col("rank"))).otherwise(0.0)).alias(f"dcg_{k}"),
-        ]
-    per_list = judged.groupBy(*LIST_KEY).agg(*aggs)
-    lists = ranked.groupBy(*LIST_KEY).agg(F.count(F.lit(1)).alias("list_rows"))
-    filled = lists.join(per_list, LIST_KEY, "left")
-    cols = [*LIST_KEY]
-    for k in depths:
-        cols.append(
-            F.struct(
-                F.coalesce(F.col(f"hits_{k}"), F.lit(0)).cast("bigint").alias("hits"),
-                F.coalesce(F.col(f"gain_{k}"), F.lit(0)).cast("bigint").alias("gain"),
-                F.coalesce(F.col(f"ap_{k}"), F.lit(0.0)).alias("ap_sum"),
-                F.coalesce(F.col(f"dcg_{k}"), F.lit(0.0)).alias("dcg"),
-            ).alias(f"d{k}")
+    per_depth = (
+        judged.select("*", F.explode(_depths_at_or_above(F.col("rank"), depths)).alias("k"))
+        .groupBy(*LIST_KEY, "k")
+        .agg(
+            F.sum("hit").cast("bigint").alias("hits"),
+            F.sum("relevance").cast("bigint").alias("gain"),
+            F.sum(F.when(F.col("hit") == 1, F.col("cum") / F.col("rank")).otherwise(0.0)).alias("ap_sum"),
+            F.sum(F.least(F.col("relevance"), F.lit(1)) * _discount(F.col("rank"))).alias("dcg"),
         )
-    return filled.select(*cols)
+    )
+    lists = ranked.select(*LIST_KEY).distinct().select(
+        *LIST_KEY, F.explode(F.array(*[F.lit(k) for k in depths])).alias("k")
+    )
+    return lists.join(per_depth, [*LIST_KEY, "k"], "left").select(
+        *LIST_KEY, "k",
+        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
+        F.coalesce("gain", F.lit(0)).cast("bigint").alias("gain"),
+        F.coalesce("ap_sum", F.lit(0.0)).alias("ap_sum"),
+        F.coalesce("dcg", F.lit(0.0)).alias("dcg"),
+    )
 
 
-def _with_relevant(per_list: DataFrame, qrels: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """Attach R and the ideal DCG per depth, computed once per topic."""
+def _with_relevant(per_depth: DataFrame, qrels: DataFrame) -> DataFrame:
+    """Attach R and the ideal DCG of min(R, k), computed once per topic and depth."""
     r = total_relevant(qrels)
-    r = r.select(
-        "query_id", "total_relevant",
-        *[ideal_dcg(F.least(F.col("total_relevant"), F.lit(k))).alias(f"idcg_{k}") for k in depths],
+    out = per_depth.join(r, "query_id", "left").withColumn(
+        "total_relevant", F.coalesce("total_relevant", F.lit(0))
     )
-    out = per_list.join(r, "query_id", "left")
-    return out.withColumn("total_relevant", F.coalesce("total_relevant", F.lit(0)))
+    return out.withColumn("idcg", ideal_dcg(F.least(F.col("total_relevant"), F.col("k"))))
 
 
-def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int], broadcast_rows: int) -> DataFrame:
-    per_list = _with_relevant(list_gains(ranked, qrels, depths, broadcast_rows), qrels, depths)
+def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int], broadcast_rows: int,
+            metrics: Sequence[str]) -> DataFrame:
+    per = _with_relevant(list_gains(ranked, qrels, depths, broadcast_rows), qrels)
     r = F.col("total_relevant")
-    entries = []
-    for k in depths:
-        d = F.col(f"d{k}")
-        entries += [
-            F.struct(F.lit("P").alias("metric"), F.lit(k).alias("k"), (d.hits / F.lit(float(k))).alias("value")),
-            F.struct(F.lit("MAP").alias("metric"), F.lit(k).alias("k"),
-                     F.when(r > 0, d.ap_sum / r).otherwise(F.lit(0.0)).alias("value")),
-            F.struct(F.lit("nDCG").alias("metric"), F.lit(k).alias("k"),
-                     F.when(r > 0, d.dcg / F.col(f"idcg_{k}")).otherwise(F.lit(0.0)).alias("value")),
-            F.struct(F.lit("GP").alias("metric"), F.lit(k).alias("k"), (d.gain / F.lit(float(k))).alias("value")),
-            F.struct(F.lit("DCG").alias("metric"), F.lit(k).alias("k"), d.dcg.alias("value")),
-        ]
-    return per_list.select(*LIST_KEY, F.explode(F.array(*entries)).alias("e")).select(
-        *LIST_KEY, F.col("e.metric").alias("metric"), F.col("e.k").cast("int").alias("k"),
-        F.col("e.value").cast("double").alias("value"),
+    k = F.col("k").cast("double")
+    formulas = {
+        "P": F.col("hits") / k,
+        "MAP": F.when(r > 0, F.col("ap_sum") / r).otherwise(F.lit(0.0)),
+        "nDCG": F.when(r > 0, F.col("dcg") / F.col("idcg")).otherwise(F.lit(0.0)),
+        "GP": F.col("gain") / k,
+        "DCG": F.col("dcg"),
+    }
+    entries = [F.struct(F.lit(m).alias("metric"), formulas[m].cast("double").alias("value")) for m in metrics]
+    return per.select(*LIST_KEY, "k", F.explode(F.array(*entries)).alias("e")).select(
+        *LIST_KEY, F.col("e.metric").alias("metric"), F.col("k").cast("int").alias("k"), F.col("e.value").alias("value"),
     )
 
 
 def all_list_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Every per-list measure in long form: P, MAP, nDCG, GP (gain precision), DCG.
+                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    metrics: Sequence[str] = ("P", "MAP", "nDCG", "GP", "DCG")) -> DataFrame:
+    """Per-list measures in long form: P, MAP, nDCG, GP (gain precision), DCG.
 
     ``runs`` are valid run rows (see ``drop_invalid_rows``); ``qrels`` are
     normalized judgments.  Lists are ranked by score and cut to the deepest
@@ -162,23 +161,19 @@ def all_list_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = D
     """
     depths = sorted(set(int(k) for k in depths))
     ranked = rerank_by_score(runs, max_rank=max(depths))
-    return _scores(ranked, qrels, depths, broadcast_rows)
+    return _scores(ranked, qrels, depths, broadcast_rows, metrics)
 
 
 def topic_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """P, MAP and nDCG at every depth for every list, in one long table."""
-    return all_list_scores(runs, qrels, depths, broadcast_rows).filter(
-        F.col("metric").isin(*METRIC_FAMILIES)
-    )
+    return all_list_scores(runs, qrels, depths, broadcast_rows, METRIC_FAMILIES)
 
 
 def _single(runs: DataFrame, qrels: DataFrame, metric: str, depths: Sequence[int],
             broadcast_rows: int) -> DataFrame:
-    return (
-        all_list_scores(runs, qrels, depths, broadcast_rows)
-        .filter(F.col("metric") == metric)
-        .select("system_name", "query_id", "k", "value")
+    return all_list_scores(runs, qrels, depths, broadcast_rows, (metric,)).select(
+        "system_name", "query_id", "k", "value"
     )
 
 

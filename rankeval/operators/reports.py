@@ -38,10 +38,9 @@ def score_matrix(scores: DataFrame, label: str = "MAP@1000") -> DataFrame:
     (Overall, system) the system mean over topics, and the corner the mean of
     the topic means.  Raises when a system or topic is named ``Overall``.
     """
-    cells = _for_label(scores, label).select("system_name", "query_id", "value").cache()
+    cells = _for_label(scores, label).select("system_name", "query_id", "value")
     clash = cells.filter((F.col("system_name") == OVERALL) | (F.col("query_id") == OVERALL)).limit(1).collect()
     if clash:
-        cells.unpersist()
         raise ValueError(f"a system or topic is named {OVERALL!r}, which the matrix margins use")
     body = cells.select(F.col("query_id").alias("row_label"), F.col("system_name").alias("column_label"), "value")
     row_means = cells.groupBy("query_id").agg(F.avg("value").alias("value"))

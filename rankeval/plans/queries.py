@@ -22,6 +22,7 @@ from rankeval.operators import validation as val
 from rankeval.plans import pipelines as pipe
 from rankeval.plans.campaign import Campaign
 from rankeval.sources import runs as src
+from rankeval.functions.lineage import checkpointed
 from rankeval.sources.sinks import new_output_folder
 
 ALL_FOLDERS = None
@@ -44,10 +45,20 @@ def _scores(spark, folder) -> DataFrame:
     return _campaign(spark, folder).scores()
 
 
+def _shared_scores(spark, folder) -> DataFrame:
+    """Per-topic scores checkpointed once for queries that read them in several branches."""
+    return checkpointed(_scores(spark, folder))
+
+
 def _means(spark, folder) -> DataFrame:
     return met.system_means(_scores(spark, folder))
 
 
+def _shared_means(spark, folder) -> DataFrame:
+    """System means checkpointed once for the correlation queries."""
+    return checkpointed(_means(spark, folder))
+
+
 # Sources -------------------------------------------------------------------
 
 def read_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +297,7 @@ def relevant_retrieved(spark, folder):
 
 def score_matrix(spark, folder, label: str = "MAP@1000"):
     """Topics x systems of one metric with Overall margins (long form)."""
-    return rep.score_matrix(_scores(spark, folder), label)
+    return rep.score_matrix(_shared_scores(spark, folder), label)
 
 
 def metric_scores(spark, folder, label: str = "MAP@10"):
@@ -335,64 +346,64 @@ def approx_score_quantiles(spark, folder):
 
 def spearman(spark, folder, label_a: str = "P@10", label_b: str = "MAP@1000"):
     """Spearman rho between two metrics' system means."""
-    return corr.spearman(_means(spark, folder), label_a, label_b)
+    return corr.spearman(_shared_means(spark, folder), label_a, label_b)
 
 
 def kendall_tau(spark, folder, label_a: str = "P@10", label_b: str = "MAP@1000"):
     """Kendall tau-b between two metrics' system means."""
-    return corr.kendall_tau(_means(spark, folder), label_a, label_b)
+    return corr.kendall_tau(_shared_means(spark, folder), label_a, label_b)
 
 
 def metric_block(spark, folder, base: str = "MAP@1000"):
     """One base metric against the other 14."""
-    return corr.metric_block(_means(spark, folder), base)
+    return corr.metric_block(_shared_means(spark, folder), base)
 
 
 def same_depth_correlation(spark, folder):
     """P/MAP, P/nDCG and MAP/nDCG at each depth."""
-    return corr.same_depth_correlation(_means(spark, folder))
+    return corr.same_depth_correlation(_shared_means(spark, folder))
 
 
 def cross_metric_matrix(spark, folder, method: str = "spearman"):
     """P@10, MAP@10, nDCG@10 against each other by one method."""
-    return corr.cross_metric_matrix(_means(spark, folder), method=method)
+    return corr.cross_metric_matrix(_shared_means(spark, folder), method=method)
 
 
 def depth_correlation(spark, folder, family: str = "MAP"):
     """One family's depths against each other, both methods."""
-    return corr.depth_correlation(_means(spark, folder), family)
+    return corr.depth_correlation(_shared_means(spark, folder), family)
 
 
 def all_metric_correlation(spark, folder):
     """All 15 x 15 label pairs, both methods."""
-    return corr.all_metric_correlation(_means(spark, folder))
+    return corr.all_metric_correlation(_shared_means(spark, folder))
 
 
 def correlation_delta(spark, folder):
     """Spearman minus Kendall for every label pair."""
-    return corr.correlation_delta(corr.all_metric_correlation(_means(spark, folder)))
+    return corr.correlation_delta(corr.all_metric_correlation(_shared_means(spark, folder)))
 
 
 # Significance --------------------------------------------------------------
 
 def paired_scores(spark, folder):
     """Every system pair aligned on common topics per metric."""
-    return sig.paired_scores(_scores(spark, folder))
+    return sig.paired_scores(_shared_scores(spark, folder))
 
 
 def paired_t_test(spark, folder):
     """Paired t-test for every system pair and metric."""
-    return sig.paired_t_test(_scores(spark, folder))
+    return sig.paired_t_test(_shared_scores(spark, folder))
 
 
 def wilcoxon_test(spark, folder):
     """Wilcoxon signed-rank test for every system pair and metric."""
-    return sig.wilcoxon_test(_scores(spark, folder))
+    return sig.wilcoxon_test(_shared_scores(spark, folder))
 
 
 def pairwise_significance(spark, folder, alpha: float = sig.DEFAULT_ALPHA):
     """Both tests, rounded, with significance flags."""
-    return sig.pairwise_significance(sig.pairwise_tests(_scores(spark, folder)), alpha)
+    return sig.pairwise_significance(sig.pairwise_tests(_shared_scores(spark, folder)), alpha)
 
 
 def significant_pairs(spark, folder, test: str = "t", label: str = "MAP@1000"):
@@ -407,13 +418,13 @@ def significance_summary(spark, folder):
 
 def p_value_matrix(spark, folder, label: str = "MAP@1000"):
     """Symmetric p-value matrix of one metric."""
-    scores = _scores(spark, folder)
+    scores = _shared_scores(spark, folder)
     return sig.p_value_matrix(sig.pairwise_significance(sig.pairwise_tests(scores)), scores, label)
 
 
 def bonferroni_significance(spark, folder, label: str = "MAP@1000", alpha: float = sig.DEFAULT_ALPHA):
     """Bonferroni-corrected tests of one metric."""
-    return sig.bonferroni_significance(sig.pairwise_tests(_scores(spark, folder)), label, alpha)
+    return sig.bonferroni_significance(sig.pairwise_tests(_shared_scores(spark, folder)), label, alpha)
 
 
 def bonferroni_summary(spark, folder, label: str = "MAP@1000", alpha: float = sig.DEFAULT_ALPHA):
