@@ -1,30 +1,33 @@
 """Cut lineage by writing a table to the cluster's checkpoint folder.
 
 Small derived tables that several branches of one job read (per-topic
-scores, system means) are checkpointed once, so the branches do not each
-re-run the scan, parse and ranking beneath them, and a lost executor
-recomputes from the checkpoint rather than from the raw lines.
+scores, system means) are written once as Parquet under the folder the
+session names in ``spark.checkpoint.dir`` and read back.  The branches then
+do not each re-run the scan, parse and ranking beneath them, and a lost
+executor recomputes from the written table rather than from the raw lines.
+Writing a table computes the plan once, where ``DataFrame.checkpoint``
+would compute it a second time to save it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
-def ensure_checkpoint_dir(df: DataFrame) -> None:
-    """Point the SparkContext at the session's ``spark.checkpoint.dir``."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-        if not folder:
-            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach")
-        sc.setCheckpointDir(folder)
+def checkpoint_folder(df: DataFrame) -> str:
+    """The session's shared checkpoint folder; raises when it is not set."""
+    folder = df.sparkSession.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not folder:
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach")
+    return folder.rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder and read back (eagerly)."""
-    ensure_checkpoint_dir(df)
-    return df.checkpoint(eager=True)
+    """``df`` written as Parquet to a new folder under the checkpoint folder, read back."""
+    path = f"{checkpoint_folder(df)}/rankeval-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

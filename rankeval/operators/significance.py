@@ -228,8 +228,7 @@ def p_value_matrix(significance: DataFrame, scores: DataFrame, label: str = "MAP
 def bonferroni_significance(tests: DataFrame, label: str = "MAP@1000", alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Tests of one label with Bonferroni correction over all its m pairs."""
     rows = _for_label(tests, label)
-    m = rows.agg(F.count(F.lit(1)).alias("m"))
-    out = rows.crossJoin(F.broadcast(m))
+    out = rows.withColumn("m", F.lit(rows.count()))
 
     def adj(p):
         return F.when(p.isNotNull(), F.round(F.least(F.lit(1.0), p * F.col("m")), 6))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankeval.functions.lineage import checkpointed
 from rankeval.functions.parsing import DEFAULT_TOPIC_PATTERN, full_match
 from rankeval.operators.ranking import LIST_KEY
 from rankeval.sources.runs import read_run
@@ -56,12 +57,23 @@ def find_duplicates(runs: DataFrame) -> DataFrame:
     )
 
 
-def doc_counts(runs: DataFrame) -> DataFrame:
+def list_counts(runs: DataFrame) -> DataFrame:
+    """Rows per (file, system, topic), NULL keys included.
+
+    One partial aggregate over the run rows; every completeness and topic
+    check can then read this table, whose size is files times topics, instead
+    of the run rows.
+    """
+    return runs.groupBy("file_name", *LIST_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def doc_counts(runs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Rows per (system, topic), repeats and invalid numbers included."""
+    counts = counts if counts is not None else list_counts(runs)
     return (
-        runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull())
+        counts.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull())
         .groupBy(*LIST_KEY)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("doc_count"))
+        .agg(F.sum("rows").cast("bigint").alias("doc_count"))
     )
 
 
@@ -78,10 +90,10 @@ def incomplete_runs(counts: DataFrame, topics: DataFrame,
     topics outside the expected set are ignored.  Rather than pairing every
     system with every topic, answered expected topics are aggregated per
     system and the missing ones are added arithmetically from the number of
-    expected topics.
+    expected topics (a scalar taken from the judgments).
     """
     expected = topics.select("query_id").distinct()
-    n_expected = expected.agg(F.count(F.lit(1)).alias("n_expected"))
+    n_expected = F.lit(expected.count()).alias("n_expected")
     systems = counts.select("system_name").distinct()
     answered = counts.join(expected, "query_id", "left_semi").groupBy("system_name").agg(
         F.count(F.lit(1)).alias("answered"),
@@ -89,7 +101,7 @@ def incomplete_runs(counts: DataFrame, topics: DataFrame,
         F.min("doc_count").alias("min_answered"),
         F.count_if(F.col("doc_count") < doc_threshold).alias("short_answered"),
     )
-    per_system = systems.join(answered, "system_name", "left").crossJoin(F.broadcast(n_expected))
+    per_system = systems.join(answered, "system_name", "left").withColumn("n_expected", n_expected)
     answered_n = F.coalesce("answered", F.lit(0))
     missing = F.col("n_expected") - answered_n
     zero_is_short = F.lit(0 < doc_threshold).cast("bigint")
@@ -102,14 +114,15 @@ def incomplete_runs(counts: DataFrame, topics: DataFrame,
     return out.filter(F.col("topics_missing_docs") > 0)
 
 
-def unknown_topics(runs: DataFrame, topics: DataFrame) -> DataFrame:
+def unknown_topics(runs: DataFrame, topics: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Run topics outside the expected set, with row and file counts."""
+    counts = counts if counts is not None else list_counts(runs)
     expected = topics.select("query_id").distinct()
     return (
-        runs.filter(F.col("query_id").isNotNull())
+        counts.filter(F.col("query_id").isNotNull())
         .join(expected, "query_id", "left_anti")
         .groupBy("query_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("file_name").alias("files"))
+        .agg(F.sum("rows").cast("bigint").alias("rows"), F.countDistinct("file_name").cast("bigint").alias("files"))
     )
 
 
@@ -158,59 +171,58 @@ def replace_noisy_runs(runs: DataFrame, lines: DataFrame, topics: DataFrame, bac
     """Swap each incomplete system for its configured backup run.
 
     ``runs`` are the loaded submissions and ``lines`` the raw line table that
-    holds the backup files (only the named files are scanned).  In order: unknown topics fail; with no
-    incomplete system the input is returned; an incomplete system without a
-    mapping fails; incomplete systems are dropped; every needed backup must
-    exist, be non-empty, hold exactly one system and only expected topics;
-    a backup whose system is already kept or added is skipped; any other
-    must be complete, and is appended once under its own system name.
+    holds the backup files (only the named files are scanned).  In order:
+    unknown topics fail; with no incomplete system the input is returned; an
+    incomplete system without a mapping fails; incomplete systems are
+    dropped; every needed backup must exist, be non-empty, hold exactly one
+    system and only expected topics; a backup whose system is already kept
+    or added is skipped; any other must be complete, and is appended once
+    under its own system name.  The checks read one per-list count table,
+    written once; the run rows are read again only for the returned table.
     """
-    unknown = unknown_topics(runs, topics)
-    bad = _sorted_sample(unknown, "query_id")
+    counts = checkpointed(list_counts(runs))
+    bad = _sorted_sample(unknown_topics(runs, topics, counts), "query_id")
     if bad:
         raise ValueError(f"runs hold topics the judgments do not know: {bad}")
-    counts = doc_counts(runs)
-    noisy = incomplete_runs(counts, topics, doc_threshold).select("system_name").cache()
-    try:
-        if not noisy.limit(1).collect():
-            return runs
-        unmapped = _sorted_sample(noisy.join(backup_map, "system_name", "left_anti"), "system_name")
-        if unmapped:
-            raise ValueError(f"incomplete systems without a backup: {unmapped}")
-        kept = runs.join(noisy, "system_name", "left_anti").select(*runs.columns)
-        needed = backup_map.join(noisy, "system_name", "left_semi").select("backup_path").distinct()
-        named = lines.join(needed.withColumnRenamed("backup_path", "file_name"), "file_name", "left_semi")
-        backups = read_run(named, None)
-        status = _backup_status(needed, named, backups, topics, doc_threshold).collect()
-        by_path = sorted(status, key=lambda r: r["backup_path"])
-        for r in by_path:
-            if not r["present"]:
-                raise FileNotFoundError(f"backup run {r['backup_path']!r} does not exist")
-            if r["rows_loaded"] == 0:
-                raise ValueError(f"backup run {r['backup_path']!r} is empty")
-            if r["systems"] != 1:
-                raise ValueError(f"backup run {r['backup_path']!r} holds {r['systems']} systems, expected 1")
-            if r["unknown_topics"] > 0:
-                raise ValueError(f"backup run {r['backup_path']!r} holds topics the judgments do not know")
-        kept_systems = {x[0] for x in kept.select("system_name").distinct().join(
-            F.broadcast(backups.select("system_name").distinct()), "system_name", "left_semi").collect()}
-        added: set[str] = set()
-        take: list[str] = []
-        for r in by_path:
-            system = r["system"]
-            if system in kept_systems or system in added:
-                continue
-            if r["short_topics"] > 0:
-                raise ValueError(f"backup run {r['backup_path']!r} is itself incomplete")
-            added.add(system)
-            take.append(r["backup_path"])
-        if not take:
-            return kept
-        chosen = runs.sparkSession.createDataFrame([(p,) for p in take], "file_name string")
-        appended = backups.join(F.broadcast(chosen), "file_name", "left_semi").select(*runs.columns)
-        return kept.unionByName(appended)
-    finally:
-        noisy.unpersist()
+    noisy = checkpointed(incomplete_runs(doc_counts(runs, counts), topics, doc_threshold).select("system_name"))
+    if not noisy.limit(1).collect():
+        return runs
+    unmapped = _sorted_sample(noisy.join(backup_map, "system_name", "left_anti"), "system_name")
+    if unmapped:
+        raise ValueError(f"incomplete systems without a backup: {unmapped}")
+    needed = backup_map.join(noisy, "system_name", "left_semi").select("backup_path").distinct()
+    named = lines.join(needed.withColumnRenamed("backup_path", "file_name"), "file_name", "left_semi")
+    backups = read_run(named, None)
+    status = sorted(_backup_status(needed, named, backups, topics, doc_threshold).collect(),
+                    key=lambda r: r["backup_path"])
+    for r in status:
+        if not r["present"]:
+            raise FileNotFoundError(f"backup run {r['backup_path']!r} does not exist")
+        if r["rows_loaded"] == 0:
+            raise ValueError(f"backup run {r['backup_path']!r} is empty")
+        if r["systems"] != 1:
+            raise ValueError(f"backup run {r['backup_path']!r} holds {r['systems']} systems, expected 1")
+        if r["unknown_topics"] > 0:
+            raise ValueError(f"backup run {r['backup_path']!r} holds topics the judgments do not know")
+    backup_systems = runs.sparkSession.createDataFrame([(r["system"],) for r in status], "system_name string")
+    kept_counts = counts.filter(F.col("system_name").isNotNull()).join(noisy, "system_name", "left_anti")
+    kept_systems = {x[0] for x in kept_counts.join(backup_systems, "system_name", "left_semi")
+                    .select("system_name").distinct().collect()}
+    added: set[str] = set()
+    take: list[str] = []
+    for r in status:
+        if r["system"] in kept_systems or r["system"] in added:
+            continue
+        if r["short_topics"] > 0:
+            raise ValueError(f"backup run {r['backup_path']!r} is itself incomplete")
+        added.add(r["system"])
+        take.append(r["backup_path"])
+    kept = runs.join(noisy, "system_name", "left_anti").select(*runs.columns)
+    if not take:
+        return kept
+    chosen = runs.sparkSession.createDataFrame([(p,) for p in take], "file_name string")
+    appended = backups.join(F.broadcast(chosen), "file_name", "left_semi").select(*runs.columns)
+    return kept.unionByName(appended)
 
 
 def _backup_status(needed: DataFrame, named: DataFrame, backups: DataFrame, topics: DataFrame,
@@ -229,7 +241,7 @@ def _backup_status(needed: DataFrame, named: DataFrame, backups: DataFrame, topi
     counts = backups.filter(F.col("query_id").isNotNull()).groupBy("file_name", "query_id").agg(
         F.count(F.lit(1)).alias("doc_count")
     )
-    n_expected = expected.agg(F.count(F.lit(1)).alias("n_expected"))
+    n_expected = F.lit(expected.count()).alias("n_expected")
     answered = counts.join(expected, "query_id", "left_semi").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("answered"),
         F.count_if(F.col("doc_count") < doc_threshold).alias("short_answered"),
@@ -240,7 +252,7 @@ def _backup_status(needed: DataFrame, named: DataFrame, backups: DataFrame, topi
         .join(present, needed.backup_path == present.file_name, "left").drop("file_name")
         .join(unknown, needed.backup_path == unknown.file_name, "left").drop("file_name")
         .join(answered, needed.backup_path == answered.file_name, "left").drop("file_name")
-        .crossJoin(F.broadcast(n_expected))
+        .withColumn("n_expected", n_expected)
         .select(
             "backup_path", F.coalesce("present", F.lit(False)).alias("present"),
             F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"), "systems", "system",
@@ -256,20 +268,22 @@ def validate_final_runs(runs: DataFrame, topics: DataFrame, expected_system_coun
     """Final gate: no unknown topic, no incomplete system, exact system count.
 
     Returns three rows (check, passed, detail) in check order.  With
-    ``raise_on_failure`` the first failing check raises ``ValueError``.
+    ``raise_on_failure`` the first failing check raises ``ValueError``.  All
+    three checks read one per-list count table, written once.
     """
     spark = runs.sparkSession
-    unknown = _sorted_sample(unknown_topics(runs, topics), "query_id")
+    counts = checkpointed(list_counts(runs))
+    unknown = _sorted_sample(unknown_topics(runs, topics, counts), "query_id")
     rows = [("unknown_topics", not unknown,
              "no unknown topic" if not unknown else "unknown topics: " + ", ".join(unknown))]
     if raise_on_failure and unknown:
         raise ValueError(rows[0][2])
-    noisy = _sorted_sample(incomplete_runs(doc_counts(runs), topics, doc_threshold), "system_name")
+    noisy = _sorted_sample(incomplete_runs(doc_counts(runs, counts), topics, doc_threshold), "system_name")
     rows.append(("incomplete_systems", not noisy,
                  "no incomplete system" if not noisy else "incomplete systems: " + ", ".join(noisy)))
     if raise_on_failure and noisy:
         raise ValueError(rows[1][2])
-    n = runs.agg(F.countDistinct("system_name")).collect()[0][0]
+    n = counts.agg(F.countDistinct("system_name")).collect()[0][0]
     ok = n == expected_system_count
     rows.append(("system_count", ok, f"{n} systems, expected {expected_system_count}"))
     if raise_on_failure and not ok:

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankeval.functions.lineage import checkpointed
 from rankeval.operators.correlation import (
     all_metric_correlation,
     correlation_delta,
@@ -80,11 +81,12 @@ def clean_runs(campaign: Campaign, expected_system_count: int, output_folder: st
     """
     qrels = campaign.qrels()
     topics = expected_topics(qrels)
-    loaded = campaign.loaded_runs()
+    # Parse the run text once; every check, the repair and the export read this table.
+    loaded = checkpointed(campaign.loaded_runs())
     profile = null_profile(loaded)
     duplicates = find_duplicates(loaded)
     before = incomplete_runs(doc_counts(loaded), topics, doc_threshold)
-    repaired = replace_noisy_runs(loaded, campaign.run_lines, topics, campaign.backup_map, doc_threshold)
+    repaired = checkpointed(replace_noisy_runs(loaded, campaign.run_lines, topics, campaign.backup_map, doc_threshold))
     gate = validate_final_runs(repaired, topics, expected_system_count, doc_threshold)
     stamp = time_stamp()
     paths = export_runs(repaired.select(*CLEAN_COLUMNS), output_folder, stamp)
