@@ -30,6 +30,11 @@ def _reflect_double(cls: str, method: str, *args: Column) -> Column:
     return F.reflect(F.lit(cls), F.lit(method), *[a.cast("double") for a in args]).cast("double")
 
 
+def cap_at_one(p: Column) -> Column:
+    """min(1, p), keeping NULL as NULL (``least`` alone would turn NULL into 1)."""
+    return F.when(p.isNotNull(), F.least(F.lit(1.0), p))
+
+
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
     """I_x(a, b); NULL when any argument is NULL."""
     return F.when(x.isNotNull() & a.isNotNull() & b.isNotNull(),
@@ -42,7 +47,7 @@ def student_t_two_sided(t: Column, df: Column) -> Column:
     p = I_{df/(df+t^2)}(df/2, 1/2); an infinite t gives 0.  Capped at 1.
     """
     x = F.when(F.abs(t) == F.lit(float("inf")), F.lit(0.0)).otherwise(df / (df + t * t))
-    return F.least(F.lit(1.0), regularized_beta(x, df / F.lit(2.0), F.lit(0.5)))
+    return cap_at_one(regularized_beta(x, df / F.lit(2.0), F.lit(0.5)))
 
 
 def correlation_t_two_sided(r: Column, df: Column) -> Column:
@@ -50,14 +55,14 @@ def correlation_t_two_sided(r: Column, df: Column) -> Column:
 
     Then df/(df+t^2) = (1-r)(1+r), so |r| = 1 gives p = 0 without forming t.
     """
-    x = F.greatest(F.lit(0.0), (F.lit(1.0) - r) * (F.lit(1.0) + r))
-    return F.least(F.lit(1.0), regularized_beta(x, df / F.lit(2.0), F.lit(0.5)))
+    x = F.when(r.isNotNull(), F.greatest(F.lit(0.0), (F.lit(1.0) - r) * (F.lit(1.0) + r)))
+    return cap_at_one(regularized_beta(x, df / F.lit(2.0), F.lit(0.5)))
 
 
 def normal_two_sided(z: Column) -> Column:
     """Two-sided standard normal tail, erfc(|z|/sqrt(2)), capped at 1."""
     arg = F.abs(z) / F.lit(2.0 ** 0.5)
-    return F.least(F.lit(1.0), F.when(z.isNotNull(), _reflect_double(ERF_CLASS, "erfc", arg)))
+    return cap_at_one(F.when(z.isNotNull(), _reflect_double(ERF_CLASS, "erfc", arg)))
 
 
 def wilcoxon_null_table(spark: SparkSession, max_n: int = WILCOXON_EXACT_MAX_N) -> DataFrame:

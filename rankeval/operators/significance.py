@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rankeval.functions.stats import (
     WILCOXON_EXACT_MAX_N,
+    cap_at_one,
     WILCOXON_FLIP_MAX_N,
     normal_two_sided,
     student_t_two_sided,
@@ -151,7 +152,7 @@ def wilcoxon_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) ->
     return out.select(
         *PAIR_KEY, "n",
         (F.col("w2") / 2).cast("double").alias("w_stat"),
-        F.least(F.lit(1.0), p).alias("w_p"),
+        cap_at_one(p).alias("w_p"),
     )
 
 
@@ -231,7 +232,7 @@ def bonferroni_significance(tests: DataFrame, label: str = "MAP@1000", alpha: fl
     out = rows.withColumn("m", F.lit(rows.count()))
 
     def adj(p):
-        return F.when(p.isNotNull(), F.round(F.least(F.lit(1.0), p * F.col("m")), 6))
+        return F.round(cap_at_one(p * F.col("m")), 6)
 
     return out.select(
         "system_a", "system_b",
