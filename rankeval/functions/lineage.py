@@ -19,8 +19,13 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_folder(df: DataFrame) -> str:
-    """The session's shared checkpoint folder; raises when it is not set."""
-    folder = df.sparkSession.conf.get(CHECKPOINT_DIR_CONF, None)
+    """The cluster's shared checkpoint folder; raises when none is set.
+
+    ``spark.checkpoint.dir`` is read from the session; a folder set on the
+    SparkContext with ``setCheckpointDir`` is used when the setting is absent.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach")
     return folder.rstrip("/")

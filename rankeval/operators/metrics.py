@@ -203,13 +203,14 @@ def ndcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCA
 
 
 def average_precision_retrieved(runs: DataFrame, qrels: DataFrame,
-                                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """AP over the whole list, divided by the relevant documents retrieved.
 
-    This needs every position of every list, so lists are ranked in full;
-    only the hit rows go on to the running count and the aggregate.
+    This needs every position of every list, so lists are ranked in full
+    (very long lists, given in ``hot``, across many tasks); only the hit rows
+    go on to the running count and the aggregate.
     """
-    ranked = rerank_by_score(runs)
+    ranked = rerank_by_score(runs, hot=hot)
     positive = broadcast_if_small(
         qrels.filter(F.col("relevance") > 0).select(*QREL_KEY), broadcast_rows
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankeval.functions.lineage import checkpointed
+
 LIST_KEY = ["system_name", "query_id"]
 RANKED_COLUMNS = ["system_name", "query_id", "doc_id", "rank", "score"]
 RUN_FIELDS = ["system_name", "query_id", "doc_id", "rank", "score"]
@@ -28,33 +30,95 @@ def score_order() -> Window:
     return Window.partitionBy(*LIST_KEY).orderBy(F.col("score").desc(), F.col("doc_id").asc())
 
 
-def rerank_by_score(runs: DataFrame, max_rank: int | None = None) -> DataFrame:
+# A list with more rows than this is numbered across many tasks (see number_rows).
+DEFAULT_HOT_LIST_ROWS = 5_000_000
+
+
+def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_LIST_ROWS) -> DataFrame:
+    """Keys of the groups holding more than ``hot_rows`` rows.
+
+    A partial aggregate finds them; there are at most (rows / hot_rows) such
+    keys, which bounds the table that is later broadcast.
+    """
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot_rows).select(*keys)
+
+
+def _number_in_one_task(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+
+
+def _number_across_tasks(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
+    """Exact 1-based positions within very large groups, spread over many tasks.
+
+    Rows are range-partitioned and sorted on (keys, order), so one group may
+    span several partitions.  Within a partition rows get consecutive ids in
+    sorted order; a group's position is its id minus the group's first id in
+    that partition, plus the rows of the same group in earlier partitions.
+    The per-(group, partition) table has at most groups + partitions rows and
+    is broadcast.  The numbered rows are written once so that the ids and
+    the offsets computed from them come from the same evaluation.
+    """
+    sort_cols = [F.col(k) for k in keys] + order
+    numbered = checkpointed(
+        df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    segments = numbered.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.select(
+        *keys, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    out = numbered.join(F.broadcast(segments), [*keys, "_part"]).withColumn(
+        name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    )
+    return out.drop("_part", "_id", "_first", "_offset")
+
+
+def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank",
+                hot: DataFrame | None = None) -> DataFrame:
+    """Add ``name``, the 1-based position of each row within its group.
+
+    Without ``hot`` every group is numbered by one window (one shuffle on
+    ``keys``).  ``hot`` lists keys of groups too large for one task (see
+    :func:`hot_groups`); their rows are numbered across tasks instead and
+    the two parts are unioned.
+    """
+    if hot is None:
+        return _number_in_one_task(df, keys, order, name)
+    hot_keys = F.broadcast(hot.select(*keys))
+    normal = _number_in_one_task(df.join(hot_keys, keys, "left_anti"), keys, order, name)
+    heavy = _number_across_tasks(df.join(hot_keys, keys, "left_semi"), keys, order, name)
+    return normal.unionByName(heavy.select(*normal.columns))
+
+
+def rerank_by_score(runs: DataFrame, max_rank: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Number each list 1..n by descending score, discarding submitted ranks.
 
     With ``max_rank`` only the first ``max_rank`` positions are kept; the
     filter on ``row_number`` lets Spark cut each list to that depth in every
-    map task before the shuffle (a window group limit).
+    map task before the shuffle (a window group limit), so even a very long
+    list moves at most ``max_rank`` rows per map task.  Without ``max_rank``
+    lists are numbered in full; pass ``hot`` (from :func:`hot_groups`) to
+    number very long lists across many tasks.
     """
-    ranked = runs.select(
-        "system_name", "query_id", "doc_id",
-        F.row_number().over(score_order()).cast("bigint").alias("rank"),
-        "score",
-    )
+    base = runs.select("system_name", "query_id", "doc_id", "score")
     if max_rank is not None:
-        ranked = ranked.filter(F.col("rank") <= max_rank)
-    return ranked
+        ranked = base.select(
+            "system_name", "query_id", "doc_id",
+            F.row_number().over(score_order()).cast("bigint").alias("rank"),
+            "score",
+        )
+        return ranked.filter(F.col("rank") <= max_rank)
+    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    return number_rows(base, LIST_KEY, order, "rank", hot).select(*RANKED_COLUMNS)
 
 
-def renumber_ranks(runs: DataFrame) -> DataFrame:
+def renumber_ranks(runs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Keep the submitted order (rank, doc_id, score desc) but number 1..n."""
-    w = Window.partitionBy(*LIST_KEY).orderBy(
-        F.col("rank").asc(), F.col("doc_id").asc(), F.col("score").desc()
-    )
-    return runs.select(
-        "system_name", "query_id", "doc_id",
-        F.row_number().over(w).cast("bigint").alias("rank"),
-        "score",
-    )
+    out = number_rows(runs.select(*RUN_FIELDS).withColumnRenamed("rank", "submitted"), LIST_KEY,
+                      [F.col("submitted").asc(), F.col("doc_id").asc(), F.col("score").desc()], "rank", hot)
+    return out.select(*RANKED_COLUMNS)
 
 
 def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import checkpointed
 from rankeval.functions.parsing import DEFAULT_TOPIC_PATTERN, full_match
-from rankeval.operators.ranking import LIST_KEY
+from rankeval.operators.ranking import LIST_KEY, number_rows
 from rankeval.sources.runs import read_run
 
 DEFAULT_DOC_THRESHOLD = 950
@@ -42,18 +42,25 @@ def rank_start_check(runs: DataFrame) -> DataFrame:
     return starts.groupBy("min_rank").agg(F.count(F.lit(1)).alias("list_count"))
 
 
-def find_duplicates(runs: DataFrame) -> DataFrame:
+DUPLICATE_KEY = ["system_name", "query_id", "doc_id"]
+
+
+def find_duplicates(runs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Second and later rows of a (system, topic, document), best score first.
 
     Rows with a NULL key are ignored.  ``occurrence`` is the 2-based position
-    of the repeat in score-descending, rank-ascending order.
+    of the repeat in score-descending, rank-ascending order.  Only keys that
+    occur more than once are numbered: a partial aggregate finds them and a
+    semi join keeps their rows, so unique rows never reach the sort.  ``hot``
+    lists keys repeated so often that they are numbered across tasks.
     """
-    key = ["system_name", "query_id", "doc_id"]
+    key = DUPLICATE_KEY
     valid = runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull() & F.col("doc_id").isNotNull())
-    w = Window.partitionBy(*key).orderBy(F.col("score").desc_nulls_last(), F.col("rank").asc_nulls_last())
-    return (
-        valid.select(*key, "rank", "score", F.row_number().over(w).cast("bigint").alias("occurrence"))
-        .filter(F.col("occurrence") > 1)
+    repeated = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*key)
+    rows = valid.select(*key, "rank", "score").join(repeated, key, "left_semi")
+    order = [F.col("score").desc_nulls_last(), F.col("rank").asc_nulls_last()]
+    return number_rows(rows, key, order, "occurrence", hot).filter(F.col("occurrence") > 1).select(
+        *key, "rank", "score", "occurrence"
     )
 
 

@@ -32,13 +32,26 @@ def _campaign(spark: SparkSession, folder: str) -> Campaign:
     return Campaign.from_tables(spark, folder)
 
 
+def _hot_lists(runs: DataFrame) -> DataFrame:
+    """Lists too long to number in one task (a bounded set of keys)."""
+    return rk.hot_groups(runs, rk.LIST_KEY, rk.DEFAULT_HOT_LIST_ROWS)
+
+
 def _ranked(spark, folder) -> DataFrame:
-    return rk.rerank_by_score(_campaign(spark, folder).valid_runs())
+    runs = _campaign(spark, folder).valid_runs()
+    return rk.rerank_by_score(runs, hot=_hot_lists(runs))
 
 
 def _judged(spark, folder) -> DataFrame:
     c = _campaign(spark, folder)
-    return rel.attach_relevance(rk.rerank_by_score(c.valid_runs()), c.qrels())
+    runs = c.valid_runs()
+    return rel.attach_relevance(rk.rerank_by_score(runs, hot=_hot_lists(runs)), c.qrels())
+
+
+def _graded(spark, folder) -> DataFrame:
+    """Valid run rows with their grade, without ranks (for sums and counts)."""
+    c = _campaign(spark, folder)
+    return rel.attach_relevance(c.valid_runs().select("system_name", "query_id", "doc_id", "score"), c.qrels())
 
 
 def _scores(spark, folder) -> DataFrame:
@@ -133,7 +146,8 @@ def rerank_by_score(spark, folder):
 
 def renumber_ranks(spark, folder):
     """Valid runs renumbered 1..n in submitted order per list."""
-    return rk.renumber_ranks(_campaign(spark, folder).valid_runs())
+    runs = _campaign(spark, folder).valid_runs()
+    return rk.renumber_ranks(runs, hot=_hot_lists(runs))
 
 
 def top_k(spark, folder, k: int = 10):
@@ -174,7 +188,8 @@ def average_precision_at_k(spark, folder):
 def average_precision_retrieved(spark, folder):
     """AP over the whole list divided by relevant documents retrieved."""
     c = _campaign(spark, folder)
-    return met.average_precision_retrieved(c.valid_runs(), c.qrels())
+    runs = c.valid_runs()
+    return met.average_precision_retrieved(runs, c.qrels(), hot=_hot_lists(runs))
 
 
 def dcg_at_k(spark, folder):
@@ -233,7 +248,8 @@ def rank_start_check(spark, folder):
 
 def find_duplicates(spark, folder):
     """Repeated documents within a list, after the first."""
-    return val.find_duplicates(load_runs(spark, folder))
+    runs = load_runs(spark, folder)
+    return val.find_duplicates(runs, hot=rk.hot_groups(runs, val.DUPLICATE_KEY, rk.DEFAULT_HOT_LIST_ROWS))
 
 
 def doc_counts(spark, folder):
@@ -285,12 +301,12 @@ def inspect_runs(spark, folder, doc_threshold: int = val.DEFAULT_DOC_THRESHOLD):
 
 def relevance_distribution(spark, folder):
     """Judged run rows per grade."""
-    return val.relevance_distribution(_judged(spark, folder))
+    return val.relevance_distribution(_graded(spark, folder))
 
 
 def relevant_retrieved(spark, folder):
     """Summed grades and hits per list."""
-    return val.relevant_retrieved(_judged(spark, folder))
+    return val.relevant_retrieved(_graded(spark, folder))
 
 
 # Reports -------------------------------------------------------------------
@@ -329,7 +345,8 @@ def combined_scores(spark, folder):
     """Mean P at each depth beside mean whole-list AP per system."""
     c = _campaign(spark, folder)
     means = met.system_means(c.scores())
-    return rep.combined_scores(means, met.average_precision_retrieved(c.valid_runs(), c.qrels()))
+    runs = c.valid_runs()
+    return rep.combined_scores(means, met.average_precision_retrieved(runs, c.qrels(), hot=_hot_lists(runs)))
 
 
 def approx_pool_size(spark, folder):

@@ -27,7 +27,8 @@ def output_root(spark: SparkSession) -> str:
     ``spark.rankeval.output.dir`` wins; otherwise the cluster's checkpoint folder
     (``spark.checkpoint.dir``) is used, since every executor can reach it.
     """
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    root = (spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get(CHECKPOINT_DIR_CONF, None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         raise ValueError(f"set {OUTPUT_DIR_CONF} or {CHECKPOINT_DIR_CONF} to a shared folder for outputs")
     return root.rstrip("/")
