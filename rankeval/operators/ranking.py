@@ -34,13 +34,22 @@ def score_order() -> Window:
 DEFAULT_HOT_LIST_ROWS = 5_000_000
 
 
-def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_LIST_ROWS) -> DataFrame:
+# Share of rows sampled to find very long lists before ranking.
+DEFAULT_HOT_SAMPLE = 0.001
+
+
+def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_LIST_ROWS,
+               sampled_fraction: float | None = None) -> DataFrame:
     """Keys of the groups holding more than ``hot_rows`` rows.
 
     A partial aggregate finds them; there are at most (rows / hot_rows) such
-    keys, which bounds the table that is later broadcast.
+    keys, which bounds the table that is later broadcast.  When ``df`` is a
+    Bernoulli sample of the rows taken with ``sampled_fraction``, groups are
+    kept whose sampled count exceeds half their expected share; the sample
+    only decides how a group is numbered, never the numbers themselves.
     """
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > hot_rows).select(*keys)
+    limit = hot_rows if sampled_fraction is None else sampled_fraction * hot_rows / 2
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select(*keys)
 
 
 def _number_in_one_task(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
@@ -81,12 +90,16 @@ def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank",
 
     Without ``hot`` every group is numbered by one window (one shuffle on
     ``keys``).  ``hot`` lists keys of groups too large for one task (see
-    :func:`hot_groups`); their rows are numbered across tasks instead and
-    the two parts are unioned.
+    :func:`hot_groups`); it is evaluated first, and when it names any group
+    those rows are numbered across tasks instead and the parts are unioned.
     """
     if hot is None:
         return _number_in_one_task(df, keys, order, name)
-    hot_keys = F.broadcast(hot.select(*keys))
+    # At most rows / hot_rows keys, so bringing them to the driver is bounded.
+    found = hot.select(*keys).collect()
+    if not found:
+        return _number_in_one_task(df, keys, order, name)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(found, hot.select(*keys).schema))
     normal = _number_in_one_task(df.join(hot_keys, keys, "left_anti"), keys, order, name)
     heavy = _number_across_tasks(df.join(hot_keys, keys, "left_semi"), keys, order, name)
     return normal.unionByName(heavy.select(*normal.columns))

@@ -49,15 +49,13 @@ def find_duplicates(runs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Second and later rows of a (system, topic, document), best score first.
 
     Rows with a NULL key are ignored.  ``occurrence`` is the 2-based position
-    of the repeat in score-descending, rank-ascending order.  Only keys that
-    occur more than once are numbered: a partial aggregate finds them and a
-    semi join keeps their rows, so unique rows never reach the sort.  ``hot``
-    lists keys repeated so often that they are numbered across tasks.
+    of the repeat in score-descending, rank-ascending order, from one window
+    on the key.  ``hot`` lists keys repeated so often that they are numbered
+    across tasks.
     """
     key = DUPLICATE_KEY
-    valid = runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull() & F.col("doc_id").isNotNull())
-    repeated = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(*key)
-    rows = valid.select(*key, "rank", "score").join(repeated, key, "left_semi")
+    rows = runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull()
+                       & F.col("doc_id").isNotNull()).select(*key, "rank", "score")
     order = [F.col("score").desc_nulls_last(), F.col("rank").asc_nulls_last()]
     return number_rows(rows, key, order, "occurrence", hot).filter(F.col("occurrence") > 1).select(
         *key, "rank", "score", "occurrence"

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankeval.functions.lineage import checkpointed
 from rankeval.operators import correlation as corr
 from rankeval.operators import metrics as met
 from rankeval.operators import ranking as rk
@@ -22,7 +23,6 @@ from rankeval.operators import validation as val
 from rankeval.plans import pipelines as pipe
 from rankeval.plans.campaign import Campaign
 from rankeval.sources import runs as src
-from rankeval.functions.lineage import checkpointed
 from rankeval.sources.sinks import new_output_folder
 
 ALL_FOLDERS = None
@@ -32,20 +32,25 @@ def _campaign(spark: SparkSession, folder: str) -> Campaign:
     return Campaign.from_tables(spark, folder)
 
 
-def _hot_lists(runs: DataFrame) -> DataFrame:
-    """Lists too long to number in one task (a bounded set of keys)."""
-    return rk.hot_groups(runs, rk.LIST_KEY, rk.DEFAULT_HOT_LIST_ROWS)
+def _hot_lists(c: Campaign) -> DataFrame:
+    """Lists too long to number in one task, found from a sample of the run lines.
+
+    Lines are sampled before parsing, so finding them costs a scan of the
+    text column but parses only the sampled lines.
+    """
+    lines = c.run_lines.filter(F.col("file_name").startswith(src.RUN_FOLDER))
+    sample = rk.drop_invalid_rows(src.read_run(lines.sample(fraction=rk.DEFAULT_HOT_SAMPLE, seed=17), None))
+    return rk.hot_groups(sample, rk.LIST_KEY, rk.DEFAULT_HOT_LIST_ROWS, rk.DEFAULT_HOT_SAMPLE)
 
 
 def _ranked(spark, folder) -> DataFrame:
-    runs = _campaign(spark, folder).valid_runs()
-    return rk.rerank_by_score(runs, hot=_hot_lists(runs))
+    c = _campaign(spark, folder)
+    return rk.rerank_by_score(c.valid_runs(), hot=_hot_lists(c))
 
 
 def _judged(spark, folder) -> DataFrame:
     c = _campaign(spark, folder)
-    runs = c.valid_runs()
-    return rel.attach_relevance(rk.rerank_by_score(runs, hot=_hot_lists(runs)), c.qrels())
+    return rel.attach_relevance(rk.rerank_by_score(c.valid_runs(), hot=_hot_lists(c)), c.qrels())
 
 
 def _graded(spark, folder) -> DataFrame:
@@ -146,8 +151,8 @@ def rerank_by_score(spark, folder):
 
 def renumber_ranks(spark, folder):
     """Valid runs renumbered 1..n in submitted order per list."""
-    runs = _campaign(spark, folder).valid_runs()
-    return rk.renumber_ranks(runs, hot=_hot_lists(runs))
+    c = _campaign(spark, folder)
+    return rk.renumber_ranks(c.valid_runs(), hot=_hot_lists(c))
 
 
 def top_k(spark, folder, k: int = 10):
@@ -188,8 +193,7 @@ def average_precision_at_k(spark, folder):
 def average_precision_retrieved(spark, folder):
     """AP over the whole list divided by relevant documents retrieved."""
     c = _campaign(spark, folder)
-    runs = c.valid_runs()
-    return met.average_precision_retrieved(runs, c.qrels(), hot=_hot_lists(runs))
+    return met.average_precision_retrieved(c.valid_runs(), c.qrels(), hot=_hot_lists(c))
 
 
 def dcg_at_k(spark, folder):
@@ -248,8 +252,7 @@ def rank_start_check(spark, folder):
 
 def find_duplicates(spark, folder):
     """Repeated documents within a list, after the first."""
-    runs = load_runs(spark, folder)
-    return val.find_duplicates(runs, hot=rk.hot_groups(runs, val.DUPLICATE_KEY, rk.DEFAULT_HOT_LIST_ROWS))
+    return val.find_duplicates(load_runs(spark, folder))
 
 
 def doc_counts(spark, folder):
@@ -345,8 +348,7 @@ def combined_scores(spark, folder):
     """Mean P at each depth beside mean whole-list AP per system."""
     c = _campaign(spark, folder)
     means = met.system_means(c.scores())
-    runs = c.valid_runs()
-    return rep.combined_scores(means, met.average_precision_retrieved(runs, c.qrels(), hot=_hot_lists(runs)))
+    return rep.combined_scores(means, met.average_precision_retrieved(c.valid_runs(), c.qrels(), hot=_hot_lists(c)))
 
 
 def approx_pool_size(spark, folder):
