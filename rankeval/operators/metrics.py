@@ -152,54 +152,56 @@ def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int], broadcas
 
 def all_list_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    metrics: Sequence[str] = ("P", "MAP", "nDCG", "GP", "DCG")) -> DataFrame:
+                    metrics: Sequence[str] = ("P", "MAP", "nDCG", "GP", "DCG"),
+                    hot: DataFrame | None = None) -> DataFrame:
     """Per-list measures in long form: P, MAP, nDCG, GP (gain precision), DCG.
 
     ``runs`` are valid run rows (see ``drop_invalid_rows``); ``qrels`` are
     normalized judgments.  Lists are ranked by score and cut to the deepest
-    depth before anything is joined.
+    depth before anything is joined; ``hot`` names very long lists, which
+    are cut in several levels of tasks (see ``rerank_by_score``).
     """
     depths = sorted(set(int(k) for k in depths))
-    ranked = rerank_by_score(runs, max_rank=max(depths))
+    ranked = rerank_by_score(runs, max_rank=max(depths), hot=hot)
     return _scores(ranked, qrels, depths, broadcast_rows, metrics)
 
 
 def topic_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot: DataFrame | None = None) -> DataFrame:
     """P, MAP and nDCG at every depth for every list, in one long table."""
-    return all_list_scores(runs, qrels, depths, broadcast_rows, METRIC_FAMILIES)
+    return all_list_scores(runs, qrels, depths, broadcast_rows, METRIC_FAMILIES, hot)
 
 
 def _single(runs: DataFrame, qrels: DataFrame, metric: str, depths: Sequence[int],
-            broadcast_rows: int) -> DataFrame:
-    return all_list_scores(runs, qrels, depths, broadcast_rows, (metric,)).select(
+            broadcast_rows: int, hot: DataFrame | None = None) -> DataFrame:
+    return all_list_scores(runs, qrels, depths, broadcast_rows, (metric,), hot).select(
         "system_name", "query_id", "k", "value"
     )
 
 
-def precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS):
+def precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
     """Relevant documents in the top k divided by k, per list and depth."""
-    return _single(runs, qrels, "P", depths, broadcast_rows)
+    return _single(runs, qrels, "P", depths, broadcast_rows, hot)
 
 
-def gain_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS):
+def gain_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
     """Summed raw grades in the top k divided by k, per list and depth."""
-    return _single(runs, qrels, "GP", depths, broadcast_rows)
+    return _single(runs, qrels, "GP", depths, broadcast_rows, hot)
 
 
-def average_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS):
+def average_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
     """AP at depth k over R, all relevant documents of the topic."""
-    return _single(runs, qrels, "MAP", depths, broadcast_rows)
+    return _single(runs, qrels, "MAP", depths, broadcast_rows, hot)
 
 
-def dcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS):
+def dcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
     """DCG at depth k with grades capped at 1 (negative grades stay)."""
-    return _single(runs, qrels, "DCG", depths, broadcast_rows)
+    return _single(runs, qrels, "DCG", depths, broadcast_rows, hot)
 
 
-def ndcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS):
+def ndcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
     """DCG at depth k over the ideal DCG of min(R, k) relevant documents."""
-    return _single(runs, qrels, "nDCG", depths, broadcast_rows)
+    return _single(runs, qrels, "nDCG", depths, broadcast_rows, hot)
 
 
 def average_precision_retrieved(runs: DataFrame, qrels: DataFrame,

@@ -47,9 +47,12 @@ def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_LIST_
     Bernoulli sample of the rows taken with ``sampled_fraction``, groups are
     kept whose sampled count exceeds half their expected share; the sample
     only decides how a group is numbered, never the numbers themselves.
+    Returns the keys and ``n``, the (estimated) group size.
     """
     limit = hot_rows if sampled_fraction is None else sampled_fraction * hot_rows / 2
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select(*keys)
+    scale = 1.0 if sampled_fraction is None else 1.0 / sampled_fraction
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit)
+    return counts.select(*keys, F.ceil(F.col("n") * scale).cast("bigint").alias("n"))
 
 
 def _number_in_one_task(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
@@ -105,6 +108,41 @@ def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank",
     return normal.unionByName(heavy.select(*normal.columns))
 
 
+# Rows one task should sort at most when cutting a very long list to its top k.
+TOP_K_ROWS_PER_TASK = 10_000_000
+
+
+def _top_k_in_levels(df: DataFrame, keys: list[str], order: list, k: int, rows: int) -> DataFrame:
+    """The first ``k`` rows of groups of about ``rows`` rows, over several tasks.
+
+    Each level hashes a group's rows into buckets and keeps the top ``k`` of
+    every bucket; the top ``k`` of a group is always inside the union of its
+    buckets' top ``k``.  Levels repeat until a group fits one task, so no task
+    sorts more than about TOP_K_ROWS_PER_TASK rows.
+    """
+    columns = list(df.columns)
+    # Repeated identical rows must still spread: the first level mixes in the
+    # row's position in its input split, later ones the previous bucket and
+    # position, which differ between any two rows.
+    tag = F.monotonically_increasing_id()
+    level = 0
+    while rows > TOP_K_ROWS_PER_TASK:
+        buckets = max(2, -(-rows // TOP_K_ROWS_PER_TASK))
+        salt = F.pmod(F.xxhash64(F.lit(level), tag, *[F.col(c) for c in columns]), F.lit(buckets))
+        w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+        df = (
+            df.withColumn("_bucket", salt)
+            .withColumn("_pos", F.row_number().over(w))
+            .filter(F.col("_pos") <= k)
+        )
+        tag = F.xxhash64(F.col("_bucket"), F.col("_pos"))
+        rows = k * buckets
+        level += 1
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
+    return out.select(*columns, "rank")
+
+
 def rerank_by_score(runs: DataFrame, max_rank: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Number each list 1..n by descending score, discarding submitted ranks.
 
@@ -116,17 +154,29 @@ def rerank_by_score(runs: DataFrame, max_rank: int | None = None, hot: DataFrame
     number very long lists across many tasks.
     """
     base = runs.select("system_name", "query_id", "doc_id", "score")
-    if max_rank is not None:
-        ranked = base.select(
-            "system_name", "query_id", "doc_id",
-            F.row_number().over(score_order()).cast("bigint").alias("rank"),
-            "score",
-        )
-        return ranked.filter(F.col("rank") <= max_rank)
     order = [F.col("score").desc(), F.col("doc_id").asc()]
+    if max_rank is not None:
+        found = hot.collect() if hot is not None else []
+        if not found:
+            return _window_top_k(base, max_rank)
+        # Hot lists: keys plus their estimated size, at most rows / hot_rows of them.
+        table = F.broadcast(base.sparkSession.createDataFrame(found, hot.schema).select(*LIST_KEY))
+        largest = max(int(r["n"]) for r in found) if "n" in hot.columns else TOP_K_ROWS_PER_TASK * 100
+        normal = _window_top_k(base.join(table, LIST_KEY, "left_anti"), max_rank)
+        heavy = _top_k_in_levels(base.join(table, LIST_KEY, "left_semi"), LIST_KEY, order, max_rank, largest)
+        return normal.unionByName(heavy.select(*RANKED_COLUMNS))
     return number_rows(base, LIST_KEY, order, "rank", hot).select(*RANKED_COLUMNS)
 
 
+def _window_top_k(base: DataFrame, k: int) -> DataFrame:
+    ranked = base.select(
+        "system_name", "query_id", "doc_id",
+        F.row_number().over(score_order()).cast("bigint").alias("rank"),
+        "score",
+    )
+    return ranked.filter(F.col("rank") <= k)
+
+
 def renumber_ranks(runs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Keep the submitted order (rank, doc_id, score desc) but number 1..n."""
     out = number_rows(runs.select(*RUN_FIELDS).withColumnRenamed("rank", "submitted"), LIST_KEY,

@@ -6,9 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankeval.operators.metrics import DEFAULT_DEPTHS, topic_scores
-from rankeval.operators.ranking import drop_invalid_rows
+from rankeval.operators.ranking import (
+    DEFAULT_HOT_LIST_ROWS,
+    DEFAULT_HOT_SAMPLE,
+    LIST_KEY,
+    drop_invalid_rows,
+    hot_groups,
+)
 from rankeval.operators.relevance import normalize_qrels
 from rankeval.sources.lines import backup_map_table, qrel_line_table, run_line_table, text_lines
 from rankeval.sources.qrels import read_qrels
@@ -57,6 +64,18 @@ class Campaign:
         """Normalized judgments: one highest grade per (topic, document)."""
         return normalize_qrels(self.raw_qrels())
 
+    def hot_lists(self, folder: str = RUN_FOLDER, hot_rows: int = DEFAULT_HOT_LIST_ROWS,
+                  fraction: float = DEFAULT_HOT_SAMPLE) -> DataFrame:
+        """Result lists too long for one task, found from a sample of the run lines.
+
+        Lines are sampled before parsing, so this costs one scan of the text
+        column and parses only the sampled lines.  The result (keys and an
+        estimated size) holds at most rows / hot_rows lists.
+        """
+        lines = self.run_lines.filter(F.col("file_name").startswith(folder))
+        sample = drop_invalid_rows(read_run(lines.sample(fraction=fraction, seed=17), None))
+        return hot_groups(sample, LIST_KEY, hot_rows, fraction)
+
     def scores(self, depths: Sequence[int] = DEFAULT_DEPTHS) -> DataFrame:
         """Per-topic P, MAP and nDCG of the submitted runs."""
-        return topic_scores(self.valid_runs(), self.qrels(), depths)
+        return topic_scores(self.valid_runs(), self.qrels(), depths, hot=self.hot_lists())

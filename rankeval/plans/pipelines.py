@@ -24,7 +24,13 @@ from rankeval.operators.correlation import (
     same_depth_correlation,
 )
 from rankeval.operators.metrics import DEFAULT_DEPTHS, METRIC_FAMILIES, all_labels, system_means, topic_means, topic_scores
-from rankeval.operators.ranking import drop_invalid_rows
+from rankeval.operators.ranking import (
+    DEFAULT_HOT_LIST_ROWS,
+    DEFAULT_HOT_SAMPLE,
+    LIST_KEY,
+    drop_invalid_rows,
+    hot_groups,
+)
 from rankeval.operators.relevance import expected_topics
 from rankeval.operators.reports import depth_summary, per_topic_scores, score_matrix
 from rankeval.operators.significance import (
@@ -99,8 +105,15 @@ def clean_runs(campaign: Campaign, expected_system_count: int, output_folder: st
 
 
 def score_runs(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS) -> DataFrame:
-    """Per-topic P, MAP and nDCG of any run table (invalid rows dropped)."""
-    return topic_scores(drop_invalid_rows(runs), qrels, depths)
+    """Per-topic P, MAP and nDCG of any run table (invalid rows dropped).
+
+    Very long lists are found from a sample of the rows and cut to the
+    deepest depth in several levels of tasks.
+    """
+    valid = drop_invalid_rows(runs)
+    sample = valid.sample(fraction=DEFAULT_HOT_SAMPLE, seed=17)
+    hot = hot_groups(sample, LIST_KEY, DEFAULT_HOT_LIST_ROWS, DEFAULT_HOT_SAMPLE)
+    return topic_scores(valid, qrels, depths, hot=hot)
 
 
 def evaluate_repaired_runs(campaign: Campaign, expected_system_count: int, output_folder: str,

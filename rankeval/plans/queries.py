@@ -33,14 +33,8 @@ def _campaign(spark: SparkSession, folder: str) -> Campaign:
 
 
 def _hot_lists(c: Campaign) -> DataFrame:
-    """Lists too long to number in one task, found from a sample of the run lines.
-
-    Lines are sampled before parsing, so finding them costs a scan of the
-    text column but parses only the sampled lines.
-    """
-    lines = c.run_lines.filter(F.col("file_name").startswith(src.RUN_FOLDER))
-    sample = rk.drop_invalid_rows(src.read_run(lines.sample(fraction=rk.DEFAULT_HOT_SAMPLE, seed=17), None))
-    return rk.hot_groups(sample, rk.LIST_KEY, rk.DEFAULT_HOT_LIST_ROWS, rk.DEFAULT_HOT_SAMPLE)
+    """Lists too long to number in one task (see ``Campaign.hot_lists``)."""
+    return c.hot_lists()
 
 
 def _ranked(spark, folder) -> DataFrame:
@@ -157,7 +151,8 @@ def renumber_ranks(spark, folder):
 
 def top_k(spark, folder, k: int = 10):
     """The k best-scored rows of every list."""
-    return rk.rerank_by_score(_campaign(spark, folder).valid_runs(), max_rank=k)
+    c = _campaign(spark, folder)
+    return rk.rerank_by_score(c.valid_runs(), max_rank=k, hot=c.hot_lists())
 
 
 def sort_runs(spark, folder):
@@ -175,19 +170,19 @@ def topic_preview(spark, folder, topic: str = "401", n: int = 10):
 def precision_at_k(spark, folder):
     """P@k per list at depths 1, 10, 50, 500, 1000."""
     c = _campaign(spark, folder)
-    return met.precision_at_k(c.valid_runs(), c.qrels())
+    return met.precision_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
 
 
 def gain_precision_at_k(spark, folder):
     """Summed raw grades in the top k over k, per list and depth."""
     c = _campaign(spark, folder)
-    return met.gain_precision_at_k(c.valid_runs(), c.qrels())
+    return met.gain_precision_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
 
 
 def average_precision_at_k(spark, folder):
     """AP@k (over all relevant documents of the topic) per list and depth."""
     c = _campaign(spark, folder)
-    return met.average_precision_at_k(c.valid_runs(), c.qrels())
+    return met.average_precision_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
 
 
 def average_precision_retrieved(spark, folder):
@@ -199,13 +194,13 @@ def average_precision_retrieved(spark, folder):
 def dcg_at_k(spark, folder):
     """Binarized DCG@k per list and depth."""
     c = _campaign(spark, folder)
-    return met.dcg_at_k(c.valid_runs(), c.qrels())
+    return met.dcg_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
 
 
 def ndcg_at_k(spark, folder):
     """nDCG@k per list and depth."""
     c = _campaign(spark, folder)
-    return met.ndcg_at_k(c.valid_runs(), c.qrels())
+    return met.ndcg_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
 
 
 def topic_scores(spark, folder):

@@ -54,3 +54,20 @@ def test_sample_is_repeatable_across_partitionings(spark):
     b = [tuple(r) for r in R.sample_rows(df.repartition(9), ["id"], 20, seed=3).collect()]
     c = [tuple(r) for r in R.sample_rows(df, ["id"], 20, seed=4).collect()]
     assert a == b and len(a) == 20 and a != c
+
+
+def test_top_k_of_very_long_lists_in_levels_matches_one_window(spark, monkeypatch):
+    runs = _runs(spark)
+    monkeypatch.setattr(R, "TOP_K_ROWS_PER_TASK", 40)
+    hot = R.hot_groups(runs, R.LIST_KEY, 30)
+    assert hot.count() > 0
+    one = sorted(tuple(r) for r in R.rerank_by_score(runs, max_rank=10).collect())
+    levels = sorted(tuple(r) for r in R.rerank_by_score(runs, max_rank=10, hot=hot).collect())
+    assert one == levels
+
+
+def test_sampled_detection_estimates_sizes(spark):
+    runs = _runs(spark)
+    found = R.hot_groups(runs.sample(fraction=0.5, seed=1), R.LIST_KEY, 60, sampled_fraction=0.5).collect()
+    exact = {(r[0], r[1]) for r in R.hot_groups(runs, R.LIST_KEY, 60).collect()}
+    assert exact <= {(r[0], r[1]) for r in found}
