@@ -14,11 +14,10 @@ depth ``k``:
 
 Plan shape.  Lists are ranked with one window on (system_name, query_id)
 and cut to the largest depth inside each map task before the shuffle.  Only
-rows whose grade is not 0 can change any metric, so the ranked rows are
-inner-joined to the non-zero judgments and the running hit count is a window
-over those few rows.  One aggregate per list then yields every metric at
-every depth, and lists without a judged row are kept as zeros by a join to
-the list keys.
+judgments with a non-zero grade can change a metric, so only those are
+joined (broadcast when proven small, keeping the lists' partitioning).  A
+running hit count in rank order and one aggregate per list then yield every
+metric at every depth from a single pass over the ranked rows.
 """
 
 from __future__ import annotations
@@ -76,50 +75,43 @@ def _discount(rank: Column) -> Column:
     return F.lit(1.0) / F.log2(rank + F.lit(1))
 
 
-def _depths_at_or_above(rank: Column, depths: Sequence[int]) -> Column:
-    """The depths k with rank <= k, as an array (empty beyond the deepest)."""
-    return F.filter(F.array(*[F.lit(k) for k in depths]), lambda k: rank <= k)
-
-
 def list_gains(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Per list and depth: hits, summed grades, AP numerator and DCG.
 
-    ``ranked`` is already cut to ``max(depths)`` or deeper.  Each judged row
-    is repeated once for every depth it falls within, so one small aggregate
-    on (system_name, query_id, k) yields all sums.  Returns one row per list
-    and depth, lists without a judged row included as zeros.
+    ``ranked`` is already cut to ``max(depths)`` or deeper.  The ranked rows
+    are left-joined to the non-zero judgments (broadcast when proven small,
+    so the join keeps the lists' partitioning), a running hit count follows
+    rank order inside each list, and one aggregate per list yields every sum
+    at every depth.  The whole chain reads the ranked rows once, so the runs
+    are scanned and parsed once.  Returns one row per list and depth.
     """
     judged_side = broadcast_if_small(
         qrels.filter(F.col("relevance") != 0).select(*QREL_KEY, "relevance"), broadcast_rows
     )
-    judged = ranked.select(*LIST_KEY, "doc_id", "rank").join(judged_side, QREL_KEY)
-    hit = (F.col("relevance") > 0).cast("int")
+    joined = ranked.select(*LIST_KEY, "doc_id", "rank").join(judged_side, QREL_KEY, "left")
+    grade = F.coalesce(F.col("relevance"), F.lit(0))
+    hit = (grade > 0).cast("int")
     running = Window.partitionBy(*LIST_KEY).orderBy("rank").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    judged = judged.select(
-        *LIST_KEY, "rank", "relevance", hit.alias("hit"), F.sum(hit).over(running).alias("cum")
-    )
-    per_depth = (
-        judged.select("*", F.explode(_depths_at_or_above(F.col("rank"), depths)).alias("k"))
-        .groupBy(*LIST_KEY, "k")
-        .agg(
-            F.sum("hit").cast("bigint").alias("hits"),
-            F.sum("relevance").cast("bigint").alias("gain"),
-            F.sum(F.when(F.col("hit") == 1, F.col("cum") / F.col("rank")).otherwise(0.0)).alias("ap_sum"),
-            F.sum(F.least(F.col("relevance"), F.lit(1)) * _discount(F.col("rank"))).alias("dcg"),
-        )
-    )
-    lists = ranked.select(*LIST_KEY).distinct().select(
-        *LIST_KEY, F.explode(F.array(*[F.lit(k) for k in depths])).alias("k")
+    marked = joined.select(
+        *LIST_KEY, "rank", grade.alias("grade"), hit.alias("hit"), F.sum(hit).over(running).alias("cum")
     )
-    return lists.join(per_depth, [*LIST_KEY, "k"], "left").select(
-        *LIST_KEY, "k",
-        F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-        F.coalesce("gain", F.lit(0)).cast("bigint").alias("gain"),
-        F.coalesce("ap_sum", F.lit(0.0)).alias("ap_sum"),
-        F.coalesce("dcg", F.lit(0.0)).alias("dcg"),
+    sums = []
+    for k in depths:
+        within = F.col("rank") <= k
+        sums.append(F.struct(
+            F.lit(k).alias("k"),
+            F.sum(F.when(within, F.col("hit")).otherwise(0)).cast("bigint").alias("hits"),
+            F.sum(F.when(within, F.col("grade")).otherwise(0)).cast("bigint").alias("gain"),
+            F.sum(F.when(within & (F.col("hit") == 1), F.col("cum") / F.col("rank")).otherwise(0.0)).alias("ap_sum"),
+            F.sum(F.when(within, F.least(F.col("grade"), F.lit(1)) * _discount(F.col("rank"))).otherwise(0.0))
+            .alias("dcg"),
+        ).alias(f"d{k}"))
+    per_list = marked.groupBy(*LIST_KEY).agg(*sums)
+    return per_list.select(*LIST_KEY, F.explode(F.array(*[F.col(f"d{k}") for k in depths])).alias("d")).select(
+        *LIST_KEY, "d.k", "d.hits", "d.gain", "d.ap_sum", "d.dcg"
     )
 
 
