@@ -201,26 +201,26 @@ def average_precision_retrieved(runs: DataFrame, qrels: DataFrame,
     """AP over the whole list, divided by the relevant documents retrieved.
 
     This needs every position of every list, so lists are ranked in full
-    (very long lists, given in ``hot``, across many tasks); only the hit rows
-    go on to the running count and the aggregate.
+    (very long lists, given in ``hot``, across many tasks), left-joined to the
+    relevant judgments and aggregated in one chain over the ranked rows.
     """
     ranked = rerank_by_score(runs, hot=hot)
     positive = broadcast_if_small(
-        qrels.filter(F.col("relevance") > 0).select(*QREL_KEY), broadcast_rows
+        qrels.filter(F.col("relevance") > 0).select(*QREL_KEY, F.lit(1).alias("hit")), broadcast_rows
     )
-    hits = ranked.select(*LIST_KEY, "doc_id", "rank").join(positive, QREL_KEY)
+    hit = F.coalesce(F.col("hit"), F.lit(0))
     running = Window.partitionBy(*LIST_KEY).orderBy("rank").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    per_list = (
-        hits.select(*LIST_KEY, "rank", F.count(F.lit(1)).over(running).alias("cum"))
-        .groupBy(*LIST_KEY)
-        .agg(F.sum(F.col("cum") / F.col("rank")).alias("ap_sum"), F.count(F.lit(1)).alias("hits"))
+    marked = ranked.select(*LIST_KEY, "doc_id", "rank").join(positive, QREL_KEY, "left").select(
+        *LIST_KEY, "rank", hit.alias("hit"), F.sum(hit).over(running).alias("cum")
     )
-    lists = ranked.groupBy(*LIST_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return lists.join(per_list, LIST_KEY, "left").select(
-        *LIST_KEY,
-        F.coalesce(F.col("ap_sum") / F.col("hits"), F.lit(0.0)).alias("value"),
+    per_list = marked.groupBy(*LIST_KEY).agg(
+        F.sum(F.when(F.col("hit") == 1, F.col("cum") / F.col("rank")).otherwise(0.0)).alias("ap_sum"),
+        F.sum("hit").alias("hits"),
+    )
+    return per_list.select(
+        *LIST_KEY, F.when(F.col("hits") > 0, F.col("ap_sum") / F.col("hits")).otherwise(F.lit(0.0)).alias("value")
     )
 
 

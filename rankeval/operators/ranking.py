@@ -71,6 +71,9 @@ def _number_across_tasks(df: DataFrame, keys: list[str], order: list, name: str)
     the offsets computed from them come from the same evaluation.
     """
     sort_cols = [F.col(k) for k in keys] + order
+    if not keys:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
     numbered = checkpointed(
         df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
@@ -84,7 +87,7 @@ def _number_across_tasks(df: DataFrame, keys: list[str], order: list, name: str)
     out = numbered.join(F.broadcast(segments), [*keys, "_part"]).withColumn(
         name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
     )
-    return out.drop("_part", "_id", "_first", "_offset")
+    return out.drop("_part", "_id", "_first", "_offset", "_all")
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank",
@@ -192,28 +195,13 @@ def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:
 def sort_runs(ranked: DataFrame) -> DataFrame:
     """Attach ``seq``, the 1-based position in canonical order.
 
-    The order is system_name, query_id, score descending, doc_id.  Inside a
-    list that is exactly the score rank, so ``seq`` is the rank plus the
-    number of rows in earlier lists.  Offsets come from per-list counts: a
-    per-system prefix sum over that system's lists and a prefix sum over
-    systems, which is a table of one row per system.
+    The order is system_name, query_id, score descending, doc_id.  The rows
+    are range-partitioned on that order, so the sort spreads over many tasks,
+    and positions are numbered across partitions (see ``number_rows``); no
+    step gathers the table into one task.
     """
-    lists = ranked.groupBy(*LIST_KEY).agg(F.count(F.lit(1)).alias("n"))
-    in_system = Window.partitionBy("system_name").orderBy("query_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    lists = lists.withColumn("list_offset", F.coalesce(F.sum("n").over(in_system), F.lit(0)))
-    systems = lists.groupBy("system_name").agg(F.sum("n").alias("n"))
-    across = Window.orderBy("system_name").rowsBetween(Window.unboundedPreceding, -1)
-    systems = systems.select(
-        "system_name", F.coalesce(F.sum("n").over(across), F.lit(0)).alias("system_offset")
-    )
-    offsets = lists.join(systems, "system_name").select(
-        *LIST_KEY, (F.col("system_offset") + F.col("list_offset")).alias("offset")
-    )
-    return ranked.join(offsets, LIST_KEY).select(
-        (F.col("offset") + F.col("rank")).cast("bigint").alias("seq"), *RANKED_COLUMNS
-    )
+    order = [F.col("system_name").asc(), F.col("query_id").asc(), F.col("score").desc(), F.col("doc_id").asc()]
+    return _number_across_tasks(ranked.select(*RANKED_COLUMNS), [], order, "seq").select("seq", *RANKED_COLUMNS)
 
 
 def leaderboard(system_scores: DataFrame, limit: int | None = None) -> DataFrame:

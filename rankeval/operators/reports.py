@@ -73,15 +73,21 @@ def metric_comparison(means: DataFrame, labels: Sequence[str] | None = None) ->
 
 
 def same_depth_comparison(means: DataFrame, k: int = 10) -> DataFrame:
-    """P, MAP and nDCG at depth ``k`` per system, plus an ``Overall`` mean row."""
+    """P, MAP and nDCG at depth ``k`` per system, plus an ``Overall`` mean row.
+
+    One rollup aggregate gives both levels: a system has one mean per metric,
+    so the per-system average is that mean and the grand total is the plain
+    mean over systems.
+    """
     at_k = means.filter(F.col("k") == k)
-    wide = at_k.groupBy("system_name").agg(
-        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m.lower()) for m in METRIC_FAMILIES]
+    out = at_k.rollup("system_name").agg(
+        *[F.avg(F.when(F.col("metric") == m, F.col("value"))).alias(m.lower()) for m in METRIC_FAMILIES],
+        F.grouping("system_name").alias("_total"),
     )
-    overall = wide.agg(*[F.avg(m.lower()).alias(m.lower()) for m in METRIC_FAMILIES]).select(
-        F.lit(OVERALL).alias("system_name"), "p", "map", "ndcg"
+    return out.select(
+        F.when(F.col("_total") == 1, F.lit(OVERALL)).otherwise(F.col("system_name")).alias("system_name"),
+        "p", "map", "ndcg",
     )
-    return wide.select("system_name", "p", "map", "ndcg").unionByName(overall)
 
 
 def depth_summary(means: DataFrame, family: str = "MAP", depths: Sequence[int] = DEFAULT_DEPTHS) -> DataFrame:

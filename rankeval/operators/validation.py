@@ -95,26 +95,26 @@ def incomplete_runs(counts: DataFrame, topics: DataFrame,
     topics outside the expected set are ignored.  Rather than pairing every
     system with every topic, answered expected topics are aggregated per
     system and the missing ones are added arithmetically from the number of
-    expected topics (a scalar taken from the judgments).
+    expected topics (a scalar taken from the judgments).  The expected set is
+    one row per judged topic and is broadcast to flag the counts.
     """
     expected = topics.select("query_id").distinct()
-    n_expected = F.lit(expected.count()).alias("n_expected")
-    systems = counts.select("system_name").distinct()
-    answered = counts.join(expected, "query_id", "left_semi").groupBy("system_name").agg(
-        F.count(F.lit(1)).alias("answered"),
-        F.sum("doc_count").alias("docs"),
-        F.min("doc_count").alias("min_answered"),
-        F.count_if(F.col("doc_count") < doc_threshold).alias("short_answered"),
+    n_expected = expected.count()
+    flagged = counts.join(F.broadcast(expected.withColumn("_expected", F.lit(True))), "query_id", "left")
+    is_expected = F.coalesce(F.col("_expected"), F.lit(False))
+    per_system = flagged.groupBy("system_name").agg(
+        F.count_if(is_expected).alias("answered"),
+        F.sum(F.when(is_expected, F.col("doc_count")).otherwise(0)).alias("docs"),
+        F.min(F.when(is_expected, F.col("doc_count"))).alias("min_answered"),
+        F.count_if(is_expected & (F.col("doc_count") < doc_threshold)).alias("short_answered"),
     )
-    per_system = systems.join(answered, "system_name", "left").withColumn("n_expected", n_expected)
-    answered_n = F.coalesce("answered", F.lit(0))
-    missing = F.col("n_expected") - answered_n
+    missing = F.lit(n_expected) - F.col("answered")
     zero_is_short = F.lit(0 < doc_threshold).cast("bigint")
     out = per_system.select(
         "system_name",
-        F.try_divide(F.coalesce("docs", F.lit(0)).cast("double"), F.col("n_expected")).alias("avg_docs"),
+        F.try_divide(F.col("docs").cast("double"), F.lit(n_expected)).alias("avg_docs"),
         F.when(missing > 0, F.lit(0)).otherwise(F.col("min_answered")).cast("bigint").alias("min_docs"),
-        (F.coalesce("short_answered", F.lit(0)) + missing * zero_is_short).cast("bigint").alias("topics_missing_docs"),
+        (F.col("short_answered") + missing * zero_is_short).cast("bigint").alias("topics_missing_docs"),
     )
     return out.filter(F.col("topics_missing_docs") > 0)
 

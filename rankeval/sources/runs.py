@@ -31,18 +31,9 @@ def _in_folders(lines: DataFrame, folders: str | Sequence[str] | None) -> DataFr
     return lines.filter(cond)
 
 
-def read_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER,
-             keep: Sequence[str] = ()) -> DataFrame:
-    """Typed run rows from the lines of the files in ``folders``.
-
-    ``folders`` is a file-name prefix or a list of them (``None`` for all).
-    Blank lines give no row.  A line with more than six fields keeps topic,
-    document and system but has NULL rank and score.  ``keep`` names extra
-    line columns to carry along (for example ``file_time``).
-    """
-    parsed = _in_folders(lines, folders).select(
-        "file_name", *keep, split_once(F.col("line")).alias("f")
-    ).filter(F.size("f") > 0)
+def _typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line typed as a run row, with ``blank`` for lines with no field."""
+    parsed = lines.select("file_name", *keep, split_once(F.col("line")).alias("f"))
     wide = F.size("f") > 6
     typed = parsed.select(
         "file_name",
@@ -52,10 +43,24 @@ def read_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER,
         F.when(~wide, plain_integer(field(F.col("f"), 4))).alias("rank"),
         F.when(~wide, plain_double(field(F.col("f"), 5))).alias("score"),
         *keep,
+        (F.coalesce(F.size("f"), F.lit(0)) <= 0).alias("blank"),
     )
     return evaluate_once(typed)
 
 
+def read_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER,
+             keep: Sequence[str] = ()) -> DataFrame:
+    """Typed run rows from the lines of the files in ``folders``.
+
+    ``folders`` is a file-name prefix or a list of them (``None`` for all).
+    Blank lines give no row.  A line with more than six fields keeps topic,
+    document and system but has NULL rank and score.  ``keep`` names extra
+    line columns to carry along (for example ``file_time``).
+    """
+    typed = _typed_lines(_in_folders(lines, folders), keep)
+    return typed.filter(~F.col("blank")).drop("blank")
+
+
 def coerce_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER) -> DataFrame:
     """The numeric rule on its own: same rows as :func:`read_run`.
 
@@ -85,29 +90,18 @@ def load_runs(lines: DataFrame, folder: str = RUN_FOLDER) -> DataFrame:
 def load_report(lines: DataFrame) -> DataFrame:
     """Per run file: rows loaded, skipped when empty, invalid-number rows.
 
-    Every file name in ``lines`` appears, including empty files, because the
-    counts are taken from the line table itself and not from parsed rows.
+    Every file name in ``lines`` appears, including empty files: one
+    aggregate over all lines counts the non-blank ones per file.
     """
-    runs = read_run(lines, None)
-    per_file = runs.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_loaded"),
-        F.count_if(F.col("rank").isNull() | F.col("score").isNull()).alias("invalid_rows"),
+    typed = _typed_lines(lines)
+    loaded = ~F.col("blank")
+    per_file = typed.groupBy("file_name").agg(
+        F.count_if(loaded).cast("bigint").alias("rows_loaded"),
+        F.count_if(loaded & (F.col("rank").isNull() | F.col("score").isNull())).cast("bigint").alias("invalid_rows"),
     )
-    files = lines.select("file_name").distinct()
-    return (
-        files.join(per_file, "file_name", "left")
-        .select(
-            "file_name",
-            F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
-            F.coalesce("invalid_rows", F.lit(0)).alias("invalid_rows"),
-        )
-        .select(
-            "file_name",
-            "rows_loaded",
-            (F.col("rows_loaded") == 0).alias("skipped"),
-            "invalid_rows",
-            (F.col("invalid_rows") > 0).alias("has_invalid"),
-        )
+    return per_file.select(
+        "file_name", "rows_loaded", (F.col("rows_loaded") == 0).alias("skipped"),
+        "invalid_rows", (F.col("invalid_rows") > 0).alias("has_invalid"),
     )
 
 
@@ -117,25 +111,22 @@ def load_backup_run(lines: DataFrame, backup_map: DataFrame) -> DataFrame:
     ``status`` is ``missing`` when no line carries that file name, ``empty``
     when the file parses to no row and ``loaded`` otherwise, with row, system
     and topic counts.  Only the files named in the map are scanned, through a
-    semi join on the file name.
+    semi join on the file name, and one aggregate gives every count.
     """
     paths = backup_map.select("backup_path").distinct()
     named = lines.join(paths.withColumnRenamed("backup_path", "file_name"), "file_name", "left_semi")
-    present = named.select("file_name").distinct().withColumn("present", F.lit(True))
-    parsed = read_run(named, None).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_loaded"),
-        F.countDistinct("system_name").alias("systems"),
-        F.countDistinct("query_id").alias("topics"),
-    )
-    out = (
-        paths.join(present, paths.backup_path == present.file_name, "left")
-        .drop("file_name")
-        .join(parsed, paths.backup_path == parsed.file_name, "left")
+    typed = _typed_lines(named)
+    loaded = ~F.col("blank")
+    per_file = typed.groupBy("file_name").agg(
+        F.count_if(loaded).cast("bigint").alias("rows_loaded"),
+        F.countDistinct(F.when(loaded, F.col("system_name"))).cast("bigint").alias("systems"),
+        F.countDistinct(F.when(loaded, F.col("query_id"))).cast("bigint").alias("topics"),
     )
+    out = paths.join(per_file, paths.backup_path == per_file.file_name, "left")
     rows = F.coalesce("rows_loaded", F.lit(0))
     return out.select(
         "backup_path",
-        F.when(F.col("present").isNull(), F.lit("missing"))
+        F.when(F.col("file_name").isNull(), F.lit("missing"))
         .when(rows == 0, F.lit("empty"))
         .otherwise(F.lit("loaded"))
         .alias("status"),
