@@ -200,7 +200,10 @@ def sort_runs(ranked: DataFrame) -> DataFrame:
     and positions are numbered across partitions (see ``number_rows``); no
     step gathers the table into one task.
     """
-    order = [F.col("system_name").asc(), F.col("query_id").asc(), F.col("score").desc(), F.col("doc_id").asc()]
+    # Rows equal in all four keys are repeats; ordering them by rank pairs seq
+    # with rank the same way on every run.
+    order = [F.col("system_name").asc(), F.col("query_id").asc(), F.col("score").desc(), F.col("doc_id").asc(),
+             F.col("rank").asc()]
     return _number_across_tasks(ranked.select(*RANKED_COLUMNS), [], order, "seq").select("seq", *RANKED_COLUMNS)
 
 

@@ -144,7 +144,7 @@ RENUMBER_RANKS_SQL = _runs(
     "ORDER BY rank, doc_id, score DESC) AS BIGINT) AS rank, score FROM valid")
 TOP_K_SQL = _runs("SELECT system_name, query_id, doc_id, CAST(rank AS BIGINT) AS rank, score FROM ranked WHERE rank <= 10")
 SORT_RUNS_SQL = _runs(
-    "SELECT CAST(row_number() OVER (ORDER BY system_name, query_id, score DESC, doc_id) AS BIGINT) AS seq, "
+    "SELECT CAST(row_number() OVER (ORDER BY system_name, query_id, score DESC, doc_id, rank) AS BIGINT) AS seq, "
     "system_name, query_id, doc_id, CAST(rank AS BIGINT) AS rank, score FROM ranked")
 ATTACH_RELEVANCE_SQL = _judged("SELECT system_name, query_id, doc_id, CAST(rank AS BIGINT) AS rank, score, "
                                "CAST(relevance AS INTEGER) AS relevance FROM judged")
