@@ -53,3 +53,25 @@ def test_ingest_replaces_a_file_on_reload(spark, tmp_path):
     ingest_run_files(changed, table)
     rows = read_ingested(spark, table).collect()
     assert sorted((r["file_name"], r["doc_id"]) for r in rows) == [("runs/input.a", "D9"), ("runs/input.b", "D1")]
+
+
+def test_campaign_from_text_files_scores_like_line_tables(spark, tmp_path):
+    from rankeval.plans.campaign import Campaign
+    from tests.conftest import folder
+
+    tables = Campaign.from_tables(spark, folder("sf0.001"))
+    root_runs, root_qrels = tmp_path / "runs_root", tmp_path / "qrels_root"
+    for table, root in ((tables.run_lines, root_runs), (tables.qrel_lines, root_qrels)):
+        files = {}
+        for r in table.select("file_name", "line_id", "line").orderBy("file_name", "line_id").collect():
+            files.setdefault(r["file_name"], []).append(r["line"])
+        for name, lines in files.items():
+            path = root / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            body = "\n".join(line for line in lines if line is not None)
+            path.write_bytes((body + "\n").encode() if body else b"")
+    text = Campaign.from_text(spark, str(root_runs), str(root_qrels))
+    a = sorted(tuple(r) for r in text.scores().collect())
+    b = sorted(tuple(r) for r in tables.scores().collect())
+    assert len(a) == len(b) > 0
+    assert same_rows(a, b)
