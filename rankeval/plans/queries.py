@@ -246,8 +246,18 @@ def rank_start_check(spark, folder):
 
 
 def find_duplicates(spark, folder):
-    """Repeated documents within a list, after the first."""
-    return val.find_duplicates(load_runs(spark, folder))
+    """Repeated documents within a list, after the first.
+
+    Keys repeated so often that one task should not number them are found
+    from a sample of the run lines, as for long lists.
+    """
+    c = _campaign(spark, folder)
+    lines = c.run_lines.filter(F.col("file_name").startswith(src.RUN_FOLDER))
+    sample = src.read_run(lines.sample(fraction=rk.DEFAULT_HOT_SAMPLE, seed=17), None)
+    hot = rk.hot_groups(sample.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull()
+                                      & F.col("doc_id").isNotNull()),
+                        val.DUPLICATE_KEY, rk.DEFAULT_HOT_LIST_ROWS, rk.DEFAULT_HOT_SAMPLE)
+    return val.find_duplicates(c.loaded_runs(), hot=hot)
 
 
 def doc_counts(spark, folder):
