@@ -3,8 +3,8 @@
 Of every nine consecutive five-word hashes a text keeps the smallest.  Two texts that
 share 13 consecutive words share nine such hashes in a row, so they keep the
 same one, and a join on kept hashes misses no shared passage of that length.  Each
-join hit fixes how a benchmark text lies over a document; comparing the words
-along it gives the exact shared runs.
+kept hash carries the words around it, so a join hit is extended to the exact run of
+shared words on the spot, and the documents' texts are never shuffled.
 
 Everything is DataFrame functions; no Python runs on the executors.
 """
@@ -21,6 +21,8 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 5
 # Hashes of which one is kept: a passage holds exactly this many.
 KEEP_ONE_OF = WINDOW_WORDS - GRAM_WORDS + 1
+# Words before a kept hash that a passage with it can begin with.
+BEFORE = WINDOW_WORDS - GRAM_WORDS
 # A kept value holds the hash in its upper bits and the word position below.
 POSITION_BITS = 31
 
@@ -62,40 +64,43 @@ def _winnowed(df: DataFrame) -> DataFrame:
     return values.withColumn("kept", F.array_distinct(F.slice(least, 1, count)))
 
 
-def _split_kept(df: DataFrame, at: str) -> DataFrame:
-    """The packed value ``kept`` as ``hash`` and position ``at``.
-
-    ``kept`` comes from explode_outer: for explode, Spark would infer a filter on the array's
-    size and compute the whole array a second time, in nested form, below the scan.
-    """
-    return (df.withColumn("hash", F.shiftright("kept", POSITION_BITS))
-            .withColumn(at, F.col("kept").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))).drop("kept"))
-
-
 def _benchmark_texts(benchmark: DataFrame) -> DataFrame:
     """Distinct word sequences with the ids of the items that have them."""
     return (benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words"))
             .filter(F.size("words") > 0).groupBy("words").agg(F.collect_set("item_id").alias("items"))
-            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))))
+            .select("items", F.size("words").alias("n_item"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")))
 
 
-def _shared_runs(words: Column, lay: Column) -> Column:
-    """Word ranges of the document that equal the benchmark text laid over it, long enough to count."""
-    doc_at = F.greatest(lay["offset"], F.lit(0)).cast("int")
-    item_at = F.greatest(-lay["offset"], F.lit(0)).cast("int")
-    count = F.size(lay["words"])
-    same = F.zip_with(F.slice(words, doc_at + 1, count - item_at), F.slice(lay["words"], item_at + 1, count),
-                      lambda a, b: F.when(a == b, "1").otherwise("0"))
-    enough = F.least(count, F.lit(WINDOW_WORDS))
-    start = F.struct(doc_at.alias("at"), F.array().cast("array<struct<begin:int,end:int>>").alias("runs"))
+def _surroundings(df: DataFrame, at: str) -> DataFrame:
+    """One row per value in ``kept``: its hash, its position ``at`` and the word hashes ``near`` it.
 
-    def step(seen: Column, run: Column) -> Column:
-        end = seen["at"] + F.length(run)
-        found = F.struct(seen["at"].alias("begin"), end.alias("end"))
-        return F.struct((end + 1).alias("at"), F.when(
-            F.length(run) >= enough, F.array_append(seen["runs"], found)).otherwise(seen["runs"]).alias("runs"))
+    ``near`` has the 8 words before the position and 13 from it on; NULL stands beyond the text's ends.
+    The size test keeps Spark from computing ``padded`` anew for every element.
+    """
+    nothing = F.lit(None).cast("long")
+    padded = df.withColumn("padded", F.concat(
+        F.array_repeat(nothing, BEFORE), F.col("hashes"), F.array_repeat(nothing, WINDOW_WORDS)))
 
-    return F.aggregate(F.split(F.array_join(same, ""), "0"), start, step, lambda seen: seen["runs"])
+    def place(kept: Column) -> Column:
+        position = kept.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+        near = F.when(F.size("padded") > 0, F.slice("padded", position + 1, BEFORE + WINDOW_WORDS))
+        return F.struct(F.shiftright(kept, POSITION_BITS).alias("hash"), position.alias(at), near.alias(f"{at}_near"))
+
+    others = [c for c in df.columns if c not in ("hashes", "grams", "kept") and not c.startswith("least")]
+    # For explode, Spark would infer a filter on the array's size and compute it all a second time below the scan.
+    rows = padded.select(*others, F.explode_outer(F.transform("kept", place)).alias("place"))
+    return rows.select(*others, "place.*")
+
+
+def _shared_run(seeds: DataFrame) -> DataFrame:
+    """The run of equal words around each seed, ``begin`` to ``end`` in the document, if it is long enough."""
+    same = F.array_join(F.zip_with("doc_at_near", "item_at_near", lambda a, b: F.when(a == b, "1").otherwise("0")), "")
+    runs = seeds.withColumn("same", same)
+    left, right = F.substring("same", 1, BEFORE), F.substring("same", BEFORE + 1, WINDOW_WORDS)
+    before = F.lit(BEFORE) - F.length(F.rtrim(left, F.lit("1")))
+    after = F.lit(WINDOW_WORDS) - F.length(F.ltrim(right, F.lit("1")))
+    return (runs.select("doc_id", "items", "n_item", (F.col("doc_at") - before).alias("begin"), (F.col("doc_at") + after).alias("end"))
+            .filter(F.col("end") - F.col("begin") >= F.least("n_item", F.lit(WINDOW_WORDS))))
 
 
 def _covered(runs: Column) -> Column:
@@ -122,31 +127,27 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.keep(_benchmark_texts(benchmark))
         hashed = docs.select("doc_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-        kept = _winnowed(hashed.withColumn("grams", _grams(F.col("hashes"), GRAM_WORDS)))
-        found = _split_kept(kept.select("doc_id", F.explode_outer("kept").alias("kept")), "doc_at")
-        long_texts = texts.filter(F.size("words") >= WINDOW_WORDS)
-        marks = _winnowed(long_texts.withColumn("grams", _grams(F.col("hashes"), GRAM_WORDS)))
-        marks = scratch.keep(_split_kept(marks.select("words", "items", F.explode_outer("kept").alias("kept")), "item_at"))
-        seeds = found.join(marks, "hash").select("doc_id", "words", "items", (F.col("doc_at") - F.col("item_at")).alias("offset"))
 
+        def seeds(doc_grams: DataFrame, item_grams: DataFrame) -> DataFrame:
+            return _shared_run(_surroundings(doc_grams, "doc_at").join(
+                scratch.keep(_surroundings(item_grams, "item_at")), "hash"))
+
+        def winnowed(df: DataFrame) -> DataFrame:
+            return _winnowed(df.withColumn("grams", _grams(F.col("hashes"), GRAM_WORDS)))
+
+        found = seeds(winnowed(hashed), winnowed(texts.filter(F.col("n_item") >= WINDOW_WORDS)))
         # Items shorter than a passage: all of the document's grams meet the item's first one.
-        short_texts = texts.filter(F.size("words") < WINDOW_WORDS)
-        sizes = short_texts.select(F.least(F.size("words"), F.lit(GRAM_WORDS)).alias("n")).distinct().collect()
-        for size in sorted(row["n"] for row in sizes):
-            firsts = short_texts.filter(F.least(F.size("words"), F.lit(GRAM_WORDS)) == size).select(
-                "words", "items", F.element_at(_grams(F.col("hashes"), size), 1).alias("kept"))
-            grams = hashed.select("doc_id", F.explode_outer(_grams(F.col("hashes"), size)).alias("kept"))
-            seeds = seeds.unionByName(_split_kept(grams, "offset").join(
-                scratch.keep(_split_kept(firsts, "item_at")), "hash").select("doc_id", "words", "items", "offset"))
-
-        lays = scratch.keep(seeds.filter("doc_id IS NOT NULL").distinct().groupBy("doc_id").agg(
-            F.collect_list(F.struct("offset", "words", "items")).alias("lays")))
-        laid = docs.select("doc_id", words(F.col("text")).alias("own")).join(lays, "doc_id", "left")
-        hits = F.transform(F.coalesce("lays", F.array()), lambda lay: F.struct(
-            lay["items"].alias("items"), _shared_runs(F.col("own"), lay).alias("runs")))
-        real = laid.select("doc_id", F.size("own").cast("long").alias("n_words"),
-                           F.filter(hits, lambda h: F.size(h["runs"]) > 0).alias("hits"))
-        runs = real.select("doc_id", "n_words",
-                           F.array_sort(F.array_distinct(F.flatten("hits.items"))).alias("items"),
-                           F.array_distinct(F.flatten("hits.runs")).alias("runs"))
-        return checkpointed(runs.select("doc_id", "n_words", _covered(F.col("runs")).alias("n_hit"), "items", "runs"))
+        short_texts = texts.filter(F.col("n_item") < WINDOW_WORDS).withColumn("size", F.least("n_item", F.lit(GRAM_WORDS)))
+        for size in sorted(row["size"] for row in short_texts.select("size").distinct().collect()):
+            firsts = short_texts.filter(F.col("size") == size).drop("size")
+            found = found.unionByName(seeds(
+                hashed.withColumn("kept", _grams(F.col("hashes"), size)),
+                firsts.withColumn("kept", F.slice(_grams(F.col("hashes"), size), 1, 1))))
+        hits = scratch.keep(found.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+            F.collect_set(F.struct("begin", "end")).alias("runs"), F.collect_set("items").alias("items")))
+        sized = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+        runs = F.coalesce("runs", F.array().cast("array<struct<begin:int,end:int>>"))
+        items = F.coalesce(F.flatten("items"), F.array().cast("array<string>"))
+        return checkpointed(sized.join(hits, "doc_id", "left").select(
+            "doc_id", "n_words", _covered(runs).alias("n_hit"),
+            F.array_sort(F.array_distinct(items)).alias("items"), F.array_sort(runs).alias("runs")))
