@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import Scratch, checkpointed
-from rankeval.llm import (decontamination, licenses, near_duplicates, personal_data, sentence_pieces, sharding,
-                          token_counts, token_files, toxicity)
+from rankeval.llm import (decontamination, embedding_links, licenses, near_duplicates, personal_data,
+                          sentence_pieces, sharding, token_counts, token_files, toxicity)
 from rankeval.llm.pretokens import tokenizer_file
 from rankeval.llm.text import add_columns
 
@@ -114,3 +114,8 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
         path = scratch.new_path()
         token_files.write_token_files(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
         return checkpointed(token_files.token_file_documents(spark, path))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings whose cosine reaches 0.9: links, group and the one to keep."""
+    return embedding_links.embedding_links(_table(spark, folder, "embeddings"), similarity=0.9)
