@@ -76,7 +76,7 @@ def normalised_sentences(text: Column) -> Column:
     A sentence ends at . ! or ? before white space, at ; or : before a line end, at an empty
     line, and at a line end before a capital letter, digit or list mark.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"[.!?]+(?=\s|$)|[;:](?=\s*\n)|\n\s*(?=\n|[A-Z0-9*-])", "\u0001")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\bv)[.!?]+(?=\s|$)|[;:](?=\s*\n)|\n\s*(?=\n|[A-Z0-9*-])", "\u0001")
     plain = F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\u0001]+", " "))
     return F.split(plain, " ?\u0001+ ?")
 
