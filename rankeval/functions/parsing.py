@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = "[^ \t]+"
 
 # A plain decimal number: optional sign, digits, optional fraction, optional
-# exponent.  Text such as nan, inf, 1d, 1,5, - or x is not a number here.
-PLAIN_NUMBER_PATTERN = "^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+# exponent.  Text such as nan, inf, 1d, 1,5, - or x is not a number here,
+# and neither is one that a line end follows.
+PLAIN_NUMBER_PATTERN = "^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\\z"
 
 # Default topic pattern: a decimal number with no leading zero.
 DEFAULT_TOPIC_PATTERN = "[1-9][0-9]*"
@@ -64,7 +65,10 @@ def plain_double(text: Column) -> Column:
 
 def plain_integer(text: Column, type_name: str = "bigint") -> Column:
     """``text`` truncated toward zero when it is a plain decimal, else NULL."""
-    return plain_double(text).try_cast(type_name)
+    # Without an exponent the digits before the point are the result; a double would round large ones.
+    whole = text.rlike("^[+-]?[0-9]+([.][0-9]+)?\\z")
+    return F.when(whole, F.regexp_extract(text, "^[+-]?[0-9]+", 0).try_cast(type_name)).otherwise(
+        plain_double(text).try_cast(type_name))
 
 
 def full_match(text: Column, pattern: str) -> Column:

@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankeval.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from rankeval.operators.ranking import LIST_KEY, rerank_by_score
 from rankeval.operators.relevance import QREL_KEY, total_relevant
 
@@ -75,20 +74,16 @@ def _discount(rank: Column) -> Column:
     return F.lit(1.0) / F.log2(rank + F.lit(1))
 
 
-def list_gains(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def list_gains(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS) -> DataFrame:
     """Per list and depth: hits, summed grades, AP numerator and DCG.
 
     ``ranked`` is already cut to ``max(depths)`` or deeper.  The ranked rows
-    are left-joined to the non-zero judgments (broadcast when proven small,
-    so the join keeps the lists' partitioning), a running hit count follows
+    are left-joined to the non-zero judgments, a running hit count follows
     rank order inside each list, and one aggregate per list yields every sum
     at every depth.  The whole chain reads the ranked rows once, so the runs
     are scanned and parsed once.  Returns one row per list and depth.
     """
-    judged_side = broadcast_if_small(
-        qrels.filter(F.col("relevance") != 0).select(*QREL_KEY, "relevance"), broadcast_rows
-    )
+    judged_side = qrels.filter(F.col("relevance") != 0).select(*QREL_KEY, "relevance")
     joined = ranked.select(*LIST_KEY, "doc_id", "rank").join(judged_side, QREL_KEY, "left")
     grade = F.coalesce(F.col("relevance"), F.lit(0))
     hit = (grade > 0).cast("int")
@@ -124,9 +119,9 @@ def _with_relevant(per_depth: DataFrame, qrels: DataFrame) -> DataFrame:
     return out.withColumn("idcg", ideal_dcg(F.least(F.col("total_relevant"), F.col("k"))))
 
 
-def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int], broadcast_rows: int,
+def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int],
             metrics: Sequence[str]) -> DataFrame:
-    per = _with_relevant(list_gains(ranked, qrels, depths, broadcast_rows), qrels)
+    per = _with_relevant(list_gains(ranked, qrels, depths), qrels)
     r = F.col("total_relevant")
     k = F.col("k").cast("double")
     formulas = {
@@ -143,85 +138,69 @@ def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int], broadcas
 
 
 def all_list_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    metrics: Sequence[str] = ("P", "MAP", "nDCG", "GP", "DCG"),
-                    hot: DataFrame | None = None) -> DataFrame:
+                    metrics: Sequence[str] = ("P", "MAP", "nDCG", "GP", "DCG")) -> DataFrame:
     """Per-list measures in long form: P, MAP, nDCG, GP (gain precision), DCG.
 
     ``runs`` are valid run rows (see ``drop_invalid_rows``); ``qrels`` are
     normalized judgments.  Lists are ranked by score and cut to the deepest
-    depth before anything is joined; ``hot`` names very long lists, which
-    are cut in several levels of tasks (see ``rerank_by_score``).
+    depth before anything is joined.
     """
     depths = sorted(set(int(k) for k in depths))
-    ranked = rerank_by_score(runs, max_rank=max(depths), hot=hot)
-    return _scores(ranked, qrels, depths, broadcast_rows, metrics)
+    ranked = rerank_by_score(runs, max_rank=max(depths))
+    return _scores(ranked, qrels, depths, metrics)
 
 
-def topic_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot: DataFrame | None = None) -> DataFrame:
+def topic_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS) -> DataFrame:
     """P, MAP and nDCG at every depth for every list, in one long table."""
-    return all_list_scores(runs, qrels, depths, broadcast_rows, METRIC_FAMILIES, hot)
+    return all_list_scores(runs, qrels, depths, METRIC_FAMILIES)
 
 
-def _single(runs: DataFrame, qrels: DataFrame, metric: str, depths: Sequence[int],
-            broadcast_rows: int, hot: DataFrame | None = None) -> DataFrame:
-    return all_list_scores(runs, qrels, depths, broadcast_rows, (metric,), hot).select(
+def _single(runs: DataFrame, qrels: DataFrame, metric: str, depths: Sequence[int]) -> DataFrame:
+    return all_list_scores(runs, qrels, depths, (metric,)).select(
         "system_name", "query_id", "k", "value"
     )
 
 
-def precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
+def precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS):
     """Relevant documents in the top k divided by k, per list and depth."""
-    return _single(runs, qrels, "P", depths, broadcast_rows, hot)
+    return _single(runs, qrels, "P", depths)
 
 
-def gain_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
+def gain_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS):
     """Summed raw grades in the top k divided by k, per list and depth."""
-    return _single(runs, qrels, "GP", depths, broadcast_rows, hot)
+    return _single(runs, qrels, "GP", depths)
 
 
-def average_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
+def average_precision_at_k(runs, qrels, depths=DEFAULT_DEPTHS):
     """AP at depth k over R, all relevant documents of the topic."""
-    return _single(runs, qrels, "MAP", depths, broadcast_rows, hot)
+    return _single(runs, qrels, "MAP", depths)
 
 
-def dcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
+def dcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS):
     """DCG at depth k with grades capped at 1 (negative grades stay)."""
-    return _single(runs, qrels, "DCG", depths, broadcast_rows, hot)
+    return _single(runs, qrels, "DCG", depths)
 
 
-def ndcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS, broadcast_rows=DEFAULT_BROADCAST_ROWS, hot=None):
+def ndcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS):
     """DCG at depth k over the ideal DCG of min(R, k) relevant documents."""
-    return _single(runs, qrels, "nDCG", depths, broadcast_rows, hot)
+    return _single(runs, qrels, "nDCG", depths)
 
 
-def average_precision_retrieved(runs: DataFrame, qrels: DataFrame,
-                                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot: DataFrame | None = None) -> DataFrame:
+def average_precision_retrieved(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """AP over the whole list, divided by the relevant documents retrieved.
 
-    This needs every position of every list, so lists are ranked in full
-    (very long lists, given in ``hot``, across many tasks), left-joined to the
-    relevant judgments and aggregated in one chain over the ranked rows.
+    This needs every position of every list, so lists are ranked in full.  Only
+    the relevant rows are then counted in rank order, which are at most as many
+    as the topic's judgments; lists without any score 0.
     """
-    ranked = rerank_by_score(runs, hot=hot)
-    positive = broadcast_if_small(
-        qrels.filter(F.col("relevance") > 0).select(*QREL_KEY, F.lit(1).alias("hit")), broadcast_rows
-    )
-    hit = F.coalesce(F.col("hit"), F.lit(0))
-    running = Window.partitionBy(*LIST_KEY).orderBy("rank").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    marked = ranked.select(*LIST_KEY, "doc_id", "rank").join(positive, QREL_KEY, "left").select(
-        *LIST_KEY, "rank", hit.alias("hit"), F.sum(hit).over(running).alias("cum")
-    )
-    per_list = marked.groupBy(*LIST_KEY).agg(
-        F.sum(F.when(F.col("hit") == 1, F.col("cum") / F.col("rank")).otherwise(0.0)).alias("ap_sum"),
-        F.sum("hit").alias("hits"),
-    )
-    return per_list.select(
-        *LIST_KEY, F.when(F.col("hits") > 0, F.col("ap_sum") / F.col("hits")).otherwise(F.lit(0.0)).alias("value")
-    )
+    ranked = rerank_by_score(runs)
+    positive = qrels.filter(F.col("relevance") > 0).select(*QREL_KEY)
+    found = ranked.select(*LIST_KEY, "doc_id", "rank").join(positive, QREL_KEY)
+    count = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy("rank"))
+    scored = found.select(*LIST_KEY, (count / F.col("rank")).alias("precision")).groupBy(*LIST_KEY).agg(
+        F.avg("precision").alias("value"))
+    none = runs.select(*LIST_KEY).distinct().withColumn("value", F.lit(0.0))
+    return scored.unionByName(none).groupBy(*LIST_KEY).agg(F.max("value").alias("value"))
 
 
 def system_means(scores: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ordering operators: re-ranking, renumbering, top-k, canonical order.
 
-A result list is all rows of one (system_name, query_id).  Windows are
-partitioned by that key, so each list is ordered inside one task and lists
-spread over the cluster; nothing sorts the whole table.
+A result list is all rows of one (system_name, query_id).  Lists cut to a depth
+are ranked by one window per list; full rankings are numbered over range
+partitions, so a list of any length spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -30,52 +30,24 @@ def score_order() -> Window:
     return Window.partitionBy(*LIST_KEY).orderBy(F.col("score").desc(), F.col("doc_id").asc())
 
 
-# A list with more rows than this is numbered across many tasks (see number_rows).
-DEFAULT_HOT_LIST_ROWS = 5_000_000
-
-
-# Share of rows sampled to find very long lists before ranking.
-DEFAULT_HOT_SAMPLE = 0.001
-
-
-def hot_groups(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_LIST_ROWS,
-               sampled_fraction: float | None = None) -> DataFrame:
-    """Keys of the groups holding more than ``hot_rows`` rows.
-
-    A partial aggregate finds them; there are at most (rows / hot_rows) such
-    keys, which bounds the table that is later broadcast.  When ``df`` is a
-    Bernoulli sample of the rows taken with ``sampled_fraction``, groups are
-    kept whose sampled count exceeds half their expected share; the sample
-    only decides how a group is numbered, never the numbers themselves.
-    Returns the keys and ``n``, the (estimated) group size.
-    """
-    limit = hot_rows if sampled_fraction is None else sampled_fraction * hot_rows / 2
-    scale = 1.0 if sampled_fraction is None else 1.0 / sampled_fraction
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit)
-    return counts.select(*keys, F.ceil(F.col("n") * scale).cast("bigint").alias("n"))
-
-
-def _number_in_one_task(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
-
-
-def _number_across_tasks(df: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
-    """Exact 1-based positions within very large groups, spread over many tasks.
+def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank") -> DataFrame:
+    """Add ``name``, the 1-based position of each row within its group, for groups of any size.
 
     Rows are range-partitioned and sorted on (keys, order), so one group may
-    span several partitions.  Within a partition rows get consecutive ids in
-    sorted order; a group's position is its id minus the group's first id in
+    span several partitions.  A row number fixed before the shuffle comes last in the order, so
+    even identical rows spread.  Within a partition rows get consecutive ids in
+    sorted order; a row's position is its id minus the group's first id in
     that partition, plus the rows of the same group in earlier partitions.
-    The per-(group, partition) table has at most groups + partitions rows and
-    is broadcast.  The numbered rows are written once so that the ids and
+    The numbered rows are written once so that the ids and
     the offsets computed from them come from the same evaluation.
     """
-    sort_cols = [F.col(k) for k in keys] + order
+    columns = df.columns
     if not keys:
-        df = df.withColumn("_all", F.lit(0))
-        keys = ["_all"]
+        df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
+    sort_cols = [F.col(k) for k in keys] + order + [F.col("_row")]
     numbered = checkpointed(
-        df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+        df.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).drop("_row")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
     )
@@ -84,91 +56,24 @@ def _number_across_tasks(df: DataFrame, keys: list[str], order: list, name: str)
     segments = segments.select(
         *keys, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    out = numbered.join(F.broadcast(segments), [*keys, "_part"]).withColumn(
-        name, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
-    )
-    return out.drop("_part", "_id", "_first", "_offset", "_all")
-
+    place = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
+    return numbered.join(segments, [*keys, "_part"]).select(*columns, place.alias(name))
 
-def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank",
-                hot: DataFrame | None = None) -> DataFrame:
-    """Add ``name``, the 1-based position of each row within its group.
 
-    Without ``hot`` every group is numbered by one window (one shuffle on
-    ``keys``).  ``hot`` lists keys of groups too large for one task (see
-    :func:`hot_groups`); it is evaluated first, and when it names any group
-    those rows are numbered across tasks instead and the parts are unioned.
-    """
-    if hot is None:
-        return _number_in_one_task(df, keys, order, name)
-    # At most rows / hot_rows keys, so bringing them to the driver is bounded.
-    found = hot.select(*keys).collect()
-    if not found:
-        return _number_in_one_task(df, keys, order, name)
-    hot_keys = F.broadcast(df.sparkSession.createDataFrame(found, hot.select(*keys).schema))
-    normal = _number_in_one_task(df.join(hot_keys, keys, "left_anti"), keys, order, name)
-    heavy = _number_across_tasks(df.join(hot_keys, keys, "left_semi"), keys, order, name)
-    return normal.unionByName(heavy.select(*normal.columns))
-
-
-# Rows one task should sort at most when cutting a very long list to its top k.
-TOP_K_ROWS_PER_TASK = 10_000_000
-
-
-def _top_k_in_levels(df: DataFrame, keys: list[str], order: list, k: int, rows: int) -> DataFrame:
-    """The first ``k`` rows of groups of about ``rows`` rows, over several tasks.
-
-    Each level hashes a group's rows into buckets and keeps the top ``k`` of
-    every bucket; the top ``k`` of a group is always inside the union of its
-    buckets' top ``k``.  Levels repeat until a group fits one task, so no task
-    sorts more than about TOP_K_ROWS_PER_TASK rows.
-    """
-    columns = list(df.columns)
-    # Repeated identical rows must still spread: the first level mixes in the
-    # row's position in its input split, later ones the previous bucket and
-    # position, which differ between any two rows.
-    tag = F.monotonically_increasing_id()
-    level = 0
-    while rows > TOP_K_ROWS_PER_TASK:
-        buckets = max(2, -(-rows // TOP_K_ROWS_PER_TASK))
-        salt = F.pmod(F.xxhash64(F.lit(level), tag, *[F.col(c) for c in columns]), F.lit(buckets))
-        w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-        df = (
-            df.withColumn("_bucket", salt)
-            .withColumn("_pos", F.row_number().over(w))
-            .filter(F.col("_pos") <= k)
-        )
-        tag = F.xxhash64(F.col("_bucket"), F.col("_pos"))
-        rows = k * buckets
-        level += 1
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
-    return out.select(*columns, "rank")
-
-
-def rerank_by_score(runs: DataFrame, max_rank: int | None = None, hot: DataFrame | None = None) -> DataFrame:
+def rerank_by_score(runs: DataFrame, max_rank: int | None = None) -> DataFrame:
     """Number each list 1..n by descending score, discarding submitted ranks.
 
     With ``max_rank`` only the first ``max_rank`` positions are kept; the
     filter on ``row_number`` lets Spark cut each list to that depth in every
     map task before the shuffle (a window group limit), so even a very long
     list moves at most ``max_rank`` rows per map task.  Without ``max_rank``
-    lists are numbered in full; pass ``hot`` (from :func:`hot_groups`) to
-    number very long lists across many tasks.
+    lists are numbered in full (see :func:`number_rows`).
     """
     base = runs.select("system_name", "query_id", "doc_id", "score")
-    order = [F.col("score").desc(), F.col("doc_id").asc()]
     if max_rank is not None:
-        found = hot.collect() if hot is not None else []
-        if not found:
-            return _window_top_k(base, max_rank)
-        # Hot lists: keys plus their estimated size, at most rows / hot_rows of them.
-        table = F.broadcast(base.sparkSession.createDataFrame(found, hot.schema).select(*LIST_KEY))
-        largest = max(int(r["n"]) for r in found) if "n" in hot.columns else TOP_K_ROWS_PER_TASK * 100
-        normal = _window_top_k(base.join(table, LIST_KEY, "left_anti"), max_rank)
-        heavy = _top_k_in_levels(base.join(table, LIST_KEY, "left_semi"), LIST_KEY, order, max_rank, largest)
-        return normal.unionByName(heavy.select(*RANKED_COLUMNS))
-    return number_rows(base, LIST_KEY, order, "rank", hot).select(*RANKED_COLUMNS)
+        return _window_top_k(base, max_rank)
+    order = [F.col("score").desc(), F.col("doc_id").asc()]
+    return number_rows(base, LIST_KEY, order, "rank").select(*RANKED_COLUMNS)
 
 
 def _window_top_k(base: DataFrame, k: int) -> DataFrame:
@@ -180,18 +85,13 @@ def _window_top_k(base: DataFrame, k: int) -> DataFrame:
     return ranked.filter(F.col("rank") <= k)
 
 
-def renumber_ranks(runs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def renumber_ranks(runs: DataFrame) -> DataFrame:
     """Keep the submitted order (rank, doc_id, score desc) but number 1..n."""
     out = number_rows(runs.select(*RUN_FIELDS).withColumnRenamed("rank", "submitted"), LIST_KEY,
-                      [F.col("submitted").asc(), F.col("doc_id").asc(), F.col("score").desc()], "rank", hot)
+                      [F.col("submitted").asc(), F.col("doc_id").asc(), F.col("score").desc()], "rank")
     return out.select(*RANKED_COLUMNS)
 
 
-def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` rows of every ranked list."""
-    return ranked.filter(F.col("rank") <= k)
-
-
 def sort_runs(ranked: DataFrame) -> DataFrame:
     """Attach ``seq``, the 1-based position in canonical order.
 
@@ -204,7 +104,7 @@ def sort_runs(ranked: DataFrame) -> DataFrame:
     # with rank the same way on every run.
     order = [F.col("system_name").asc(), F.col("query_id").asc(), F.col("score").desc(), F.col("doc_id").asc(),
              F.col("rank").asc()]
-    return _number_across_tasks(ranked.select(*RANKED_COLUMNS), [], order, "seq").select("seq", *RANKED_COLUMNS)
+    return number_rows(ranked.select(*RANKED_COLUMNS), [], order, "seq").select("seq", *RANKED_COLUMNS)
 
 
 def leaderboard(system_scores: DataFrame, limit: int | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankeval.functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 QREL_KEY = ["query_id", "doc_id"]
 
@@ -48,15 +47,9 @@ def total_relevant(qrels: DataFrame) -> DataFrame:
     )
 
 
-def attach_relevance(ranked: DataFrame, qrels: DataFrame,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Left join ranked run rows to normalized judgments; unjudged is grade 0.
-
-    The judgments are broadcast when their row count is proven below
-    ``broadcast_rows``; then the join keeps the runs' partitioning and adds
-    no shuffle.  Otherwise both sides shuffle on (query_id, doc_id).
-    """
-    side = broadcast_if_small(qrels.select(*QREL_KEY, "relevance"), broadcast_rows)
+def attach_relevance(ranked: DataFrame, qrels: DataFrame) -> DataFrame:
+    """Left join ranked run rows to normalized judgments; unjudged is grade 0."""
+    side = qrels.select(*QREL_KEY, "relevance")
     return ranked.join(side, QREL_KEY, "left").select(
         *[c for c in ranked.columns], F.coalesce("relevance", F.lit(0)).alias("relevance")
     )

@@ -18,8 +18,6 @@ from rankeval.sources.runs import read_run
 
 DEFAULT_DOC_THRESHOLD = 950
 PROFILED_COLUMNS = ["system_name", "query_id", "doc_id", "rank", "score"]
-# Findings shown in an error message; the full list is the check's DataFrame.
-MESSAGE_ITEMS = 50
 
 
 def null_profile(runs: DataFrame) -> DataFrame:
@@ -45,19 +43,18 @@ def rank_start_check(runs: DataFrame) -> DataFrame:
 DUPLICATE_KEY = ["system_name", "query_id", "doc_id"]
 
 
-def find_duplicates(runs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def find_duplicates(runs: DataFrame) -> DataFrame:
     """Second and later rows of a (system, topic, document), best score first.
 
     Rows with a NULL key are ignored.  ``occurrence`` is the 2-based position
-    of the repeat in score-descending, rank-ascending order, from one window
-    on the key.  ``hot`` lists keys repeated so often that they are numbered
-    across tasks.
+    of the repeat in score-descending, rank-ascending order; a document
+    repeated any number of times is numbered across tasks.
     """
     key = DUPLICATE_KEY
     rows = runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull()
                        & F.col("doc_id").isNotNull()).select(*key, "rank", "score")
     order = [F.col("score").desc_nulls_last(), F.col("rank").asc_nulls_last()]
-    return number_rows(rows, key, order, "occurrence", hot).filter(F.col("occurrence") > 1).select(
+    return number_rows(rows, key, order, "occurrence").filter(F.col("occurrence") > 1).select(
         *key, "rank", "score", "occurrence"
     )
 
@@ -167,8 +164,9 @@ def relevant_retrieved(judged: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_sample(df: DataFrame, column: str) -> list[str]:
-    return [r[0] for r in df.select(column).orderBy(column).limit(MESSAGE_ITEMS).collect()]
+def _offenders(df: DataFrame, column: str) -> list[str]:
+    """Every distinct id a check reports, sorted: they are named in full."""
+    return df.agg(F.array_sort(F.collect_set(column))).collect()[0][0]
 
 
 def replace_noisy_runs(runs: DataFrame, lines: DataFrame, topics: DataFrame, backup_map: DataFrame,
@@ -186,13 +184,13 @@ def replace_noisy_runs(runs: DataFrame, lines: DataFrame, topics: DataFrame, bac
     written once; the run rows are read again only for the returned table.
     """
     counts = checkpointed(list_counts(runs))
-    bad = _sorted_sample(unknown_topics(runs, topics, counts), "query_id")
+    bad = _offenders(unknown_topics(runs, topics, counts), "query_id")
     if bad:
         raise ValueError(f"runs hold topics the judgments do not know: {bad}")
     noisy = checkpointed(incomplete_runs(doc_counts(runs, counts), topics, doc_threshold).select("system_name"))
     if not noisy.limit(1).collect():
         return runs
-    unmapped = _sorted_sample(noisy.join(backup_map, "system_name", "left_anti"), "system_name")
+    unmapped = _offenders(noisy.join(backup_map, "system_name", "left_anti"), "system_name")
     if unmapped:
         raise ValueError(f"incomplete systems without a backup: {unmapped}")
     needed = backup_map.join(noisy, "system_name", "left_semi").select("backup_path").distinct()
@@ -278,12 +276,12 @@ def validate_final_runs(runs: DataFrame, topics: DataFrame, expected_system_coun
     """
     spark = runs.sparkSession
     counts = checkpointed(list_counts(runs))
-    unknown = _sorted_sample(unknown_topics(runs, topics, counts), "query_id")
+    unknown = _offenders(unknown_topics(runs, topics, counts), "query_id")
     rows = [("unknown_topics", not unknown,
              "no unknown topic" if not unknown else "unknown topics: " + ", ".join(unknown))]
     if raise_on_failure and unknown:
         raise ValueError(rows[0][2])
-    noisy = _sorted_sample(incomplete_runs(doc_counts(runs, counts), topics, doc_threshold), "system_name")
+    noisy = _offenders(incomplete_runs(doc_counts(runs, counts), topics, doc_threshold), "system_name")
     rows.append(("incomplete_systems", not noisy,
                  "no incomplete system" if not noisy else "incomplete systems: " + ", ".join(noisy)))
     if raise_on_failure and noisy:

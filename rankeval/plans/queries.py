@@ -32,19 +32,14 @@ def _campaign(spark: SparkSession, folder: str) -> Campaign:
     return Campaign.from_tables(spark, folder)
 
 
-def _hot_lists(c: Campaign) -> DataFrame:
-    """Lists too long to number in one task (see ``Campaign.hot_lists``)."""
-    return c.hot_lists()
-
-
 def _ranked(spark, folder) -> DataFrame:
     c = _campaign(spark, folder)
-    return rk.rerank_by_score(c.valid_runs(), hot=_hot_lists(c))
+    return rk.rerank_by_score(c.valid_runs())
 
 
 def _judged(spark, folder) -> DataFrame:
     c = _campaign(spark, folder)
-    return rel.attach_relevance(rk.rerank_by_score(c.valid_runs(), hot=_hot_lists(c)), c.qrels())
+    return rel.attach_relevance(rk.rerank_by_score(c.valid_runs()), c.qrels())
 
 
 def _graded(spark, folder) -> DataFrame:
@@ -53,22 +48,27 @@ def _graded(spark, folder) -> DataFrame:
     return rel.attach_relevance(c.valid_runs().select("system_name", "query_id", "doc_id", "score"), c.qrels())
 
 
-def _scores(spark, folder) -> DataFrame:
-    return _campaign(spark, folder).scores()
+def _scores(spark, folder, *labels: str) -> DataFrame:
+    """Per-topic scores: of the given metric labels at any depth, or of all 15 default ones."""
+    campaign = _campaign(spark, folder)
+    if not labels:
+        return campaign.scores()
+    depths = {met.parse_label(label)[1] for label in labels}
+    return campaign.scores(sorted(depths)).filter(met.label_column().isin(*labels))
 
 
-def _shared_scores(spark, folder) -> DataFrame:
+def _shared_scores(spark, folder, *labels: str) -> DataFrame:
     """Per-topic scores checkpointed once for queries that read them in several branches."""
-    return checkpointed(_scores(spark, folder))
+    return checkpointed(_scores(spark, folder, *labels))
 
 
-def _means(spark, folder) -> DataFrame:
-    return met.system_means(_scores(spark, folder))
+def _means(spark, folder, *labels: str) -> DataFrame:
+    return met.system_means(_scores(spark, folder, *labels))
 
 
-def _shared_means(spark, folder) -> DataFrame:
+def _shared_means(spark, folder, *labels: str) -> DataFrame:
     """System means checkpointed once for the correlation queries."""
-    return checkpointed(_means(spark, folder))
+    return checkpointed(_means(spark, folder, *labels))
 
 
 # Sources -------------------------------------------------------------------
@@ -146,13 +146,13 @@ def rerank_by_score(spark, folder):
 def renumber_ranks(spark, folder):
     """Valid runs renumbered 1..n in submitted order per list."""
     c = _campaign(spark, folder)
-    return rk.renumber_ranks(c.valid_runs(), hot=_hot_lists(c))
+    return rk.renumber_ranks(c.valid_runs())
 
 
 def top_k(spark, folder, k: int = 10):
     """The k best-scored rows of every list."""
     c = _campaign(spark, folder)
-    return rk.rerank_by_score(c.valid_runs(), max_rank=k, hot=c.hot_lists())
+    return rk.rerank_by_score(c.valid_runs(), max_rank=k)
 
 
 def sort_runs(spark, folder):
@@ -170,37 +170,37 @@ def topic_preview(spark, folder, topic: str = "401", n: int = 10):
 def precision_at_k(spark, folder):
     """P@k per list at depths 1, 10, 50, 500, 1000."""
     c = _campaign(spark, folder)
-    return met.precision_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
+    return met.precision_at_k(c.valid_runs(), c.qrels())
 
 
 def gain_precision_at_k(spark, folder):
     """Summed raw grades in the top k over k, per list and depth."""
     c = _campaign(spark, folder)
-    return met.gain_precision_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
+    return met.gain_precision_at_k(c.valid_runs(), c.qrels())
 
 
 def average_precision_at_k(spark, folder):
     """AP@k (over all relevant documents of the topic) per list and depth."""
     c = _campaign(spark, folder)
-    return met.average_precision_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
+    return met.average_precision_at_k(c.valid_runs(), c.qrels())
 
 
 def average_precision_retrieved(spark, folder):
     """AP over the whole list divided by relevant documents retrieved."""
     c = _campaign(spark, folder)
-    return met.average_precision_retrieved(c.valid_runs(), c.qrels(), hot=_hot_lists(c))
+    return met.average_precision_retrieved(c.valid_runs(), c.qrels())
 
 
 def dcg_at_k(spark, folder):
     """Binarized DCG@k per list and depth."""
     c = _campaign(spark, folder)
-    return met.dcg_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
+    return met.dcg_at_k(c.valid_runs(), c.qrels())
 
 
 def ndcg_at_k(spark, folder):
     """nDCG@k per list and depth."""
     c = _campaign(spark, folder)
-    return met.ndcg_at_k(c.valid_runs(), c.qrels(), hot=c.hot_lists())
+    return met.ndcg_at_k(c.valid_runs(), c.qrels())
 
 
 def topic_scores(spark, folder):
@@ -220,7 +220,7 @@ def topic_means(spark, folder):
 
 def leaderboard(spark, folder, label: str = "MAP@1000", limit: int | None = None):
     """Systems ranked by their mean on one metric."""
-    return rk.leaderboard(rep.metric_scores(_means(spark, folder), label), limit)
+    return rk.leaderboard(rep.metric_scores(_means(spark, folder, label), label), limit)
 
 
 def best_map_system(spark, folder):
@@ -246,18 +246,8 @@ def rank_start_check(spark, folder):
 
 
 def find_duplicates(spark, folder):
-    """Repeated documents within a list, after the first.
-
-    Keys repeated so often that one task should not number them are found
-    from a sample of the run lines, as for long lists.
-    """
-    c = _campaign(spark, folder)
-    lines = c.run_lines.filter(F.col("file_name").startswith(src.RUN_FOLDER))
-    sample = src.read_run(lines.sample(fraction=rk.DEFAULT_HOT_SAMPLE, seed=17), None)
-    hot = rk.hot_groups(sample.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull()
-                                      & F.col("doc_id").isNotNull()),
-                        val.DUPLICATE_KEY, rk.DEFAULT_HOT_LIST_ROWS, rk.DEFAULT_HOT_SAMPLE)
-    return val.find_duplicates(c.loaded_runs(), hot=hot)
+    """Repeated documents within a list, after the first."""
+    return val.find_duplicates(load_runs(spark, folder))
 
 
 def doc_counts(spark, folder):
@@ -321,17 +311,17 @@ def relevant_retrieved(spark, folder):
 
 def score_matrix(spark, folder, label: str = "MAP@1000"):
     """Topics x systems of one metric with Overall margins (long form)."""
-    return rep.score_matrix(_shared_scores(spark, folder), label)
+    return rep.score_matrix(_shared_scores(spark, folder, label), label)
 
 
 def metric_scores(spark, folder, label: str = "MAP@10"):
     """One mean per system for a metric label."""
-    return rep.metric_scores(_means(spark, folder), label)
+    return rep.metric_scores(_means(spark, folder, label), label)
 
 
 def per_topic_scores(spark, folder, label: str = "MAP@1000"):
     """Per-topic values of one metric."""
-    return rep.per_topic_scores(_scores(spark, folder), label)
+    return rep.per_topic_scores(_scores(spark, folder, label), label)
 
 
 def metric_comparison(spark, folder):
@@ -341,7 +331,7 @@ def metric_comparison(spark, folder):
 
 def same_depth_comparison(spark, folder, k: int = 10):
     """P, MAP and nDCG at one depth per system with an Overall row."""
-    return rep.same_depth_comparison(_means(spark, folder), k)
+    return rep.same_depth_comparison(_means(spark, folder, *met.all_labels([k])), k)
 
 
 def depth_summary(spark, folder, family: str = "MAP"):
@@ -353,7 +343,7 @@ def combined_scores(spark, folder):
     """Mean P at each depth beside mean whole-list AP per system."""
     c = _campaign(spark, folder)
     means = met.system_means(c.scores())
-    return rep.combined_scores(means, met.average_precision_retrieved(c.valid_runs(), c.qrels(), hot=_hot_lists(c)))
+    return rep.combined_scores(means, met.average_precision_retrieved(c.valid_runs(), c.qrels()))
 
 
 def approx_pool_size(spark, folder):
@@ -370,17 +360,17 @@ def approx_score_quantiles(spark, folder):
 
 def spearman(spark, folder, label_a: str = "P@10", label_b: str = "MAP@1000"):
     """Spearman rho between two metrics' system means."""
-    return corr.spearman(_shared_means(spark, folder), label_a, label_b)
+    return corr.spearman(_shared_means(spark, folder, label_a, label_b), label_a, label_b)
 
 
 def kendall_tau(spark, folder, label_a: str = "P@10", label_b: str = "MAP@1000"):
     """Kendall tau-b between two metrics' system means."""
-    return corr.kendall_tau(_shared_means(spark, folder), label_a, label_b)
+    return corr.kendall_tau(_shared_means(spark, folder, label_a, label_b), label_a, label_b)
 
 
 def metric_block(spark, folder, base: str = "MAP@1000"):
     """One base metric against the other 14."""
-    return corr.metric_block(_shared_means(spark, folder), base)
+    return corr.metric_block(_shared_means(spark, folder, base, *met.all_labels()), base)
 
 
 def same_depth_correlation(spark, folder):
@@ -432,7 +422,7 @@ def pairwise_significance(spark, folder, alpha: float = sig.DEFAULT_ALPHA):
 
 def significant_pairs(spark, folder, test: str = "t", label: str = "MAP@1000"):
     """Pairs flagged by one test for one metric."""
-    return sig.significant_pairs(pairwise_significance(spark, folder), test, label)
+    return sig.significant_pairs(sig.pairwise_significance(sig.pairwise_tests(_shared_scores(spark, folder, label))), test, label)
 
 
 def significance_summary(spark, folder):
@@ -442,13 +432,13 @@ def significance_summary(spark, folder):
 
 def p_value_matrix(spark, folder, label: str = "MAP@1000"):
     """Symmetric p-value matrix of one metric."""
-    scores = _shared_scores(spark, folder)
+    scores = _shared_scores(spark, folder, label)
     return sig.p_value_matrix(sig.pairwise_significance(sig.pairwise_tests(scores)), scores, label)
 
 
 def bonferroni_significance(spark, folder, label: str = "MAP@1000", alpha: float = sig.DEFAULT_ALPHA):
     """Bonferroni-corrected tests of one metric."""
-    return sig.bonferroni_significance(sig.pairwise_tests(_shared_scores(spark, folder)), label, alpha)
+    return sig.bonferroni_significance(sig.pairwise_tests(_shared_scores(spark, folder, label)), label, alpha)
 
 
 def bonferroni_summary(spark, folder, label: str = "MAP@1000", alpha: float = sig.DEFAULT_ALPHA):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankeval.operators import metrics as M
 from rankeval.operators.relevance import normalize_qrels
+from rankeval.plans import queries as Q
 
 RUN_SCHEMA = "system_name string, query_id string, doc_id string, rank bigint, score double"
 QREL_SCHEMA = "query_id string, doc_id string, relevance int"
@@ -101,3 +102,19 @@ def test_scores_do_not_depend_on_partitioning(spark, case):
     a = sorted(tuple(r) for r in M.topic_scores(runs.repartition(3), qrels).collect())
     b = sorted(tuple(r) for r in M.topic_scores(runs.coalesce(1), qrels.repartition(2)).collect())
     assert a == b
+
+
+def test_labels_work_at_any_depth(spark, tmp_path):
+    """One made-up topic with relevant documents at ranks 1 and 15 of 20, and a second system without any."""
+    lines = [(i, f"runs/input.{s}", f"1 Q0 {s if i != 1 and i != 15 else ''}d{i} {i} {100 - i} {s}") for s in "ab" for i in range(1, 21)]
+    lines = [(n, f, t if f.endswith("a") else t.replace(" d", " n"), None) for n, (_, f, t) in enumerate(lines)]
+    spark.createDataFrame(lines, "line_id long, file_name string, line string, file_time timestamp").write.parquet(f"{tmp_path}/run_lines.parquet")
+    grades = [(i, "qrels/q", f"1 0 d{i} 1") for i in (1, 15)]
+    spark.createDataFrame(grades, "line_id long, file_name string, line string").write.parquet(f"{tmp_path}/qrel_lines.parquet")
+    spark.createDataFrame([], "system_name string, backup_path string").write.parquet(f"{tmp_path}/backup_map.parquet")
+    expected = {"a": (1 + 2 / 15) / 2, "b": 0.0}
+    folder = str(tmp_path)
+    for found in (Q.metric_scores(spark, folder, "MAP@20"), Q.leaderboard(spark, folder, "MAP@20")):
+        assert {r.system_name: round(r.value, 12) for r in found.collect()} == {k: round(v, 12) for k, v in expected.items()}
+    assert {r.system_name for r in Q.same_depth_comparison(spark, folder, 20).collect()} == {"a", "b", "Overall"}
+    assert len(Q.spearman(spark, folder, "P@20", "MAP@20").collect()) == 1

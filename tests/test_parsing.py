@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from rankeval.functions import parsing as P
 from rankeval.sources.qrels import read_qrels
 from rankeval.sources.runs import load_report, load_runs, read_run
 
@@ -106,3 +109,11 @@ def test_qrels_grades(spark):
     got = sorted((r["query_id"], r["doc_id"], r["relevance"]) for r in read_qrels(lines).collect())
     assert got == [("0401", "G", 3), ("401", "A", 1), ("401", "B", 2), ("401", "C", -1),
                    ("401", "D", 1), ("401", "E", 0), ("401", "F", 0)]
+
+
+def test_large_ranks_and_stray_carriage_returns(spark):
+    """Made-up values: digits beyond a double's precision stay, and a line end is no part of a number."""
+    rows = [("9007199254740993",), ("-7.9",), ("1.9999999999",), ("12e2",), ("2\r",), ("2\n",), ("",), (None,)]
+    text = spark.createDataFrame(rows, "v string")
+    found = [r[0] for r in text.select(P.plain_integer(F.col("v"))).collect()]
+    assert found == [9007199254740993, -7, 1, 1200, None, None, None, None]

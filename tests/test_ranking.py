@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rankeval.operators import ranking as R
-from rankeval.operators import validation as V
 from rankeval.plans.campaign import Campaign
 from tests.conftest import folder
 
@@ -14,24 +14,18 @@ def _runs(spark):
     return Campaign.from_tables(spark, folder("sf0.001")).valid_runs()
 
 
-def test_long_lists_numbered_across_tasks_match_one_task(spark):
+def test_full_numbering_matches_one_window(spark):
     runs = _runs(spark)
-    hot = R.hot_groups(runs, R.LIST_KEY, 50)
-    assert hot.count() > 0
-    one = sorted(tuple(r) for r in R.rerank_by_score(runs).collect())
-    many = sorted(tuple(r) for r in R.rerank_by_score(runs.repartition(5), hot=hot).collect())
-    assert one == many
-    assert sorted(tuple(r) for r in R.renumber_ranks(runs).collect()) == \
-        sorted(tuple(r) for r in R.renumber_ranks(runs, hot=hot).collect())
+    window = Window.partitionBy(*R.LIST_KEY).orderBy(F.desc("score"), "doc_id")
+    one = runs.select("system_name", "query_id", "doc_id", F.row_number().over(window).alias("rank"), "score")
+    assert sorted(map(tuple, R.rerank_by_score(runs.repartition(5)).collect())) == sorted(map(tuple, one.collect()))
 
 
-def test_duplicates_numbered_across_tasks_match(spark):
-    runs = _runs(spark)
-    rows = runs.unionByName(runs).unionByName(runs.filter(F.col("query_id") == "401"))
-    hot = R.hot_groups(rows, V.DUPLICATE_KEY, 2)
-    a = sorted(tuple(r) for r in V.find_duplicates(rows).collect())
-    b = sorted(tuple(r) for r in V.find_duplicates(rows, hot=hot).collect())
-    assert a == b and len(a) > 0
+def test_identical_rows_get_dense_positions(spark):
+    """One made-up row repeated many times: every position occurs once."""
+    rows = spark.range(0, 40000, 1, 4).select(F.lit("s").alias("key"), F.lit(1.5).alias("score"))
+    numbered = R.number_rows(rows, ["key"], [F.desc("score")])
+    assert numbered.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).collect()[0] == (1, 40000, 40000)
 
 
 def test_top_k_keeps_min_of_k_and_list_length(spark):
@@ -54,20 +48,3 @@ def test_sample_is_repeatable_across_partitionings(spark):
     b = [tuple(r) for r in R.sample_rows(df.repartition(9), ["id"], 20, seed=3).collect()]
     c = [tuple(r) for r in R.sample_rows(df, ["id"], 20, seed=4).collect()]
     assert a == b and len(a) == 20 and a != c
-
-
-def test_top_k_of_very_long_lists_in_levels_matches_one_window(spark, monkeypatch):
-    runs = _runs(spark)
-    monkeypatch.setattr(R, "TOP_K_ROWS_PER_TASK", 40)
-    hot = R.hot_groups(runs, R.LIST_KEY, 30)
-    assert hot.count() > 0
-    one = sorted(tuple(r) for r in R.rerank_by_score(runs, max_rank=10).collect())
-    levels = sorted(tuple(r) for r in R.rerank_by_score(runs, max_rank=10, hot=hot).collect())
-    assert one == levels
-
-
-def test_sampled_detection_estimates_sizes(spark):
-    runs = _runs(spark)
-    found = R.hot_groups(runs.sample(fraction=0.5, seed=1), R.LIST_KEY, 60, sampled_fraction=0.5).collect()
-    exact = {(r[0], r[1]) for r in R.hot_groups(runs, R.LIST_KEY, 60).collect()}
-    assert exact <= {(r[0], r[1]) for r in found}

@@ -1,172 +1,134 @@
-"""Cleaning scenarios: incomplete runs, backups, unknown topics, the final gate.
+"""Checks and repair of run tables, on one small library-search campaign.
 
-Runs come from a small generator: a system with n documents per topic,
-ranks 1..n, document ids DOC-<system>-<topic>-<rank>, score 1000 - rank.
-The threshold is 3 and the judged topics are 401 and 402.
+All lines are made up for these tests.  Topics 7, 8 and 9 are judged and a list is
+complete with two documents, unless a test says otherwise.
 """
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rankeval.operators import validation as V
-from rankeval.operators.relevance import expected_topics, normalize_qrels
 from rankeval.sources.runs import load_backup_run, read_run
 
-THRESHOLD = 3
+FULL = {"7": "ab", "8": "cd", "9": "ef"}
 
 
-def run_lines(system, counts, folder="runs", topics=("401", "402")):
-    out = []
-    for topic, n in zip(topics, counts):
-        for rank in range(1, n + 1):
-            out.append((f"{folder}/input.{system}", f"{topic} Q0 DOC-{system}-{topic}-{rank} {rank} {1000 - rank} {system}"))
-    if not out:
-        out.append((f"{folder}/input.{system}", None))
-    return out
+class Shelf:
+    """Collects run files and turns them into the tables the checks read."""
 
+    def __init__(self, spark):
+        self.spark, self.rows = spark, []
 
-@pytest.fixture()
-def topics(spark):
-    qrels = spark.createDataFrame([("401", "D", 1), ("402", "E", 0)], "query_id string, doc_id string, relevance int")
-    return expected_topics(normalize_qrels(qrels))
-
-
-def _lines(spark, *groups):
-    rows = [r for g in groups for r in g]
-    return spark.createDataFrame(rows, "file_name string, line string")
-
+    def file(self, path, system, answers):
+        """One file; ``answers`` maps each topic to its documents, best first, one letter each."""
+        lines = [f"{topic}\t0\tbook-{doc}\t{place}\t{1 / place:.3f}\t{system}"
+                 for topic, docs in answers.items() for place, doc in enumerate(docs, 1)]
+        self.rows += [(path, line) for line in lines or [None]]
+        return self
 
-def _backups(spark, pairs):
-    return spark.createDataFrame(pairs, "system_name string, backup_path string")
+    @property
+    def lines(self):
+        return self.spark.createDataFrame(self.rows, "file_name string, line string")
 
+    def repair(self, *swaps):
+        """Systems after the repair, with their rows; ``swaps`` are (system, backup file)."""
+        swaps = self.spark.createDataFrame(swaps, "system_name string, backup_path string")
+        fixed = V.replace_noisy_runs(read_run(self.lines), self.lines, judged(self.spark), swaps, 2)
+        return dict(map(tuple, fixed.groupBy("system_name").count().collect()))
 
-def test_absent_topic_makes_a_run_incomplete(spark, topics):
-    lines = _lines(spark, run_lines("missing", [3, 0]))
-    runs = read_run(lines)
-    (row,) = V.incomplete_runs(V.doc_counts(runs), topics, THRESHOLD).collect()
-    assert row["system_name"] == "missing"
-    assert (row["avg_docs"], row["min_docs"], row["topics_missing_docs"]) == (1.5, 0, 1)
 
+def judged(spark, ids="789"):
+    return spark.createDataFrame([(t,) for t in ids], "query_id string")
 
-def test_topics_outside_the_judgments_are_ignored_for_completeness(spark, topics):
-    lines = _lines(spark, run_lines("extra", [3, 3, 1], topics=("401", "402", "999")))
-    assert V.incomplete_runs(V.doc_counts(read_run(lines)), topics, THRESHOLD).count() == 0
 
-
-def test_backup_already_loaded_is_added_once(spark, topics):
-    lines = _lines(spark, run_lines("good", [3, 3]), run_lines("noisy", [1, 3]),
-                   run_lines("backup", [3, 3]), run_lines("backup", [3, 3], folder="backups"))
-    runs = read_run(lines)
-    out = V.replace_noisy_runs(runs, lines, topics, _backups(spark, [("noisy", "backups/input.backup")]), THRESHOLD)
-    counts = {r[0]: r[1] for r in out.groupBy("system_name").count().collect()}
-    assert counts == {"good": 6, "backup": 6}
-
-
-def test_backup_is_loaded_from_its_file(spark, topics):
-    lines = _lines(spark, run_lines("good", [3, 3]), run_lines("noisy", [1, 3]),
-                   run_lines("backup", [3, 3], folder="backups"))
-    runs = read_run(lines)
-    out = V.replace_noisy_runs(runs, lines, topics, _backups(spark, [("noisy", "backups/input.backup")]), THRESHOLD)
-    assert out.count() == 12
-    assert {r[0] for r in out.select("file_name").distinct().collect()} == {"runs/input.good", "backups/input.backup"}
-
-
-def test_two_noisy_systems_sharing_a_backup_add_it_once(spark, topics):
-    lines = _lines(spark, run_lines("good", [3, 3]), run_lines("n1", [1, 3]), run_lines("n2", [3, 0]),
-                   run_lines("shared", [3, 3], folder="backups"))
-    runs = read_run(lines)
-    mapping = _backups(spark, [("n1", "backups/input.shared"), ("n2", "backups/input.shared")])
-    out = V.replace_noisy_runs(runs, lines, topics, mapping, THRESHOLD)
-    assert {r[0]: r[1] for r in out.groupBy("system_name").count().collect()} == {"good": 6, "shared": 6}
-
-
-def test_missing_backup_is_an_error(spark, topics):
-    lines = _lines(spark, run_lines("noisy", [1, 3]))
-    with pytest.raises(FileNotFoundError):
-        V.replace_noisy_runs(read_run(lines), lines, topics,
-                             _backups(spark, [("noisy", "backups/input.nothere")]), THRESHOLD)
-
-
-def test_empty_backup_is_an_error(spark, topics):
-    lines = _lines(spark, run_lines("noisy", [1, 3]), [("backups/input.empty", None)])
-    with pytest.raises(ValueError, match="empty"):
-        V.replace_noisy_runs(read_run(lines), lines, topics,
-                             _backups(spark, [("noisy", "backups/input.empty")]), THRESHOLD)
-
-
-def test_unmapped_noisy_system_is_an_error(spark, topics):
-    lines = _lines(spark, run_lines("noisy", [1, 3]))
-    with pytest.raises(ValueError, match="without a backup"):
-        V.replace_noisy_runs(read_run(lines), lines, topics, _backups(spark, [("other", "backups/x")]), THRESHOLD)
-
-
-def test_incomplete_or_mixed_backups_are_errors(spark, topics):
-    lines = _lines(spark, run_lines("noisy", [1, 3]), run_lines("short", [1, 3], folder="backups"))
-    with pytest.raises(ValueError, match="incomplete"):
-        V.replace_noisy_runs(read_run(lines), lines, topics,
-                             _backups(spark, [("noisy", "backups/input.short")]), THRESHOLD)
-    two = [("backups/input.two", l) for _, l in run_lines("a", [3, 3]) + run_lines("b", [3, 3])]
-    lines = _lines(spark, run_lines("noisy", [1, 3]), two)
-    with pytest.raises(ValueError, match="2 systems"):
-        V.replace_noisy_runs(read_run(lines), lines, topics,
-                             _backups(spark, [("noisy", "backups/input.two")]), THRESHOLD)
-
-
-def test_unknown_topic_is_rejected_before_dropping(spark, topics):
-    lines = _lines(spark, run_lines("noisy", [1, 3]), run_lines("noisy", [3], topics=("999",)),
-                   run_lines("backup", [3, 3], folder="backups"))
-    with pytest.raises(ValueError, match="999"):
-        V.replace_noisy_runs(read_run(lines), lines, topics,
-                             _backups(spark, [("noisy", "backups/input.backup")]), THRESHOLD)
-
-
-def test_no_incomplete_system_returns_the_input(spark, topics):
-    lines = _lines(spark, run_lines("good", [3, 3]))
-    runs = read_run(lines)
-    assert V.replace_noisy_runs(runs, lines, topics, _backups(spark, []), THRESHOLD).count() == 6
-
-
-def test_final_gate(spark, topics):
-    good = read_run(_lines(spark, run_lines("good", [3, 3]), run_lines("backup", [3, 3])))
-    rows = {r["check"]: r["passed"] for r in V.validate_final_runs(good, topics, 2, THRESHOLD).collect()}
-    assert rows == {"unknown_topics": True, "incomplete_systems": True, "system_count": True}
-    extra = read_run(_lines(spark, run_lines("extra", [3, 3]), run_lines("extra", [3], topics=("999",))))
-    with pytest.raises(ValueError, match="unknown"):
-        V.validate_final_runs(extra, topics, 1, THRESHOLD)
-    with pytest.raises(ValueError, match="expected 2"):
-        V.validate_final_runs(read_run(_lines(spark, run_lines("good", [3, 3]))), topics, 2, THRESHOLD)
-    with pytest.raises(ValueError, match="incomplete"):
-        V.validate_final_runs(read_run(_lines(spark, run_lines("incomplete", [3, 1]))), topics, 1, THRESHOLD)
-    report = {r["check"]: r["passed"] for r in
-              V.validate_final_runs(read_run(_lines(spark, run_lines("good", [3, 3]))), topics, 2, THRESHOLD,
-                                    raise_on_failure=False).collect()}
-    assert report == {"unknown_topics": True, "incomplete_systems": True, "system_count": False}
-
-
-def test_backup_status(spark):
-    lines = _lines(spark, run_lines("b", [3, 3], folder="backups"), [("backups/input.empty", None)])
-    mapping = _backups(spark, [("x", "backups/input.b"), ("y", "backups/input.empty"), ("z", "backups/input.none")])
-    got = {r["backup_path"]: tuple(r)[1:] for r in load_backup_run(lines, mapping).collect()}
-    assert got == {"backups/input.b": ("loaded", 6, 1, 2), "backups/input.empty": ("empty", 0, 0, 0),
-                   "backups/input.none": ("missing", 0, 0, 0)}
-
-
-def test_duplicates_and_profiles(spark):
-    lines = _lines(spark, [("runs/input.a", "401 Q0 D1 1 5 a"), ("runs/input.a", "401 Q0 D1 2 7 a"),
-                           ("runs/input.a", "401 Q0 D1 3 x a"), ("runs/input.a", "401 Q0 D2 4 1")])
-    runs = read_run(lines)
-    dups = sorted((r["rank"], r["occurrence"]) for r in V.find_duplicates(runs).collect())
-    assert dups == [(1, 2), (3, 3)]
-    profile = {r["column_name"]: (r["row_count"], r["null_count"]) for r in V.null_profile(runs).collect()}
-    assert profile == {"system_name": (4, 1), "query_id": (4, 0), "doc_id": (4, 0), "rank": (4, 0),
-                       "score": (4, 1), "all": (4, 2)}
-
-
-def test_malformed_topics(spark):
-    lines = _lines(spark, [("pending/input.p", f"{t} Q0 D 1 1 p") for t in ["402", "4O2", "T402", "402.0", "0402", "402a"]])
-    bad = sorted(r["query_id"] for r in V.malformed_topics(read_run(lines, None)).collect())
-    assert bad == sorted(["4O2", "T402", "402.0", "0402", "402a"])
-    flags = {r["query_id"]: r["malformed"] for r in V.inspect_runs(read_run(lines, None), THRESHOLD).collect()}
-    assert flags["402"] is False and flags["0402"] is True
+@pytest.fixture()
+def shelf(spark):
+    return Shelf(spark).file("runs/input.stacks", "stacks", FULL)
+
+
+def test_completeness_counts_absent_topics_and_only_judged_ones(shelf):
+    shelf.file("runs/input.torn", "torn", {"7": "abc", "8": "d"}).file("runs/input.wide", "wide", FULL | {"12": "x"})
+    found = V.incomplete_runs(V.doc_counts(read_run(shelf.lines)), judged(shelf.spark), 2).collect()
+    assert [r.system_name for r in found] == ["torn"]
+    assert (round(found[0].avg_docs, 6), found[0].min_docs, found[0].topics_missing_docs) == (round(4 / 3, 6), 0, 2)
+
+
+@pytest.mark.parametrize("torn, swaps, expected", [
+    ([], [], {"stacks": 6}),
+    (["t1"], [("t1", "spare/new")], {"stacks": 6, "fresh": 6}),
+    (["t1", "t2"], [("t1", "spare/new"), ("t2", "spare/new")], {"stacks": 6, "fresh": 6}),
+    (["t1"], [("t1", "spare/known")], {"stacks": 6}),
+    (["t1"], [("t1", "spare/new"), ("stacks", "spare/nowhere")], {"stacks": 6, "fresh": 6}),
+])
+def test_repair_swaps_each_torn_system_once(shelf, torn, swaps, expected):
+    for name in torn:
+        shelf.file(f"runs/input.{name}", name, {"8": "a"})
+    shelf.file("spare/new", "fresh", FULL).file("spare/known", "stacks", FULL)
+    runs = Shelf(shelf.spark)
+    runs.rows = [r for r in shelf.rows if r[0].startswith("runs/")]
+    mapping = shelf.spark.createDataFrame(swaps, "system_name string, backup_path string")
+    fixed = V.replace_noisy_runs(read_run(runs.lines), shelf.lines, judged(shelf.spark), mapping, 2)
+    assert dict(map(tuple, fixed.groupBy("system_name").count().collect())) == expected
+
+
+@pytest.mark.parametrize("backup, error, words", [
+    (None, FileNotFoundError, "spare/x"),
+    ([("new", {})], ValueError, "empty"),
+    ([("new", {"7": "ab", "8": "c", "9": "ef"})], ValueError, "incomplete"),
+    ([("new", FULL), ("other", FULL)], ValueError, "2 systems"),
+    ([("new", FULL | {"77": "z"})], ValueError, "unknown|not know"),
+])
+def test_unusable_backups_stop_the_repair(shelf, backup, error, words):
+    shelf.file("runs/input.torn", "torn", {"7": "a"})
+    for system, answers in backup or []:
+        shelf.file("spare/x", system, answers)
+    with pytest.raises(error, match=words):
+        shelf.repair(("torn", "spare/x"))
+
+
+def test_every_offender_is_named(shelf):
+    """Sixty unknown topics and sixty systems without a backup appear in full."""
+    unknown = [str(t) for t in range(100, 160)]
+    shelf.file("runs/input.far", "far", {t: "a" for t in unknown})
+    with pytest.raises(ValueError) as problem:
+        shelf.repair()
+    assert all(f"'{t}'" in str(problem.value) for t in unknown)
+    gate = V.validate_final_runs(read_run(shelf.lines), judged(shelf.spark), 1, 2, raise_on_failure=False).collect()
+    assert gate[0].detail == "unknown topics: " + ", ".join(unknown)
+    torn = Shelf(shelf.spark)
+    for i in range(60):
+        torn.file(f"runs/input.s{i}", f"s{i}", {"7": "a"})
+    with pytest.raises(ValueError, match="without a backup") as problem:
+        torn.repair()
+    assert all(f"'s{i}'" in str(problem.value) for i in range(60))
+
+
+@pytest.mark.parametrize("extra, count, failing", [
+    ({}, 1, None), ({}, 3, "system_count"), ({"odd": {"7": "ab"}}, 2, "incomplete_systems"), ({"odd": FULL | {"70": "q"}}, 2, "unknown_topics")])
+def test_final_gate_reports_or_raises(shelf, extra, count, failing):
+    for name, answers in extra.items():
+        shelf.file(f"runs/input.{name}", name, answers)
+    runs = read_run(shelf.lines)
+    report = V.validate_final_runs(runs, judged(shelf.spark), count, 2, raise_on_failure=False).collect()
+    assert [r.check for r in report if not r.passed] == ([failing] if failing else [])
+    if failing:
+        with pytest.raises(ValueError):
+            V.validate_final_runs(runs, judged(shelf.spark), count, 2)
+
+
+def test_backup_files_are_reported(shelf):
+    shelf.file("spare/full", "f", FULL).file("spare/bare", "b", {})
+    mapping = shelf.spark.createDataFrame([("p", "spare/full"), ("q", "spare/bare"), ("r", "spare/gone")], "system_name string, backup_path string")
+    found = {r.backup_path: tuple(r)[1:] for r in load_backup_run(shelf.lines, mapping).collect()}
+    assert found == {"spare/full": ("loaded", 6, 1, 3), "spare/bare": ("empty", 0, 0, 0), "spare/gone": ("missing", 0, 0, 0)}
+
+
+def test_repeats_missing_values_and_odd_topics(spark):
+    lines = ["7 0 x 4 0.5 s", "7 0 x 9 nan s", "7 0 x 2 0.9 s", "07 0 y 1 1 s", "7b 0 y 1 1 s", "8 0 z 1 1"]
+    runs = read_run(spark.createDataFrame([("runs/input.s", line) for line in lines], "file_name string, line string"))
+    assert sorted((r["occurrence"], r["rank"]) for r in V.find_duplicates(runs).collect()) == [(2, 4), (3, 9)]
+    missing = {r.column_name: r.null_count for r in V.null_profile(runs).collect()}
+    assert missing == {"system_name": 1, "query_id": 0, "doc_id": 0, "rank": 0, "score": 1, "all": 2}
+    assert sorted(r.query_id for r in V.malformed_topics(runs).collect()) == ["07", "7b"]
+    assert {r.query_id for r in V.inspect_runs(runs, 2).collect() if r["malformed"]} == {"07", "7b"}
