@@ -5,8 +5,9 @@ chosen by the shingle's hash.  A shingle that only one of two texts has can
 change one word only, so the number of differing words never exceeds the
 symmetric difference of the two sets.  Two texts as similar as asked differ in at
 most ``d`` shingles; a sketch of more than ``d`` words therefore has an equal
-word in both (pigeonhole).  Texts that share a word become candidates, within
-bands of set size, and exact set intersections decide.  No link is missed.
+word in both (pigeonhole).  Texts that share a word, within bands of set size, become
+candidates if the Hamming distance of a second sketch of single bits, which has the same
+bound, allows a link.  Exact set intersections decide.  No link is missed.
 
 Texts with the same set are handled once.  Clusters of candidates are
 compared in blocks, so a large group of copies spreads over many tasks and only
@@ -68,7 +69,7 @@ def sketch_keys(values: np.ndarray, similarity: float) -> np.ndarray:
 
 
 def _sets(size: int, similarity: float):
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -80,15 +81,15 @@ def _sets(size: int, similarity: float):
                 two = int(values.sum(dtype=np.uint64).view(np.int64)) if len(values) else 0
                 new = one not in seen
                 seen.add(one)
-                rows.append((len(values), one, two, sketch_keys(values, similarity).view(np.int64) if new else []))
+                rows.append((len(values), one, two, parity_sketch(values).tobytes() if new else None, sketch_keys(values, similarity).view(np.int64) if new else []))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "one", "two", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "one", "two", "sketch", "keys"])
 
     return run
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key, one edge from each key's first set to every other one."""
+    """From rows sorted by key, each key's first set with every other one; keys of one set vanish."""
     key = hub = None
     for batch in batches:
         keys, sets = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -101,7 +102,7 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hubs[: later[0] if len(later) else len(keys)] = hub
         key, hub = keys[-1], hubs[-1]
         far = hubs != sets
-        yield pa.RecordBatch.from_arrays([pa.array(hubs[far]), pa.array(sets[far])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[far]), pa.array(hubs[far]), pa.array(sets[far])], ["key", "a", "b"])
 
 
 def parity_sketch(values: np.ndarray) -> np.ndarray:
@@ -110,6 +111,29 @@ def parity_sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
+def _near_sketches(similarity: float):
+    """Edges that connect all sets with a common key whose sketches allow a link."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["key", "one"], kind="stable")
+        keys, ids, sizes = (group[c].to_numpy() for c in ("key", "one", "n_shingles"))
+        sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(ids), -1)
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        edges: set[tuple[int, int]] = set()
+        for begin, end in zip(starts, [*starts[1:], len(ids)]):
+            label = np.arange(end - begin)
+            for i in range(begin, end - 1):
+                bound = np.floor((sizes[i] + sizes[i + 1 : end]) * (1 - similarity) / (1 + similarity) + 1e-9)
+                near = np.flatnonzero(np.bitwise_count(sketches[i] ^ sketches[i + 1 : end]).sum(1) <= bound) + i + 1
+                apart, first = np.unique(label[near - begin], return_index=True)
+                for other, at in zip(apart, near[first]):
+                    if other != label[i - begin]:
+                        label[label == other] = label[i - begin]
+                        edges.add((int(ids[i]), int(ids[at])))
+        return pd.DataFrame(list(edges), columns=["a", "b"], dtype="int64")
+
+    return run
+
+
 def linking_pairs(ids: list, sets: list[np.ndarray], sides: np.ndarray, similarity: float) -> list[tuple]:
     """Links that connect every linked pair of different sides, without closing a cycle."""
     root = list(range(len(ids)))
@@ -196,10 +220,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         id_type = docs.schema["doc_id"].dataType.simpleString()
         sets = scratch.keep(texts.mapInArrow(
             _sets(shingle_words, similarity),
-            f"doc_id {id_type}, n_shingles long, one long, two long, keys array<long>"))
+            f"doc_id {id_type}, n_shingles long, one long, two long, sketch binary, keys array<long>"))
         stars = (sets.select(F.explode("keys").alias("key"), "one").repartition("key")
-                 .sortWithinPartitions("key", "one").mapInArrow(_stars, "a long, b long"))
-        clusters = connected_components(scratch, stars)
+                 .sortWithinPartitions("key", "one").mapInArrow(_stars, "key long, a long, b long"))
+        sharing = scratch.keep(stars.select("key", F.explode(F.array("a", "b")).alias("one")).distinct())
+        sketches = sets.filter("sketch IS NOT NULL").select("one", "n_shingles", "sketch").dropDuplicates(["one"])
+        bins = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        near = (sharing.join(sketches, "one").withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(bins)))
+                .groupBy("bin").applyInPandas(_near_sketches(similarity), "a long, b long"))
+        clusters = connected_components(scratch, near)
         same = ["n_shingles", "one", "two"]
         groups = scratch.keep(sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
                               .agg(F.min("doc_id").alias("rep")))
@@ -214,7 +243,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         joined = connected_components(scratch, links)
         final = scratch.keep(groups.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
                              .select(*same, F.coalesce("component", "rep").alias("component_id")))
-        rows = sets.drop("keys").join(final, same, "left")
+        rows = sets.drop("keys", "sketch").join(final, same, "left")
         return checkpointed(rows.select("doc_id", "n_shingles", F.expr(
             "CASE WHEN doc_id IS NOT NULL THEN coalesce(component_id, doc_id) END").alias("component_id")))
 
