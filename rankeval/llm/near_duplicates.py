@@ -136,14 +136,7 @@ def _near_sketches(similarity: float):
 
 def linking_pairs(ids: list, sets: list[np.ndarray], sides: np.ndarray, similarity: float) -> list[tuple]:
     """Links that connect every linked pair of different sides, without closing a cycle."""
-    root = list(range(len(ids)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    label = np.arange(len(ids))
     sizes = np.array([len(s) for s in sets])
     sketches = np.stack([parity_sketch(s) for s in sets])
     across = len(set(sides.tolist())) > 1
@@ -154,12 +147,16 @@ def linking_pairs(ids: list, sets: list[np.ndarray], sides: np.ndarray, similari
         near = np.bitwise_count(sketches[i] ^ sketches[others]).sum(1) <= bound
         if across:
             near &= sides[others] != sides[i]
-        for j in np.flatnonzero(near) + i + 1:
-            if find(i) == find(j):
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if common >= similarity * (sizes[i] + sizes[j] - common) - 1e-9:
-                root[find(i)] = find(j)
+        near = np.flatnonzero(near & (label[others] != label[i])) + i + 1
+        if not len(near):
+            continue
+        # Shared shingles with all of them at once.
+        values = np.concatenate([sets[j] for j in near])
+        same = sets[i][np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)] == values
+        common = np.add.reduceat(same, np.concatenate([[0], np.cumsum(sizes[near])[:-1]]), dtype=np.int64)
+        for j in near[common >= similarity * (sizes[i] + sizes[near] - common) - 1e-9]:
+            if label[j] != label[i]:
+                label[label == label[j]] = label[i]
                 links.append((ids[i], ids[j]))
     return links
 
