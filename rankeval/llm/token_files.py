@@ -32,12 +32,16 @@ REPEATS = 8
 _BINS = 20
 
 
-def frequent_pairs(pairs: np.ndarray) -> np.ndarray:
-    """Frequent pairs of which no two can overlap in a text, sorted.
+def pair_bins(pairs: np.ndarray) -> np.ndarray:
+    """A short hash of each pair."""
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BINS)).astype(np.int64)
 
-    Pairs are first counted by a short hash, then exactly where the hash is frequent.
+
+def frequent_pairs(pairs: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Frequent pairs of which no two can overlap in a text or share a bin.
+
+    Pairs are first counted by bin, then exactly where the bin is frequent.
     """
-    bins = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BINS)).astype(np.int64)
     often = np.bincount(bins, minlength=1 << _BINS) >= REPEATS
     values, counts = np.unique(pairs[often[bins]], return_counts=True)
     order = np.argsort(-counts, kind="stable")[: 4 * SYMBOLS]
@@ -50,7 +54,8 @@ def frequent_pairs(pairs: np.ndarray) -> np.ndarray:
             lefts.add(left)
             rights.add(right)
             chosen.append(pair)
-    return np.sort(np.array(chosen, np.uint64))
+    found = np.array(chosen, np.uint64)
+    return found[np.sort(np.unique(pair_bins(found), return_index=True)[1])]
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,10 +65,13 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.ones(first, np.uint32)
     for _ in range(PASSES):
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        chosen = frequent_pairs(pairs)
+        bins = pair_bins(pairs)
+        chosen = frequent_pairs(pairs, bins)
         if not len(chosen):
             break
-        slots = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        slots = np.zeros(1 << _BINS, np.int32)
+        slots[pair_bins(chosen)] = np.arange(len(chosen))
+        slots = slots[bins]
         at = np.flatnonzero(chosen[slots] == pairs)
         symbols[at] = len(lengths) + slots[at]
         symbols = np.delete(symbols, at + 1)
