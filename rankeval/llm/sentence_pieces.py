@@ -27,7 +27,7 @@ from rankeval.llm.text import add_columns
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Remembered stretches and pairs a Python worker holds; the memory starts anew beyond it.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 _STRETCH = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
