@@ -122,15 +122,16 @@ class Evaluation:
 def evaluate_runs(campaign: Campaign, output_folder: str, depths: Sequence[int] = DEFAULT_DEPTHS) -> Evaluation:
     """Score every list, then write matrices, summaries and per-topic tables.
 
-    Layout under ``output_folder``: ``scores/`` (Parquet, the long table) and
+    Layout under ``output_folder``: ``scores/`` and ``topic_means/`` (Parquet, long tables) and
     one folder per family (PRECISION, MAP, NDCG) holding ``score_matrix``
     (partitioned by label), ``summary`` and ``per_topic``.
     """
     base = output_folder.rstrip("/")
     scores = materialize(campaign.scores(depths), f"{base}/scores")
     means = system_means(scores)
+    topics = materialize(topic_means(scores), f"{base}/topic_means")
     files = export_evaluation(scores, means, base, depths)
-    return Evaluation(scores, means, topic_means(scores), files)
+    return Evaluation(scores, means, topics, files)
 
 
 def export_evaluation(scores: DataFrame, means: DataFrame, base: str,
@@ -240,14 +241,16 @@ def export_results(campaign: Campaign, output_folder: str, alpha: float = DEFAUL
 def ingest_run_files(lines: DataFrame, table_path: str) -> DataFrame:
     """Parse run files into a typed table partitioned by file, replacing per file.
 
-    Rows carry ``file_time``.  The write uses dynamic partition overwrite on
+    Rows carry ``file_time``.  Each file also gets one marker row, so that a file which
+    no longer holds any run row still replaces its earlier rows.  The write uses dynamic partition overwrite on
     ``file_name``: loading a file again replaces exactly that file's rows, and
     a stopped job leaves each file either fully old or fully new, so running
     again gives the same table as one clean run.
     """
-    parsed = read_run(lines, None, keep=["file_time"])
+    parsed = read_run(lines, None, keep=["file_time"]).withColumn("is_marker", F.lit(False))
+    markers = lines.groupBy("file_name").agg(F.max("file_time").alias("file_time")).withColumn("is_marker", F.lit(True))
     (
-        parsed.write.mode("overwrite")
+        parsed.unionByName(markers, allowMissingColumns=True).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_name")
         .parquet(table_path)
@@ -258,7 +261,7 @@ def ingest_run_files(lines: DataFrame, table_path: str) -> DataFrame:
 def read_ingested(spark, table_path: str) -> DataFrame:
     """The typed run table written by :func:`ingest_run_files`."""
     schema = ("system_name string, query_id string, doc_id string, rank bigint, score double, "
-              "file_time timestamp, file_name string")
-    return spark.read.schema(schema).parquet(table_path).select(
+              "file_time timestamp, is_marker boolean, file_name string")
+    return spark.read.schema(schema).parquet(table_path).filter("NOT is_marker").select(
         "file_name", "system_name", "query_id", "doc_id", "rank", "score", "file_time"
     )

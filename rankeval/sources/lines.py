@@ -8,6 +8,8 @@ on any Hadoop-compatible file system (``text_lines``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def backup_map_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Lines of every text file under ``root`` as (file_name, line).
+    """Lines of every text file under ``root`` as (file_name, line, file_time).
 
     ``file_name`` is the path relative to ``root``, so text files and line
     tables name files the same way (``runs/input.sys``).  ``glob`` filters
@@ -52,10 +54,11 @@ def text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     base = root.rstrip("/")
-    df = reader.text(base).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
-    # Hadoop reports paths as file:/x or hdfs://h/x; keep what follows the root folder.
-    marker = "/" + base.split("/")[-1] + "/"
-    return df.select(
-        F.substring_index(F.col("path"), marker, -1).alias("file_name"),
-        F.col("line"),
+    # Paths come back as URLs (file:///x, hdfs://h/x) with blanks and the like encoded; a plus sign stays.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inside = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", base) + "/"
+    return reader.text(base).select(
+        F.substr(path, F.locate(inside, path) + len(inside)).alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
     )

@@ -53,6 +53,20 @@ def test_ingest_replaces_a_file_on_reload(spark, tmp_path):
     ingest_run_files(changed, table)
     rows = read_ingested(spark, table).collect()
     assert sorted((r["file_name"], r["doc_id"]) for r in rows) == [("runs/input.a", "D9"), ("runs/input.b", "D1")]
+    emptied = spark.createDataFrame([("runs/input.a", None, None)], schema).withColumn("file_time", stamp)
+    ingest_run_files(emptied, table)
+    assert [r["file_name"] for r in read_ingested(spark, table).collect()] == ["runs/input.b"]
+
+
+def test_text_file_names_keep_blanks_signs_and_repeated_folders(spark, tmp_path):
+    root = tmp_path / "runs"
+    (root / "runs").mkdir(parents=True)
+    (root / "runs" / "input.a b+c%").write_text("401 Q0 D1 1 2 a\n")
+    lines = text_lines(spark, str(root))
+    assert [r["file_name"] for r in lines.collect()] == ["runs/input.a b+c%"]
+    typed = ingest_run_files(lines, str(tmp_path / "typed")).collect()
+    assert [(r["file_name"], r["doc_id"]) for r in typed] == [("runs/input.a b+c%", "D1")]
+    assert typed[0]["file_time"] is not None
 
 
 def test_campaign_from_text_files_scores_like_line_tables(spark, tmp_path):
