@@ -145,7 +145,7 @@ def _count_links(similarity: float):
             return pd.DataFrame({"vec_id": [], "links": []})
         linked = a @ b.T >= similarity
         own = (left["side"] == 0).all()
-        first = pd.DataFrame({"vec_id": left["vec_id"], "links": linked @ right["copies"].to_numpy() - own * left["copies"].to_numpy()})
+        first = pd.DataFrame({"vec_id": left["vec_id"], "links": linked @ right["copies"].to_numpy() - int(own)})
         if own:
             return first
         return pd.concat([first, pd.DataFrame({"vec_id": right["vec_id"], "links": left["copies"].to_numpy() @ linked})])

@@ -30,3 +30,10 @@ def test_links_match_all_pairs(spark):
     expected |= {i: (0, i, True) for i in range(900, 905)} | {905: (1, 905, True), 906: (1, 905, False)}
     assert found == expected
     assert embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_copies_link_beside_near_vectors(spark):
+    """Made-up vectors: two equal ones and a third near them."""
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.1]), (4, [0.0, 1.0]), (5, [0.0, 1.0])]
+    found = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4)}
