@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by NN-descent.
 
 Every vector starts with neighbours from its surroundings in a few random orders.  Then
-neighbours of a common neighbour are compared and better ones kept (NN-descent), until an
-audit against brute force finds enough of the links.  A list whose every entry is a link is saturated: the
+neighbours of a common neighbour are compared and better ones kept (NN-descent), and further random
+orders are added, until an audit against brute force finds enough of the links.  A list whose every entry is a link is saturated: the
 vector may have more.  Such lists are enlarged to the whole connected group, which is compared in
 blocks, so links are counted and not emitted pair by pair.
 
@@ -12,6 +12,7 @@ Vectors with equal components are handled once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pandas as pd
@@ -23,15 +24,17 @@ from pyspark.sql.window import Window
 from rankeval.functions.lineage import Scratch, checkpointed
 from rankeval.llm.components import connected_components
 
-# Neighbours kept while lists are refined, and random orders that fill them first.
+# Neighbours kept while lists are refined, and random orders that fill them first; each round doubles the orders.
 NEIGHBOURS = 10
 ORDERS = 4
+# Random projections whose signs make a vector's place in an order.
+SIGNS = 12
 # Vectors compared with each other at once.
 BLOCK = 512
 # Vectors of the audit, the share of their links to find, and the rounds allowed to get there.
-AUDITED = 1000
+AUDITED = 4000
 RECALL = 0.995
-ROUNDS = 6
+ROUNDS = 9
 
 
 def unit_vector(values) -> list[float] | None:
@@ -56,22 +59,29 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _order_keys(order: int):
-    """Sign pattern of 12 random projections, then one more projection: near vectors sort near."""
+def _order_keys(orders: range):
+    """For each order the signs of random projections, then one more projection: near vectors sort near."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, places = [], []
-            for values in batch.column(1).to_pylist():
-                planes = np.random.default_rng((order, len(values))).normal(size=(13, len(values)))
-                shares = planes @ np.array(values)
-                keys.append(len(values) << 12 | int((shares[:12] > 0) @ (1 << np.arange(12))))
-                places.append(float(shares[12]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64()), pa.array(places, pa.float64())],
-                                             ["vec_id", "unit", "key", "place"])
+            lengths = np.diff(batch.column(1).offsets.to_numpy())
+            for size in np.unique(lengths).tolist():
+                part = batch.take(pa.array(np.flatnonzero(lengths == size)))
+                units = _matrix(part.column(1))
+                for order in orders:
+                    shares = units @ np.random.default_rng((order, size)).normal(size=(SIGNS + 1, size)).T
+                    keys = (order << 32 | size) << SIGNS | (shares[:, :SIGNS] > 0) @ (1 << np.arange(SIGNS))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys, pa.int64()), pa.array(shares[:, SIGNS])],
+                                                     ["vec_id", "unit", "key", "place"])
 
     return run
 
 
+def orders_needed(similarity: float) -> int:
+    """Orders after which two vectors that just link have shared a key with probability ``RECALL``."""
+    shared = (1 - acos(min(max(similarity, -1), 1)) / pi) ** SIGNS
+    return ceil(log(1 - RECALL) / log(1 - shared)) if 0 < shared < 1 else 1
+
+
 def best_pairs(ids: np.ndarray, units: np.ndarray, similarity: float, count: int) -> pd.DataFrame:
     """Each vector's ``count`` nearest others, and its first link so that groups stay connected."""
     near = units @ units.T
@@ -99,7 +109,7 @@ def _windows(similarity: float):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             rest = table if rest is None else pa.concat_tables([rest, table])
-            lengths = rest["key"].to_numpy() >> 12
+            lengths = rest["key"].to_numpy() >> SIGNS
             while len(rest) > BLOCK or len(rest) and lengths[0] != lengths[-1]:
                 size = min(BLOCK, int(np.searchsorted(lengths, lengths[0], "right")))
                 yield found(rest.slice(0, size))
@@ -130,11 +140,11 @@ def _compare_around(similarity: float):
     return run
 
 
-def _lists(pairs: DataFrame) -> DataFrame:
+def _lists(pairs: DataFrame, similarity: float) -> DataFrame:
     """Each vector's nearest neighbours, and every link beyond them."""
     both = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    return both.withColumn("rank", rank)
+    return both.withColumn("rank", rank).filter((F.col("rank") <= NEIGHBOURS) | (F.col("cosine") >= similarity))
 
 
 def _count_links(similarity: float):
@@ -142,48 +152,57 @@ def _count_links(similarity: float):
         left, right = group[group["side"] <= 0], group[group["side"] >= 0]
         a, b = np.stack(left["unit"]), np.stack(right["unit"]) if len(right) else np.zeros((0, 1))
         if not len(right):
-            return pd.DataFrame({"vec_id": [], "links": []})
+            return pd.DataFrame({"vec_id": [], "links": [], "others": []})
         linked = a @ b.T >= similarity
-        own = (left["side"] == 0).all()
-        first = pd.DataFrame({"vec_id": left["vec_id"], "links": linked @ right["copies"].to_numpy() - int(own)})
+        own = int((left["side"] == 0).all())
+        first = pd.DataFrame({"vec_id": left["vec_id"], "links": linked @ right["copies"].to_numpy() - own, "others": linked.sum(1) - own})
         if own:
             return first
-        return pd.concat([first, pd.DataFrame({"vec_id": right["vec_id"], "links": left["copies"].to_numpy() @ linked})])
+        return pd.concat([first, pd.DataFrame({"vec_id": right["vec_id"], "links": left["copies"].to_numpy() @ linked, "others": linked.sum(0)})])
 
     return run
 
 
 def _link_counts(scratch: Scratch, members: DataFrame, similarity: float) -> DataFrame:
-    """Links of every vector inside its group, from blocks of the group compared pair by pair."""
+    """Links of every vector inside its group, from blocks of the group compared pair by pair.
+
+    ``links`` counts copies, the vector's own included; ``others`` counts different vectors once.
+    """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = scratch.keep(members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     tasks = placed.select("*", other).select(
         "component", "vec_id", "unit", "copies", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
-    return (tasks.groupBy("component", "i", "j").applyInPandas(_count_links(similarity), "vec_id long, links long")
-            .groupBy("vec_id").agg(F.sum("links").alias("links")))
+    return (tasks.groupBy("component", "i", "j").applyInPandas(_count_links(similarity), "vec_id long, links long, others long")
+            .groupBy("vec_id").agg(F.sum("links").alias("links"), F.sum("others").alias("others")))
 
 
 def _true_links(vectors: DataFrame, audited: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links of the audited vectors by brute force over all vectors."""
+    """How many different vectors each audited one links with, by brute force; those without links are left out."""
     by_length = {n: (g["vec_id"].to_numpy(), np.stack(g["unit"])) for n, g in audited.groupby(audited["unit"].map(len))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, int] = {}
+        totals = {size: np.zeros(len(ids), np.int64) for size, (ids, _) in by_length.items()}
         for batch in batches:
             lengths = np.diff(batch.column(1).offsets.to_numpy())
-            copies = batch.column(2).to_numpy()
             for size, (ids, units) in by_length.items():
                 at = np.flatnonzero(lengths == size)
-                if len(at):
-                    linked = units @ _matrix(batch.column(1).take(pa.array(at))).T >= similarity
-                    for vec_id, count in zip(ids.tolist(), (linked @ copies[at]).tolist()):
-                        totals[vec_id] = totals.get(vec_id, 0) + count
-        yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64())], ["vec_id", "links"])
+                for begin in range(0, len(at), BLOCK):
+                    part = batch.take(pa.array(at[begin : begin + BLOCK]))
+                    linked = units @ _matrix(part.column(1)).T >= similarity
+                    totals[size] += (linked & (ids[:, None] != part.column(0).to_numpy())).sum(1)
+        for size, (ids, _) in by_length.items():
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(totals[size])], ["vec_id", "links"])
+
+    found = vectors.select("vec_id", "unit").mapInArrow(run, "vec_id long, links long")
+    return found.groupBy("vec_id").agg(F.sum("links").alias("true_links")).filter("true_links > 0").toPandas()
+
 
-    found = vectors.select("vec_id", "unit", "copies").mapInArrow(run, "vec_id long, links long")
-    return found.groupBy("vec_id").agg(F.sum("links").alias("true_links")).toPandas()
+def found_share(truth: pd.DataFrame, found: pd.DataFrame) -> float:
+    """Share of its true links that a vector with links has on average; copies of a vector do not count."""
+    have = truth["vec_id"].map(found.set_index("vec_id")["others"]).fillna(0)
+    return float((have / truth["true_links"]).mean()) if len(truth) else 1.0
 
 
 def embedding_links(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
@@ -191,7 +210,8 @@ def embedding_links(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
 
     Two vectors of one length link when their cosine in double precision is at least ``similarity``.
     ``component_id`` is the smallest vec_id reachable by links; its vector is ``kept``.  A vector that is NULL,
-    empty or zero, or holds NULL or a non-finite value, links with nothing.
+    empty or zero, or holds NULL or a non-finite value, links with nothing.  Raises RuntimeError if the
+    audit still misses links after the last round.
     """
     with Scratch(vectors.sparkSession) as scratch:
         rows = scratch.keep(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>"))
@@ -200,33 +220,39 @@ def embedding_links(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
         single = scratch.keep(usable.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                               .select("vec_id", "unit", "copies"))
         audited = single.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).toPandas()
-        truth = _true_links(single, audited, similarity) if len(audited) else None
-        pairs = None
-        for order in range(ORDERS):
-            keyed = single.select("vec_id", "unit").mapInArrow(_order_keys(order), "vec_id long, unit array<double>, key long, place double")
-            near = (keyed.repartitionByRange("key", "place").sortWithinPartitions("key", "place")
-                    .mapInArrow(_windows(similarity), "a long, b long, cosine double"))
-            pairs = near if pairs is None else pairs.unionByName(near)
-        lists = scratch.keep(_lists(pairs))
+        truth = _true_links(single, audited, similarity) if len(audited) else pd.DataFrame({"vec_id": [], "true_links": []})
+        # Fewer audited links than this cannot show the recall, so the orders have to ensure it.
+        enough = len(truth) * (1 - RECALL) >= 1 or len(audited) < AUDITED
         bins = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lists, orders = None, 0
         for turn in range(ROUNDS):
+            fresh = range(orders, max(ORDERS, 2 * orders))
+            orders = fresh.stop
+            keyed = single.select("vec_id", "unit").mapInArrow(_order_keys(fresh), "vec_id long, unit array<double>, key long, place double")
+            pairs = (keyed.repartitionByRange("key", "place").sortWithinPartitions("key", "place")
+                     .mapInArrow(_windows(similarity), "a long, b long, cosine double"))
+            if turn:
+                kept = lists.filter(F.col("rank") <= NEIGHBOURS)
+                around = kept.select(F.col("b").alias("middle"), F.col("a").alias("vec_id")).unionByName(
+                    kept.select(F.col("a").alias("middle"), F.col("b").alias("vec_id"))).distinct()
+                better = (around.join(single.select("vec_id", "unit"), "vec_id").withColumn("bin", F.pmod(F.xxhash64("middle"), F.lit(bins)))
+                          .groupBy("bin").applyInPandas(_compare_around(similarity), "a long, b long, cosine double"))
+                pairs = pairs.unionByName(lists.drop("rank")).unionByName(better)
+            lists = scratch.keep(_lists(pairs, similarity))
+            if not turn or not enough and orders < orders_needed(similarity):
+                continue
             links = lists.filter(F.col("cosine") >= similarity).select("a", "b")
             groups = connected_components(scratch, links)
             members = scratch.keep(single.join(groups.withColumnRenamed("node", "vec_id"), "vec_id"))
             counts = scratch.keep(_link_counts(scratch, members, similarity))
-            if truth is None:
+            if not len(truth):
                 break
-            found = counts.join(F.broadcast(vectors.sparkSession.createDataFrame(truth[["vec_id"]], "vec_id long")), "vec_id").toPandas()
-            copies = audited.set_index("vec_id")["copies"]
-            have = (truth["vec_id"].map(found.set_index("vec_id")["links"]).fillna(0) + 1).clip(lower=truth["vec_id"].map(copies))
-            if turn and have.sum() >= RECALL * truth["true_links"].sum() or turn == ROUNDS - 1:
+            recall = found_share(truth, counts.join(F.broadcast(
+                vectors.sparkSession.createDataFrame(truth[["vec_id"]], "vec_id long")), "vec_id").toPandas())
+            if recall >= RECALL:
                 break
-            kept = lists.filter(F.col("rank") <= NEIGHBOURS)
-            around = kept.select(F.col("b").alias("middle"), F.col("a").alias("vec_id")).unionByName(
-                kept.select(F.col("a").alias("middle"), F.col("b").alias("vec_id"))).distinct()
-            better = (around.join(single.select("vec_id", "unit"), "vec_id").withColumn("bin", F.pmod(F.xxhash64("middle"), F.lit(bins)))
-                      .groupBy("bin").applyInPandas(_compare_around(similarity), "a long, b long, cosine double"))
-            lists = scratch.keep(_lists(lists.drop("rank").unionByName(better)))
+        else:
+            raise RuntimeError(f"found {recall:.4f} of the audited links after {orders} orders, {RECALL} are required")
         result = scratch.keep(single.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
                               .select("unit", F.greatest(F.coalesce("links", F.lit(0)), F.col("copies") - 1).alias("n_links"),
                                       F.coalesce("component", "vec_id").alias("component_id")))
