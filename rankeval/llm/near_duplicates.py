@@ -9,7 +9,7 @@ word in both (pigeonhole).  Texts that share a word, within bands of set size, b
 candidates if the Hamming distance of a second sketch of single bits, which has the same
 bound, allows a link.  Exact set intersections decide.  No link is missed.
 
-Texts with the same set are handled once.  Clusters of candidates are
+Texts with the same set are handled once.  Texts that share a word, and then clusters of candidates, are
 compared in blocks, so a large group of copies spreads over many tasks and only
 the links that connect its members leave them.
 """
@@ -31,6 +31,8 @@ from rankeval.llm.text import mix, shingles
 
 # Texts of one block; two blocks meet in one task.
 BLOCK_TEXTS = 256
+# Sketches with a common key that are compared at once; two such blocks meet in one task.
+BLOCK_SKETCHES = 2048
 # Bits of the sketch that rules out pairs inside a block.
 FILTER_BITS = 1024
 
@@ -111,23 +113,43 @@ def parity_sketch(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
+def _sketch_tasks(sharing: DataFrame, bins: int) -> DataFrame:
+    """Deal the sets of each key into tasks ``part, i, j``; ``side`` tells the two blocks of a task apart.
+
+    The small keys of one bin are one task.  The sets of a large key are cut into blocks by hash.
+    """
+    large = (sharing.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SKETCHES).alias("blocks")).filter("blocks > 1"))
+    placed = sharing.join(F.broadcast(large), "key", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("one"), "blocks"), F.lit(0)))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)).alias("other")
+    part = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("key"), F.lit(bins))).otherwise(F.col("key"))
+    return placed.select("*", other).select("key", "one", part.alias("part"), F.least("block", "other").alias("i"),
+                                            F.greatest("block", "other").alias("j"), (F.col("block") > F.col("other")).alias("side"))
+
+
 def _near_sketches(similarity: float):
-    """Edges that connect all sets with a common key whose sketches allow a link."""
+    """Edges that connect all sets of a task with a common key whose sketches allow a link."""
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["key", "one"], kind="stable")
+        group = group.sort_values(["key", "side", "one"], kind="stable")
         keys, ids, sizes = (group[c].to_numpy() for c in ("key", "one", "n_shingles"))
         sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(ids), -1)
+        sides = group["side"].to_numpy(bool)
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         edges: set[tuple[int, int]] = set()
         for begin, end in zip(starts, [*starts[1:], len(ids)]):
-            label = np.arange(end - begin)
-            for i in range(begin, end - 1):
-                bound = np.floor((sizes[i] + sizes[i + 1 : end]) * (1 - similarity) / (1 + similarity) + 1e-9)
-                near = np.flatnonzero(np.bitwise_count(sketches[i] ^ sketches[i + 1 : end]).sum(1) <= bound) + i + 1
+            label, separate = np.arange(end - begin), end - begin
+            # Two blocks are compared with each other only: each has a task of its own.
+            second = begin + int((~sides[begin:end]).sum())
+            for i in range(begin, second if begin < second < end else end - 1):
+                if separate == 1:
+                    break
+                after = second if begin < second < end else i + 1
+                bound = np.floor((sizes[i] + sizes[after:end]) * (1 - similarity) / (1 + similarity) + 1e-9)
+                near = np.flatnonzero(np.bitwise_count(sketches[i] ^ sketches[after:end]).sum(1) <= bound) + after
                 apart, first = np.unique(label[near - begin], return_index=True)
                 for other, at in zip(apart, near[first]):
                     if other != label[i - begin]:
                         label[label == other] = label[i - begin]
+                        separate -= 1
                         edges.add((int(ids[i]), int(ids[at])))
         return pd.DataFrame(list(edges), columns=["a", "b"], dtype="int64")
 
@@ -223,8 +245,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         sharing = scratch.keep(stars.select("key", F.explode(F.array("a", "b")).alias("one")).distinct())
         sketches = sets.filter("sketch IS NOT NULL").select("one", "n_shingles", "sketch").dropDuplicates(["one"])
         bins = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        near = (sharing.join(sketches, "one").withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(bins)))
-                .groupBy("bin").applyInPandas(_near_sketches(similarity), "a long, b long"))
+        near = (_sketch_tasks(sharing, bins).join(sketches, "one").groupBy("part", "i", "j")
+                .applyInPandas(_near_sketches(similarity), "a long, b long"))
         clusters = connected_components(scratch, near)
         same = ["n_shingles", "one", "two"]
         groups = scratch.keep(sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)

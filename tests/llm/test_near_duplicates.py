@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from rankeval.llm import near_duplicates as N
 from rankeval.llm.near_duplicates import near_duplicates
 
 
@@ -70,6 +71,26 @@ def test_large_group_is_compared_in_blocks(spark):
     assert found == components(rows, 3, 0.9)
 
 
+def test_sets_of_one_key_spread_over_tasks(spark, monkeypatch):
+    """Every pair of a large key meets in a task, and no task holds more than two blocks."""
+    monkeypatch.setattr(N, "BLOCK_SKETCHES", 20)
+    sharing = spark.createDataFrame([(1, i) for i in range(200)] + [(2, i) for i in range(5)], "key long, one long")
+    tasks = {}
+    for row in N._sketch_tasks(sharing, 4).collect():
+        tasks.setdefault((row.part, row.i, row.j), []).append((row.key, row.one))
+    assert max(map(len, tasks.values())) < 100
+    pairs = {(min(a[1], b[1]), max(a[1], b[1])) for rows in tasks.values() for a in rows for b in rows if a[0] == b[0] == 1 and a[1] != b[1]}
+    assert len(pairs) == 200 * 199 // 2
+
+
+def test_components_match_with_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(N, "BLOCK_SKETCHES", 3)
+    rows = made_up_texts(11)
+    found = {r.doc_id: (r.n_shingles, r.component_id)
+             for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 0.9).collect()}
+    assert found == components(rows, 3, 0.9)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
