@@ -1,8 +1,9 @@
 """Deal documents into shards of nearly equal size that keep equal texts together.
 
-Documents are grouped by a hash of their text.  The groups, in hash order, are cut
-into contiguous shards so that the largest shard is as small as possible: a binary search
-finds the smallest capacity with which a greedy pass needs no more shards than asked.
+Documents are grouped by a hash of their text.  A group larger than an equal share gets
+a shard of its own.  The others, in hash order, are cut into contiguous shards so that the largest
+shard is as small as possible: a binary search finds the smallest capacity with which a greedy
+pass needs no more shards than asked.  Within that capacity each cut lies as near to an equal share as it can.
 """
 
 from __future__ import annotations
@@ -52,12 +53,47 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def even_cuts(sizes: np.ndarray, shards: int) -> list[int]:
+    """First group of each shard: no shard exceeds the smallest capacity, and none stays short without need."""
+    ends = np.cumsum(sizes)
+    capacity = smallest_capacity(sizes, shards)
+    # The earliest start of each shard with which it and the later ones still hold all that is left.
+    earliest = [len(sizes)]
+    for _ in range(shards):
+        over = int(ends[earliest[-1] - 1]) - capacity if earliest[-1] else 0
+        earliest.append(int(np.searchsorted(ends, over, "left")) + 1 if over > 0 else 0)
+    cuts, filled = [0], 0
+    for left in range(shards - 1, 0, -1):
+        share = filled + (int(ends[-1]) - filled) / (left + 1)
+        at = int(np.searchsorted(ends, share, "left"))
+        before = int(ends[at - 1]) if at else 0
+        at += int(ends[at]) - share < share - before
+        latest = int(np.searchsorted(ends, filled + capacity, "right"))
+        at = min(max(at, earliest[left], cuts[-1]), latest)
+        cuts.append(at)
+        filled = int(ends[at - 1]) if at else 0
+    return cuts
+
+
+def group_shards(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each group."""
+    alone: list[int] = []
+    rest = np.array(sizes, np.int64)
+    while len(alone) < shards - 1 and rest.max() * (shards - len(alone)) > rest.sum():
+        alone.append(int(rest.argmax()))
+        rest[alone[-1]] = 0
+    cuts = even_cuts(rest, shards - len(alone))
+    found = np.searchsorted(cuts, np.arange(len(rest)), "right") - 1
+    found[alone] = np.arange(shards - len(alone), shards)
+    return found
+
+
 def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus 16; a NULL text has no bytes and the checksum
     of an empty one.  ``slot`` numbers the rows of a shard from 0 without gaps.  Equal texts share a
-    shard, so one large group of copies may exceed an equal share.
+    shard, so one large group of copies may exceed an equal share; the other shards divide the rest evenly.
     """
     spark = docs.sparkSession
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -69,10 +105,11 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
         totals = np.zeros(GROUPS, np.int64)
         for group, size in rows.groupBy("group").agg(F.sum("size")).collect():
             totals[group] = size
-        cuts = greedy_cuts(np.cumsum(totals), smallest_capacity(totals, shards), shards) or [0]
-        shard = F.lit(-1)
-        for cut in cuts:
-            shard = shard + (F.col("group") >= cut).cast("int")
+        numbers = group_shards(totals, shards)
+        # One step where the shard changes from one group to the next.
+        shard = F.lit(int(numbers[0]))
+        for at in (np.flatnonzero(np.diff(numbers)) + 1).tolist():
+            shard = shard + F.when(F.col("group") >= at, int(numbers[at] - numbers[at - 1])).otherwise(0)
         # A shard's rows are numbered in cells, so that no task holds a whole shard.
         cells = int(spark.conf.get("spark.sql.shuffle.partitions"))
         placed = rows.withColumn("shard", shard).withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.lit(cells)))
