@@ -1,7 +1,7 @@
 """Recognise software and content licences from their sentences.
 
-Each text is cut into sentences, and normalised sentences that occur in known
-licences are replaced by their identifiers.  Ordered rules then look for runs of
+Normalised sentences that occur in known licences are replaced by their identifiers.  A sentence may
+be wrapped over lines, also inside a comment whose lines start with marks.  Ordered rules then look for runs of
 identifiers; a rule that matches takes its sentences away, so a longer licence stands before one whose
 sentences it contains.  All of it is DataFrame functions over one scan without a shuffle.
 """
@@ -20,6 +20,7 @@ SENTENCES = {
     "mit-warranty": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     "mit-line": "Released under the MIT License.",
     "mit-line-2": "Licensed under the MIT License.",
+    "isc-grant-2": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
@@ -33,6 +34,22 @@ SENTENCES = {
     "gpl-2-line": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-free-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl-3-line": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "lgpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-3-free-2": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-2.1-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "agpl-3-line": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "agpl-3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "epl-1": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "epl-2-long": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
+    "boost": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "cc0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "cc0-line": "Licensed under CC0 1.0.",
+    "cc0-line-2": "Licensed under CC0 1.0 Universal.",
     "mpl-2-line": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-4": "Licensed under CC BY 4.0.",
@@ -50,6 +67,7 @@ RULES = [
     ("MIT", ["mit-line"]),
     ("MIT", ["mit-line-2"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-2"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-header", "apache-comply", "apache-copy"]),
@@ -59,6 +77,21 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl-free-2"]),
     ("GPL-3.0-only", ["gpl-3-line"]),
     ("GPL-2.0-only", ["gpl-2-line"]),
+    ("GPL-2.0-only", ["gpl-2-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free-2"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-free"]),
+    ("LGPL-3.0-only", ["lgpl-3-line"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]),
+    ("AGPL-3.0-only", ["agpl-3-line"]),
+    ("EPL-1.0", ["epl-1"]),
+    ("EPL-2.0", ["epl-2"]),
+    ("EPL-2.0", ["epl-2-long"]),
+    ("BSL-1.0", ["boost"]),
+    ("Zlib", ["zlib-grant"]),
+    ("CC0-1.0", ["cc0"]),
+    ("CC0-1.0", ["cc0-line"]),
+    ("CC0-1.0", ["cc0-line-2"]),
     ("MPL-2.0", ["mpl-2-line"]),
     ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc-by-4"]),
@@ -70,22 +103,35 @@ RULES = [
 ]
 
 
-def normalised_sentences(text: Column) -> Column:
-    """Lower-case sentences with every run of other characters than letters and digits as one blank.
+# Where a sentence ends for certain, and where it may end or go on.
+END, PAUSE = "\u0001", "\u0002"
 
-    A sentence ends at . ! or ? before white space, at ; or : before a line end, at an empty
-    line, and at a line end before a capital letter, digit or list mark.
+
+def normalised(text: Column) -> Column:
+    """Lower-case text with every run of other characters than letters and digits as one blank.
+
+    ``END`` stands for . ! or ? before white space and for a line without letters and digits.  ``PAUSE`` stands
+    for ; or : before white space, and for a line end before a capital letter, digit, list or comment mark.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\bv)[.!?]+(?=\s|$)|[;:](?=\s*\n)|\n\s*(?=\n|[A-Z0-9*-])", "\u0001")
-    plain = F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\u0001]+", " "))
-    return F.split(plain, " ?\u0001+ ?")
+    ended = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\bv)[.!?]+(?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)", END)
+    paused = F.regexp_replace(ended, r"[;:](?=\s)|\n[^\p{L}\p{N}\n]*(?:dnl|REM)(?=\s)|\n(?=[^\p{L}\p{N}\n]*[A-Z0-9]|\s*[^\p{L}\p{N}\s])", PAUSE)
+    return F.regexp_replace(F.lower(paused), rf"[^\p{{L}}\p{{N}}{END}{PAUSE}]+", " ")
+
+
+def _known_sentences(spark) -> dict[str, str]:
+    """Identifiers by normalised sentence."""
+    rows = spark.createDataFrame(list(SENTENCES.items()), "id string, text string")
+    plain = F.trim(F.regexp_replace(normalised(F.col("text")), f"[ {END}{PAUSE}]+", " "))
+    return {r[0]: r[1] for r in rows.select(plain, "id").collect()}
 
 
-def _identifiers(spark) -> Column:
-    rows = spark.createDataFrame([(s,) for s in SENTENCES.values()], "text string")
-    keys = [r[0] for r in rows.select(F.array_join(normalised_sentences(F.col("text")), "\n")).collect()]
-    pairs = zip([k.strip() for k in keys], SENTENCES)
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(pairs)])
+def _sentence_ids(spark, text: Column) -> Column:
+    """Identifiers of the known sentences that begin and end where sentences may."""
+    known = _known_sentences(spark)
+    ways = "|".join(s.replace(" ", f"[ {PAUSE}]+") for s in sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(F.concat(F.lit(END), normalised(text)), F.lit(f"[{END}{PAUSE}] ?({ways})(?= ?[{END}{PAUSE}]| ?$)"), F.lit(1))
+    names = F.create_map(*[F.lit(x) for x in chain.from_iterable(known.items())])
+    return F.transform(found, lambda s: F.try_element_at(names, F.regexp_replace(s, f"[ {PAUSE}]+", " ")))
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -94,9 +140,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
     ``sentence_ids`` lists the known sentences of the whole ``text``; ``licenses`` the distinct licences
     whose rules match.  NULL and empty texts have neither.  Columns with these names are replaced.
     """
-    known = _identifiers(docs.sparkSession)
-    found = docs.withColumn("sentence_ids", F.filter(
-        F.transform(normalised_sentences(F.col("text")), lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull()))
+    found = docs.withColumn("sentence_ids", _sentence_ids(docs.sparkSession, F.col("text")))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids"))
                       for name, ids in RULES])
     start = F.struct(F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">")).alias("rest"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from rankeval.llm.licenses import RULES, SENTENCES, license_scan
 
 
@@ -20,3 +22,22 @@ def test_odd_texts_and_order(spark):
     found = {r.doc_id: (r.sentence_ids, r.licenses) for r in license_scan(docs).collect()}
     assert found == {1: ([], []), 2: ([], []), 3: ([], []), 4: (["cc-by-nc-4", "mit-line"], ["MIT", "CC-BY-NC-4.0"]), 5: (["bsd-source"], [])}
     assert license_scan(docs.limit(0)).collect() == []
+
+
+def test_notices_wrapped_in_comments(spark):
+    """Every rule's sentences as one notice, wrapped at several widths behind comment marks."""
+    rows = []
+    for mark in (" * ", "-- ", "# ", "// ", ";; ", "dnl ", ""):
+        for width in (44, 60, 71, 78):
+            for name, ids in RULES:
+                notice = "\n\n".join(textwrap.fill(SENTENCES[s], width, break_on_hyphens=False, break_long_words=False) for s in ids)
+                lines = ["Copyright (c) 2020 Somebody", "", *notice.split("\n"), "", "End of notice."]
+                rows.append(("/*\n" + "\n".join((mark + x).rstrip() for x in lines) + "\n */\nint x;", name))
+    docs = spark.createDataFrame(rows, "text string, expected string")
+    assert [(r.text, r.licenses) for r in license_scan(docs).collect() if r.licenses != [r.expected]] == []
+
+
+def test_running_text_inside_one_paragraph(spark):
+    text = textwrap.indent(textwrap.fill(" ".join(SENTENCES[s] for s in ("mit-grant", "mit-notice", "mit-warranty")), 70), " * ")
+    found = license_scan(spark.createDataFrame([(text,)], "text string")).collect()[0]
+    assert (found.sentence_ids, found.licenses) == (["mit-grant", "mit-notice", "mit-warranty"], ["MIT"])
