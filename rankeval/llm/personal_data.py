@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -33,7 +34,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
-LABELS = ("other", "email", "phone")
+# The first word of an item has its kind as label, each further word the kind's "more".
+LABELS = ("other", "email", "phone", "more email", "more phone")
 FEATURES = 1 << 12
 # Words of all chains decoded at once.
 DECODED_WORDS = 1 << 16
@@ -59,6 +61,15 @@ mail [email|joe[at]example.net] please
 e-mail: [email|sales@localhost] inside the network
 send it to [email|k.lee@intranet] now
 reach [email|team(at)sub.example.com] or [email|help[at]example.org] soon
+numbers [phone|555-010-4411], [phone|555-010-6622], [phone|555-010-9933]
+call [phone|+1 555 010 2211], [phone|555-010-3377] or the desk
+phones: [phone|555-010-1919] [phone|555-010-2828] [phone|555-0146]
+tel [phone|0171 5550 123], [phone|0171 5550 177]
+ring [phone|(555) 010-6161], [phone|(555) 010-7272]; [phone|555 010 8383]
+mobile [phone|555 010 4545], [phone|555 010 5656], [phone|+44 20 7946 0321]
+copy [email|kim@example.com], [email|lou(at)example.org], [email|max(at)example.net]
+to [email|info[at]example.org]; [email|eve@example.com] [email|pat(at)example.com]
+write [email|desk(at)example.com], [phone|555-010-7171]
 version 3.0 of the license was released in 2007
 Licensed under the Apache License, Version 2.0.
 This work is licensed under CC BY-NC 4.0.
@@ -175,7 +186,7 @@ def chain_features(text: str, chain: list[tuple[int, int]]) -> list[list[int]]:
         digits = sum(c.isdigit() for c in text[begin : min(end, begin + 40)])
         names = ["bias", f"s {shapes[i]}", f"p {shapes[i - 1]}|{shapes[i]}", f"n {shapes[i]}|{shapes[i + 1]}",
                  f"d {min(digits, 12)}", f"at {'@' in text[begin:end] or 'at)' in text[begin:end] or 'at]' in text[begin:end]}",
-                 f"b {before if i == 1 else '-'}", f"c {min(len(chain), 5)} {before}"]
+                 f"e {text[chain[i - 2][1] - 1] in ',;/' if i > 1 else '-'}", f"b {before if i == 1 else '-'}", f"c {min(len(chain), 5)} {before}"]
         rows.append([_slot(n) for n in names])
     return rows
 
@@ -190,7 +201,7 @@ class ChainModel:
 
 def _labelled(line: str) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans = "", []
-    for part in re.split(r"(\[(?:email|phone)\|.*?\](?=\s|$))", line):
+    for part in re.split(r"(\[(?:email|phone)\|.*?\](?=[\s,;]|$))", line):
         mark = re.fullmatch(r"\[(email|phone)\|(.*)\]", part)
         if mark:
             spans.append((mark[1], len(text), len(text) + len(mark[2])))
@@ -204,7 +215,7 @@ def train(examples: list[str] | None = None, steps: int = 150) -> ChainModel:
     for line in EXAMPLES if examples is None else examples:
         text, spans = _labelled(line)
         for chain in chains(text):
-            gold = [next((LABELS.index(k) for k, b, e in spans if b <= w[0] < e), 0) for w in chain]
+            gold = [next((LABELS.index(k if b == w[0] else f"more {k}") for k, b, e in spans if b <= w[0] < e), 0) for w in chain]
             chained.append((np.array(chain_features(text, chain)), np.array(gold)))
     count = len(LABELS)
     model = ChainModel(np.zeros((FEATURES, count)), np.zeros((count, count)))
@@ -241,7 +252,7 @@ def decode(model: ChainModel, features: list[list[list[int]]]) -> list[np.ndarra
         take = max(1, DECODED_WORDS // size)
         group, order = order[-take:], order[:-take]
         lengths = np.array([len(features[i]) for i in group])
-        scores = np.zeros((len(group), size, len(LABELS)))
+        scores = np.zeros((len(group), size, len(model.move)))
         for row, i in enumerate(group):
             scores[row, : lengths[row]] = model.emit[np.array(features[i])].sum(1)
         best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
@@ -259,23 +270,45 @@ def decode(model: ChainModel, features: list[list[list[int]]]) -> list[np.ndarra
     return out
 
 
+def _free_words(words: list[tuple[int, int]], covered: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """Runs of words that no covered range touches; the ranges are sorted and apart."""
+    runs: list[list[tuple[int, int]]] = [[]]
+    for begin, end in words:
+        at = bisect_left(covered, (end,)) - 1
+        if at >= 0 and covered[at][1] > begin:
+            runs.append([])
+        else:
+            runs[-1].append((begin, end))
+    return [r for r in runs if r]
+
+
+def _merged(spans: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for begin, end in sorted((b, e) for _, b, e in spans):
+        if out and begin <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((begin, end))
+    return out
+
+
 def find_spans(model: ChainModel, texts: list[str | None]) -> tuple[list, list]:
     """Pattern spans of each text, and all spans: the patterns' and those the model adds elsewhere."""
     base = [pattern_spans(t) for t in texts]
     found = [(i, chain) for i, t in enumerate(texts) for chain in chains(t)]
     labels = decode(model, [chain_features(texts[i], chain) for i, chain in found])
     spans = [list(b) for b in base]
+    covered = [_merged(b) for b in base]
     for (i, chain), marks in zip(found, labels):
         at = 0
         while at < len(chain):
             end = at + 1
-            while end < len(chain) and marks[end] == marks[at]:
+            kind = LABELS[marks[at]].removeprefix("more ")
+            while end < len(chain) and LABELS[marks[end]] == f"more {kind}":
                 end += 1
-            if marks[at]:
-                begin, stop = chain[at][0], chain[end - 1][1]
-                stop = begin + len(texts[i][begin:stop].rstrip(".,;:!?"))
-                if all(e <= begin or stop <= b for _, b, e in base[i]):
-                    spans[i].append((LABELS[marks[at]], begin, stop))
+            for words in _free_words(chain[at:end], covered[i]) if marks[at] else []:
+                begin, stop = words[0][0], words[-1][1]
+                spans[i].append((kind, begin, begin + len(texts[i][begin:stop].rstrip(".,;:!?"))))
             at = end
     rank = {k: i for i, k in enumerate(KINDS)}
     return base, [sorted(s, key=lambda x: (rank[x[0]], x[1], x[2])) for s in spans]

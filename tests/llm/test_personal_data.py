@@ -50,6 +50,20 @@ def test_model_adds_local_numbers_and_leaves_other_numbers():
     assert [len(s) for s in spans] == [1, 1, 1, 0, 0, 0, 0, 0, 0], spans
 
 
+def test_neighbours_in_lists_stay_apart():
+    """Lists invented for the test."""
+    model = P.train()
+    lists = [["+1 555 010 4477", "555-010-7788"], ["a@x.com", "b(at)y.org"], ["555-010-1234", "555-010-4321"],
+             ["555 010 1122", "555 010 3344"], ["555-010-1234", "555-010-4321", "555-010-8765"]]
+    texts = ["reach us on " + ", ".join(items) + " today" for items in lists]
+    _, spans = P.find_spans(model, texts)
+    assert [sorted(t[b:e] for _, b, e in s) for t, s in zip(texts, spans)] == [sorted(items) for items in lists]
+
+
+def test_only_covered_words_are_cut_out():
+    assert P._free_words([(0, 3), (4, 8), (9, 12), (13, 20)], [(4, 7), (30, 40)]) == [[(0, 3)], [(9, 12), (13, 20)]]
+
+
 def test_columns_and_redaction(spark):
     rows = [(1, "mail a.b@example.com or 10.0.0.1.", 5), (2, None, None), (3, "", 0)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, spans int")
