@@ -6,7 +6,7 @@ over the whole text, each filter keeps its strongest response (max pooling),
 and a logistic layer turns the responses into a score between 0 and 1.  The
 network is trained in numpy on a bounded sample of labelled texts; Spark
 scores every text in Arrow batches with the fixed weights.  A threshold
-per language is calibrated on labelled texts that training did not see.
+per language is calibrated on all labelled texts that training did not see.
 
 NULL and empty texts have no words, so they get the score of a text in which
 no filter responds.
@@ -34,10 +34,12 @@ FILTERS = 8
 STEPS = 1500
 BATCH = 32
 RATE = 0.08
-# Share of the sample held back to calibrate thresholds, and labelled texts a
-# language needs for a threshold of its own.
+# Share of the sample held back to calibrate thresholds, besides all labelled texts outside it.
 CALIBRATION_SHARE = 0.25
-CALIBRATION_ROWS = 100
+# Thresholds lie between bins of the score.
+SCORE_BINS = 1000
+# Texts for which the labels of all languages count in each language's threshold.
+SHARED_ROWS = 20
 # Word positions scored at once; bounds memory on very long texts.
 BLOCK = 1 << 14
 # Bytes of a word's beginning that have an embedding of their own.
@@ -48,7 +50,7 @@ PAD = max(WIDTHS) - 1
 
 @dataclass
 class ToxicityModel:
-    """Weights and thresholds.  ``thresholds[None]`` serves languages without their own."""
+    """Weights and thresholds.  ``thresholds[None]`` serves languages without labelled texts."""
 
     embeddings: np.ndarray
     filters: dict[int, np.ndarray]
@@ -153,31 +155,37 @@ def train(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Toxicity
     return model
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut that errs least, half way between two scores; 0.5 wins ties."""
-    order = np.argsort(scores)
-    ranked, marks = scores[order], labels[order]
-    errors = np.concatenate([[0], np.cumsum(marks)]) + np.concatenate([np.cumsum((1 - marks)[::-1])[::-1], [0]])
-    cuts = np.concatenate([[0.0], (ranked[1:] + ranked[:-1]) / 2, [1.0]])
-    half = np.sum((scores >= 0.5) != labels)
-    return 0.5 if half <= errors.min() else float(cuts[errors.argmin()])
+def language_thresholds(counts: list[tuple[str | None, int, int, int]]) -> dict[str | None, float]:
+    """The cut that errs least for each language, from ``(lang, bin, label, rows)``; the one nearest 0.5 wins ties.
+
+    The error rate over all languages counts as ``SHARED_ROWS`` further texts.  It decides
+    where a language has few labels and fades where it has many.
+    """
+    tables: dict[str | None, np.ndarray] = {None: np.zeros((2, SCORE_BINS))}
+    for lang, place, label, rows in counts:
+        tables[None][label, place] += rows
+        if lang is not None:
+            tables.setdefault(lang, np.zeros((2, SCORE_BINS)))[label, place] += rows
+    cuts = np.arange(SCORE_BINS + 1) / SCORE_BINS
+
+    def errors(table: np.ndarray) -> np.ndarray:
+        missed = np.concatenate([[0], np.cumsum(table[1])])
+        return missed + np.concatenate([np.cumsum(table[0][::-1])[::-1], [0]])
+
+    overall = errors(tables[None])
+    shared = SHARED_ROWS * overall / max(tables[None].sum(), 1)
+    best = {}
+    for lang, table in tables.items():
+        total = overall if lang is None else errors(table) + shared
+        best[lang] = float(cuts[np.lexsort((np.abs(cuts - 0.5), total.round(9)))[0]])
+    return best
 
 
 def _fit_task(sample: pd.DataFrame) -> pd.DataFrame:
     sample = sample.sort_values("draw", kind="stable")
-    rows = [word_rows(t) for t in sample["text"]]
-    labels = sample["label"].to_numpy(np.float64)
-    held = int(len(rows) * CALIBRATION_SHARE)
-    model = train(rows[held:], labels[held:])
-    scores = score_texts(model, rows[:held])
-    if held:
-        model.thresholds[None] = best_threshold(scores, labels[:held])
-        languages = sample["lang"].to_numpy(object)[:held]
-        for lang in {x for x in languages if isinstance(x, str)}:
-            mine = languages == lang
-            if mine.sum() >= CALIBRATION_ROWS:
-                model.thresholds[lang] = best_threshold(scores[mine], labels[:held][mine])
-    return pd.DataFrame({"model": [pickle.dumps(model)]})
+    sample = sample[int(len(sample) * CALIBRATION_SHARE) :]
+    model = train([word_rows(t) for t in sample["text"]], sample["label"].to_numpy(np.float64))
+    return pd.DataFrame({"model": [pickle.dumps(model)], "first": [sample["draw"].iloc[0]], "last": [sample["draw"].iloc[-1]]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -185,14 +193,28 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
 
     ``docs`` needs doc_id, text and lang; ``labels`` needs doc_id and toxic (0
     or 1).  Rows with a NULL label or id are left out.  Training runs in one
-    Spark task; only the weights come back.  Without labelled texts every
-    text scores 0.5.
+    Spark task; only the weights come back.  All other labelled texts are scored to find
+    the thresholds.  Without labelled texts every text scores 0.5.
     """
-    draw = (labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-            .withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(sample_rows))
-    rows = (docs.select("doc_id", "text", "lang").join(F.broadcast(draw), "doc_id")
-            .withColumn("one", F.lit(0)).groupBy("one").applyInPandas(_fit_task, "model binary").collect())
-    return pickle.loads(rows[0]["model"]) if rows else train([], np.zeros(0))
+    marked = (labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+              .withColumn("draw", F.xxhash64("doc_id")))
+    draw = marked.orderBy("draw", "doc_id").limit(sample_rows)
+    texts = docs.select("doc_id", "text", "lang")
+    rows = (texts.join(F.broadcast(draw), "doc_id")
+            .withColumn("one", F.lit(0)).groupBy("one").applyInPandas(_fit_task, "model binary, first long, last long").collect())
+    if not rows:
+        return train([], np.zeros(0))
+    model = pickle.loads(rows[0]["model"])
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def bins(batch):
+        scores = score_texts(shared.value, [word_rows(t) for t in batch])
+        return [np.minimum((scores * SCORE_BINS).astype(np.int32), SCORE_BINS - 1)]
+
+    unseen = texts.join(marked.filter(~F.col("draw").between(rows[0]["first"], rows[0]["last"])), "doc_id")
+    counts = add_columns(unseen.select("text", "lang", "label"), ["text"], "bin int", bins).groupBy("lang", "bin", "label").count()
+    model.thresholds = language_thresholds([tuple(r) for r in counts.collect()])
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
