@@ -25,8 +25,7 @@ from rankeval.llm.pretokens import encoder
 END = 0
 # Ids after which a shard is closed; a document is never split.
 SHARD_IDS = 1 << 20
-# Passes over a shard, new symbols per pass, and the repeats that make a pair worth a symbol.
-PASSES = 4
+# New symbols per pass over a shard, and the repeats that make a pair worth a symbol.
 SYMBOLS = 4096
 REPEATS = 8
 _BINS = 20
@@ -44,13 +43,16 @@ def frequent_pairs(pairs: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """
     often = np.bincount(bins, minlength=1 << _BINS) >= REPEATS
     values, counts = np.unique(pairs[often[bins]], return_counts=True)
+    lefts, rights = values >> np.uint64(32), values & np.uint64(0xFFFFFFFF)
+    able = (counts >= REPEATS) & (lefts != rights) & (lefts != END) & (rights != END)
+    values, counts = values[able], counts[able]
     order = np.argsort(-counts, kind="stable")[: 4 * SYMBOLS]
     lefts, rights, chosen = set(), set(), []
-    for pair, count in zip(values[order].tolist(), counts[order].tolist()):
+    for pair in values[order].tolist():
         left, right = pair >> 32, pair & 0xFFFFFFFF
-        if count < REPEATS or len(chosen) == SYMBOLS:
+        if len(chosen) == SYMBOLS:
             break
-        if left != right and END not in (left, right) and left not in rights and right not in lefts:
+        if left not in rights and right not in lefts:
             lefts.add(left)
             rights.add(right)
             chosen.append(pair)
@@ -63,7 +65,7 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     first = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     lengths = np.ones(first, np.uint32)
-    for _ in range(PASSES):
+    while True:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         bins = pair_bins(pairs)
         chosen = frequent_pairs(pairs, bins)

@@ -25,6 +25,12 @@ def test_any_range_decodes():
                 assert read_ids(shard, begin, end).tolist() == ids[begin:end].tolist()
 
 
+def test_long_repeated_passages_become_few_symbols():
+    """A made-up passage of 1,000 different ids, repeated in 50 documents."""
+    ids = np.tile(np.append(np.arange(1, 1001), 0).astype(np.uint32), 50)
+    assert len(compress(ids)[3]) == 100
+
+
 def test_documents_come_back_in_order(spark, scratch):
     rows = [(i, [None, "", "Some words again. " * (i % 7), f"text {i}"][i % 4]) for i in range(300, 0, -1)]
     path = os.path.join(scratch, uuid.uuid4().hex)
