@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import Scratch, checkpointed
-from rankeval.llm import (decontamination, embedding_links, licenses, near_duplicates, personal_data,
-                          sentence_pieces, sharding, token_counts, token_files, toxicity)
+from rankeval.llm import (decontamination, embedding_links, exact_duplicates, licenses, near_duplicates, personal_data,
+                          ranked_search, sentence_pieces, sharding, token_counts, token_files, toxicity)
 from rankeval.llm.pretokens import tokenizer_file
 from rankeval.llm.text import add_columns
 
@@ -119,3 +119,13 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings whose cosine reaches 0.9: links, group and the one to keep."""
     return embedding_links.embedding_links(_table(spark, folder, "embeddings"), similarity=0.9)
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that agree but for white space: their group, and the one to keep."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return ranked_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), count=10)
