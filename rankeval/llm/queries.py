@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import Scratch, checkpointed
-from rankeval.llm import (decontamination, embedding_links, exact_duplicates, licenses, near_duplicates, personal_data,
-                          ranked_search, sentence_pieces, sharding, token_counts, token_files, toxicity)
+from rankeval.llm import (decontamination, embedding_links, exact_duplicates, licenses, near_duplicates, periodic_runs,
+                          personal_data, ranked_search, sentence_pieces, sharding, token_counts, token_files, toxicity)
 from rankeval.llm.pretokens import tokenizer_file
 from rankeval.llm.text import add_columns
 
@@ -129,3 +129,19 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its terms."""
     return ranked_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), count=10)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one of most periods, and checksums.
+
+    ``runs_sha256`` covers a line ``start,length,period`` per run, ``collapsed_sha256`` the
+    text without the repeats.
+    """
+    found = periodic_runs.periodic_runs(docs.select("doc_id", "text"))
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
