@@ -118,6 +118,12 @@ def kendall_null_table(spark: SparkSession, max_n: int = KENDALL_EXACT_MAX_N) ->
     )
 
 
+def few_inversions(n: Column, c: Column) -> Column:
+    """P(inversions <= c) of a random order of ``n`` items, for ``c`` of 0 (one order) or 1 (n orders)."""
+    one_order = F.aggregate(F.sequence(F.lit(1), n.cast("int")), F.lit(1.0), lambda share, i: share / i)
+    return one_order * F.when(c == 0, F.lit(1)).otherwise(n)
+
+
 def average_rank_lookup(values: DataFrame, group: list[str], value: str) -> DataFrame:
     """Average (mid) ranks of the distinct values of ``value`` within ``group``.
 

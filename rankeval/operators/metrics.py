@@ -32,6 +32,9 @@ from rankeval.operators.relevance import QREL_KEY, total_relevant
 
 DEFAULT_DEPTHS = (1, 10, 50, 500, 1000)
 METRIC_FAMILIES = ("P", "MAP", "nDCG")
+# Means are compared after rounding, so that summation order breaks no tie and makes none.
+TIE_DECIMALS = 12
+RECALL_LEVELS = tuple(range(0, 101, 10))
 SCORE_COLUMNS = ["system_name", "query_id", "metric", "k", "value"]
 
 
@@ -119,8 +122,9 @@ def _with_relevant(per_depth: DataFrame, qrels: DataFrame) -> DataFrame:
     return out.withColumn("idcg", ideal_dcg(F.least(F.col("total_relevant"), F.col("k"))))
 
 
-def _scores(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int],
-            metrics: Sequence[str]) -> DataFrame:
+def score_ranked(ranked: DataFrame, qrels: DataFrame, depths: Sequence[int],
+                 metrics: Sequence[str]) -> DataFrame:
+    """Per-list measures of lists that are ranked and cut already; see :func:`all_list_scores`."""
     per = _with_relevant(list_gains(ranked, qrels, depths), qrels)
     r = F.col("total_relevant")
     k = F.col("k").cast("double")
@@ -147,7 +151,7 @@ def all_list_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = D
     """
     depths = sorted(set(int(k) for k in depths))
     ranked = rerank_by_score(runs, max_rank=max(depths))
-    return _scores(ranked, qrels, depths, metrics)
+    return score_ranked(ranked, qrels, depths, metrics)
 
 
 def topic_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFAULT_DEPTHS) -> DataFrame:
@@ -155,6 +159,13 @@ def topic_scores(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = DEFA
     return all_list_scores(runs, qrels, depths, METRIC_FAMILIES)
 
 
+def scores_at_depths(runs: DataFrame, qrels: DataFrame, depths: Sequence[int] = (5, 20, 100)) -> DataFrame:
+    """P, MAP and nDCG of every list at any depths from 1 up; a depth named twice counts once."""
+    if not depths or any(k != int(k) or k < 1 for k in depths):
+        raise ValueError(f"depths must be whole numbers from 1 up, got {list(depths)}")
+    return topic_scores(runs, qrels, depths)
+
+
 def _single(runs: DataFrame, qrels: DataFrame, metric: str, depths: Sequence[int]) -> DataFrame:
     return all_list_scores(runs, qrels, depths, (metric,)).select(
         "system_name", "query_id", "k", "value"
@@ -186,6 +197,36 @@ def ndcg_at_k(runs, qrels, depths=DEFAULT_DEPTHS):
     return _single(runs, qrels, "nDCG", depths)
 
 
+def relevant_positions(runs: DataFrame, qrels: DataFrame) -> DataFrame:
+    """Rows of relevant documents, with their rank in the whole list.
+
+    All rows are put in order, but only those of relevant documents get their rank computed.
+    """
+    positive = qrels.filter(F.col("relevance") > 0).select(*QREL_KEY)
+    return rerank_by_score(runs, only=lambda rows: rows.join(positive, QREL_KEY, "left_semi"))
+
+
+def recall_precision_curve(runs: DataFrame, qrels: DataFrame) -> DataFrame:
+    """Interpolated precision at the 11 standard recall levels, averaged over each system's topics.
+
+    At a level, a list has the highest precision of any position that reached this
+    share of the topic's relevant documents, or 0 if none did.  Precision peaks at hits, so only
+    those are looked at.  A repeated document is a hit at its first position alone.  Every system has all 11 rows.
+    """
+    hits = relevant_positions(runs, qrels).groupBy(*LIST_KEY, "doc_id").agg(F.min("rank").alias("rank"))
+    count = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy("rank"))
+    reached = hits.withColumn("hits", count).join(total_relevant(qrels), "query_id")
+    precision = F.col("hits") / F.col("rank")
+    curve = reached.groupBy(*LIST_KEY).agg(F.array(*[
+        F.coalesce(F.max(F.when(100 * F.col("hits") >= level * F.col("total_relevant"), precision)), F.lit(0.0))
+        for level in RECALL_LEVELS]).alias("curve"))
+    none = F.array(*[F.lit(0.0)] * len(RECALL_LEVELS))
+    lists = runs.select(*LIST_KEY).distinct().join(curve, LIST_KEY, "left")
+    levels = F.arrays_zip(F.lit(list(RECALL_LEVELS)).alias("recall_pct"), F.coalesce("curve", none).alias("value"))
+    return lists.select("system_name", F.inline(levels)).groupBy("system_name", F.col("recall_pct").cast("int").alias("recall_pct")).agg(
+        F.avg("value").alias("value"), F.count(F.lit(1)).cast("bigint").alias("topics"))
+
+
 def average_precision_retrieved(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     """AP over the whole list, divided by the relevant documents retrieved.
 
@@ -193,9 +234,7 @@ def average_precision_retrieved(runs: DataFrame, qrels: DataFrame) -> DataFrame:
     the relevant rows are then counted in rank order, which are at most as many
     as the topic's judgments; lists without any score 0.
     """
-    ranked = rerank_by_score(runs)
-    positive = qrels.filter(F.col("relevance") > 0).select(*QREL_KEY)
-    found = ranked.select(*LIST_KEY, "doc_id", "rank").join(positive, QREL_KEY)
+    found = relevant_positions(runs, qrels)
     count = F.row_number().over(Window.partitionBy(*LIST_KEY).orderBy("rank"))
     scored = found.select(*LIST_KEY, (count / F.col("rank")).alias("precision")).groupBy(*LIST_KEY).agg(
         F.avg("precision").alias("value"))

@@ -7,6 +7,8 @@ partitions, so a list of any length spreads over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def score_order() -> Window:
     return Window.partitionBy(*LIST_KEY).orderBy(F.col("score").desc(), F.col("doc_id").asc())
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank") -> DataFrame:
+def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank",
+                only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row within its group, for groups of any size.
 
     Rows are range-partitioned and sorted on (keys, order), so one group may
@@ -38,16 +41,17 @@ def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank")
     even identical rows spread.  Within a partition rows get consecutive ids in
     sorted order; a row's position is its id minus the group's first id in
     that partition, plus the rows of the same group in earlier partitions.
-    The numbered rows are written once so that the ids and
-    the offsets computed from them come from the same evaluation.
+    The rows are written before they are partitioned, since finding the ranges reads them as well. The numbered
+    rows are written once so that the ids and the offsets computed from them come from the same
+    evaluation.  ``only`` picks the rows whose positions are wanted; all rows still count in them.
     """
     columns = df.columns
     if not keys:
         df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
     sort_cols = [F.col(k) for k in keys] + order + [F.col("_row")]
+    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
     numbered = checkpointed(
-        df.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).drop("_row")
+        rows.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols).drop("_row")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
     )
@@ -57,23 +61,25 @@ def number_rows(df: DataFrame, keys: list[str], order: list, name: str = "rank")
         *keys, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
     place = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
-    return numbered.join(segments, [*keys, "_part"]).select(*columns, place.alias(name))
+    wanted = numbered if only is None else only(numbered)
+    return wanted.join(segments, [*keys, "_part"]).select(*columns, place.alias(name))
 
 
-def rerank_by_score(runs: DataFrame, max_rank: int | None = None) -> DataFrame:
+def rerank_by_score(runs: DataFrame, max_rank: int | None = None,
+                    only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Number each list 1..n by descending score, discarding submitted ranks.
 
     With ``max_rank`` only the first ``max_rank`` positions are kept; the
     filter on ``row_number`` lets Spark cut each list to that depth in every
     map task before the shuffle (a window group limit), so even a very long
     list moves at most ``max_rank`` rows per map task.  Without ``max_rank``
-    lists are numbered in full (see :func:`number_rows`).
+    lists are numbered in full (see :func:`number_rows`, also for ``only``).
     """
     base = runs.select("system_name", "query_id", "doc_id", "score")
     if max_rank is not None:
         return _window_top_k(base, max_rank)
     order = [F.col("score").desc(), F.col("doc_id").asc()]
-    return number_rows(base, LIST_KEY, order, "rank").select(*RANKED_COLUMNS)
+    return number_rows(base, LIST_KEY, order, "rank", only).select(*RANKED_COLUMNS)
 
 
 def _window_top_k(base: DataFrame, k: int) -> DataFrame:

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankeval.functions.lineage import checkpointed
 from rankeval.functions.stats import (
     WILCOXON_EXACT_MAX_N,
     cap_at_one,
@@ -28,10 +29,9 @@ from rankeval.functions.stats import (
     student_t_two_sided,
     wilcoxon_null_table,
 )
-from rankeval.operators.metrics import all_labels, label_column, parse_label
+from rankeval.operators.metrics import TIE_DECIMALS, all_labels, label_column, parse_label
 
 PAIR_KEY = ["metric", "k", "system_a", "system_b"]
-TIE_DECIMALS = 12
 DEFAULT_ALPHA = 0.05
 
 
@@ -60,27 +60,35 @@ def _rounded_diff(paired: DataFrame, tie_decimals: int | None) -> DataFrame:
     return paired.select(*PAIR_KEY, d.alias("d"))
 
 
-def paired_t_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) -> DataFrame:
-    """Two-sided paired t-test for every system pair and metric."""
-    d = _rounded_diff(paired_scores(scores), tie_decimals)
+def _described(pairs: DataFrame, d: DataFrame) -> DataFrame:
+    """``pairs`` with their number of common topics and what both tests need of the differences ``d``."""
     stats = d.groupBy(*PAIR_KEY).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count(F.lit(1)).cast("bigint").alias("topics"),
         F.avg("d").alias("mean"),
         F.stddev_samp("d").alias("sd"),
         F.max(F.abs("d")).alias("max_abs"),
+        F.count_if(F.col("d") == 0).alias("zeros"),
     )
-    out = system_pairs(scores).join(stats, PAIR_KEY, "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
+    return pairs.join(stats, PAIR_KEY, "left").withColumns(
+        {"topics": F.coalesce("topics", F.lit(0)).cast("bigint"), "zeros": F.coalesce("zeros", F.lit(0))})
+
+
+def _with_t_test(pairs: DataFrame) -> DataFrame:
+    """:func:`_described` pairs with ``t_stat`` and ``t_p``."""
+    n = F.col("topics")
     t = (
         F.when((n < 2) | (F.col("max_abs") == 0), F.lit(None).cast("double"))
         .when(F.col("sd") == 0, F.signum("mean") * F.lit(float("inf")))
         .otherwise(F.col("mean") / (F.col("sd") / F.sqrt(n.cast("double"))))
     )
-    out = out.select(*PAIR_KEY, n.alias("n"), t.alias("t_stat"))
-    return out.select(
-        *PAIR_KEY, "n", "t_stat",
-        F.when(F.col("t_stat").isNotNull(), student_t_two_sided(F.col("t_stat"), (F.col("n") - 1).cast("double"))).alias("t_p"),
-    )
+    return pairs.withColumn("t_stat", t).withColumn(
+        "t_p", F.when(F.col("t_stat").isNotNull(), student_t_two_sided(F.col("t_stat"), (n - 1).cast("double"))))
+
+
+def paired_t_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) -> DataFrame:
+    """Two-sided paired t-test for every system pair and metric."""
+    d = _rounded_diff(paired_scores(scores), tie_decimals)
+    return _with_t_test(_described(system_pairs(scores), d)).select(*PAIR_KEY, F.col("topics").alias("n"), "t_stat", "t_p")
 
 
 def _flip_count(items, w2):
@@ -95,12 +103,8 @@ def _flip_count(items, w2):
     return F.aggregate(F.slice(dist, 1, w2 + 1), F.lit(0).cast("long"), lambda acc, v: acc + v)
 
 
-def wilcoxon_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) -> DataFrame:
-    """Two-sided Wilcoxon signed-rank test for every system pair and metric."""
-    d = _rounded_diff(paired_scores(scores), tie_decimals)
-    totals = d.groupBy(*PAIR_KEY).agg(
-        F.count(F.lit(1)).alias("topics"), F.count_if(F.col("d") == 0).alias("zeros")
-    )
+def _with_wilcoxon(pairs: DataFrame, d: DataFrame) -> DataFrame:
+    """:func:`_described` pairs with ``ranked``, the differences that are not 0, ``w_stat`` and ``w_p``."""
     # Collapse tied |d| first; the rank window then runs over distinct values.
     values = d.filter(F.col("d") != 0).groupBy(*PAIR_KEY, F.abs("d").alias("a")).agg(
         F.count(F.lit(1)).alias("c"), F.count_if(F.col("d") > 0).alias("pos")
@@ -118,26 +122,19 @@ def wilcoxon_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) ->
     )
     # Ranks are gathered only for pairs with at most WILCOXON_FLIP_MAX_N
     # common topics, so each collected list holds at most that many items.
-    few = totals.filter(F.col("topics") <= WILCOXON_FLIP_MAX_N).select(*PAIR_KEY)
+    few = pairs.filter(F.col("topics") <= WILCOXON_FLIP_MAX_N).select(*PAIR_KEY)
     items = values.join(few, PAIR_KEY, "left_semi").groupBy(*PAIR_KEY).agg(
         F.collect_list(F.struct("r2", "c")).alias("items")
     )
-    out = (
-        system_pairs(scores).join(totals, PAIR_KEY, "left")
-        .join(per_pair, PAIR_KEY, "left").join(items, PAIR_KEY, "left")
-    )
+    out = pairs.join(per_pair, PAIR_KEY, "left").join(items, PAIR_KEY, "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     w2 = F.least(F.col("w2_plus"), n * (n + 1) - F.col("w2_plus"))
-    out = out.select(
-        *PAIR_KEY, n.alias("n"), F.coalesce("topics", F.lit(0)).alias("topics"),
-        F.coalesce("zeros", F.lit(0)).alias("zeros"), "max_tie", "tie_term", "items",
-        F.when(n > 0, w2).alias("w2"),
-    )
+    out = out.withColumns({"n": n, "w2": F.when(n > 0, w2)})
     clean = (F.col("zeros") == 0) & (F.col("max_tie") == 1)
     exact = clean & (F.col("n") <= WILCOXON_EXACT_MAX_N)
     flips = ~clean & (F.col("topics") <= WILCOXON_FLIP_MAX_N)
     out = out.withColumn("exact_w", F.when(exact & F.col("w2").isNotNull(), (F.col("w2") / 2).cast("bigint")))
-    table = F.broadcast(wilcoxon_null_table(scores.sparkSession).withColumnRenamed("n", "en").withColumnRenamed("w", "exact_w"))
+    table = F.broadcast(wilcoxon_null_table(d.sparkSession).withColumnRenamed("n", "en").withColumnRenamed("w", "exact_w"))
     out = out.join(table, (out.n == table.en) & (out.exact_w == table.exact_w), "left").drop(table.exact_w)
     nd = F.col("n").cast("double")
     var = nd * (nd + 1) * (2 * nd + 1) / 24 - F.col("tie_term") / 48
@@ -149,18 +146,51 @@ def wilcoxon_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) ->
         .when(flips, flip_p)
         .otherwise(normal_two_sided(z))
     )
-    return out.select(
-        *PAIR_KEY, "n",
-        (F.col("w2") / 2).cast("double").alias("w_stat"),
-        cap_at_one(p).alias("w_p"),
-    )
+    return out.select(*pairs.columns, F.col("n").alias("ranked"), (F.col("w2") / 2).cast("double").alias("w_stat"),
+                      cap_at_one(p).alias("w_p"))
+
+
+def wilcoxon_test(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) -> DataFrame:
+    """Two-sided Wilcoxon signed-rank test for every system pair and metric."""
+    d = _rounded_diff(paired_scores(scores), tie_decimals)
+    return _with_wilcoxon(_described(system_pairs(scores), d), d).select(*PAIR_KEY, F.col("ranked").alias("n"), "w_stat", "w_p")
 
 
 def pairwise_tests(scores: DataFrame, tie_decimals: int | None = TIE_DECIMALS) -> DataFrame:
     """Unrounded t and Wilcoxon results side by side per pair and metric."""
-    t = paired_t_test(scores, tie_decimals).select(*PAIR_KEY, "t_stat", "t_p")
-    w = wilcoxon_test(scores, tie_decimals).select(*PAIR_KEY, "w_stat", "w_p")
-    return t.join(w, PAIR_KEY)
+    d = _rounded_diff(paired_scores(scores), tie_decimals)
+    return _with_wilcoxon(_with_t_test(_described(system_pairs(scores), d)), d).select(
+        *PAIR_KEY, "t_stat", "t_p", "w_stat", "w_p")
+
+
+def test_system_pairs(scores: DataFrame, pairs: Sequence[tuple[str, str]], label: str = "MAP@1000",
+                      alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Both tests of one metric for the given (system_a, system_b) pairs alone, in their order.
+
+    A pair named twice counts once; a name that is no system fails.  Differences are a's value minus
+    b's, so turning a pair round negates ``mean_diff`` and ``t_stat`` only.
+    """
+    spark = scores.sparkSession
+    values = checkpointed(_for_label(scores, label))
+    pairs = list(dict.fromkeys((a, b) for a, b in pairs))
+    metric, k = parse_label(label)
+    named = spark.createDataFrame([(metric, k, a, b, i) for i, (a, b) in enumerate(pairs)],
+                                  "metric string, k int, system_a string, system_b string, place int")
+    wanted = spark.createDataFrame([(x,) for x in sorted({x for pair in pairs for x in pair})], "system_name string")
+    unknown = [r[0] for r in wanted.join(values, "system_name", "left_anti").collect()]
+    if unknown:
+        raise ValueError(f"no such system: {sorted(unknown)}")
+    sides = [values.select(F.col("system_name").alias(f"system_{s}"), "query_id", F.col("value").alias(f"value_{s}")) for s in "ab"]
+    paired = named.join(sides[0], "system_a").join(sides[1], ["system_b", "query_id"])
+    d = _rounded_diff(paired.withColumn("diff", F.col("value_a") - F.col("value_b")), TIE_DECIMALS)
+    tested = _with_wilcoxon(_with_t_test(_described(named, d)), d)
+
+    def flag(p: str):
+        return F.coalesce(F.col(p) < alpha, F.lit(False))
+
+    return tested.orderBy("place").select(
+        "system_a", "system_b", F.col("topics").alias("n"), F.round("mean", TIE_DECIMALS).alias("mean_diff"),
+        "t_stat", "t_p", flag("t_p").alias("t_significant"), "w_stat", "w_p", flag("w_p").alias("w_significant"))
 
 
 def pairwise_significance(tests: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:

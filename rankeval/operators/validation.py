@@ -48,13 +48,15 @@ def find_duplicates(runs: DataFrame) -> DataFrame:
 
     Rows with a NULL key are ignored.  ``occurrence`` is the 2-based position
     of the repeat in score-descending, rank-ascending order; a document
-    repeated any number of times is numbered across tasks.
+    repeated any number of times is numbered across tasks.  Only documents that occur more
+    than once are put in order.
     """
     key = DUPLICATE_KEY
-    rows = runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull()
-                       & F.col("doc_id").isNotNull()).select(*key, "rank", "score")
+    rows = checkpointed(runs.filter(F.col("system_name").isNotNull() & F.col("query_id").isNotNull()
+                                    & F.col("doc_id").isNotNull()).select(*key, "rank", "score"))
+    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*key)
     order = [F.col("score").desc_nulls_last(), F.col("rank").asc_nulls_last()]
-    return number_rows(rows, key, order, "occurrence").filter(F.col("occurrence") > 1).select(
+    return number_rows(rows.join(repeated, key, "left_semi"), key, order, "occurrence").filter(F.col("occurrence") > 1).select(
         *key, "rank", "score", "occurrence"
     )
 
@@ -92,12 +94,11 @@ def incomplete_runs(counts: DataFrame, topics: DataFrame,
     topics outside the expected set are ignored.  Rather than pairing every
     system with every topic, answered expected topics are aggregated per
     system and the missing ones are added arithmetically from the number of
-    expected topics (a scalar taken from the judgments).  The expected set is
-    one row per judged topic and is broadcast to flag the counts.
+    expected topics (a scalar taken from the judgments).
     """
     expected = topics.select("query_id").distinct()
     n_expected = expected.count()
-    flagged = counts.join(F.broadcast(expected.withColumn("_expected", F.lit(True))), "query_id", "left")
+    flagged = counts.join(expected.withColumn("_expected", F.lit(True)), "query_id", "left")
     is_expected = F.coalesce(F.col("_expected"), F.lit(False))
     per_system = flagged.groupBy("system_name").agg(
         F.count_if(is_expected).alias("answered"),
