@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankeval.functions.lineage import checkpointed
+from rankeval.functions.lineage import Scratch, checkpointed
 from rankeval.operators.correlation import (
     all_metric_correlation,
     correlation_delta,
@@ -23,8 +23,17 @@ from rankeval.operators.correlation import (
     depth_correlation,
     same_depth_correlation,
 )
-from rankeval.operators.metrics import DEFAULT_DEPTHS, METRIC_FAMILIES, all_labels, system_means, topic_means, topic_scores
-from rankeval.operators.ranking import drop_invalid_rows
+from rankeval.operators.metrics import (
+    DEFAULT_DEPTHS,
+    METRIC_FAMILIES,
+    TIE_DECIMALS,
+    all_labels,
+    system_means,
+    topic_means,
+    topic_scores,
+)
+from rankeval.operators.pooling import fuse_runs
+from rankeval.operators.ranking import drop_invalid_rows, rerank_by_score
 from rankeval.operators.relevance import expected_topics
 from rankeval.operators.reports import depth_summary, per_topic_scores, score_matrix
 from rankeval.operators.significance import (
@@ -46,7 +55,7 @@ from rankeval.operators.validation import (
     validate_final_runs,
 )
 from rankeval.plans.campaign import Campaign
-from rankeval.sources.runs import read_run
+from rankeval.sources.runs import RUN_COLUMNS, judge_run_lines, read_run
 from rankeval.sources.sinks import export_runs, file_report, time_stamp, write_csv
 
 CLEAN_COLUMNS = ["system_name", "query_id", "doc_id", "rank", "score"]
@@ -216,11 +225,12 @@ def significance_study(campaign: Campaign, output_folder: str, alpha: float = DE
     folder = f"{base}/SIGNIFICANCE"
     metric, k = label.split("@")
     chosen = pairwise.filter((F.col("metric") == metric) & (F.col("k") == int(k)))
-    write_csv(chosen, f"{folder}/pairwise", single_file=True)
+    # Tables of system pairs grow with the square of the number of systems, so many tasks write them.
+    write_csv(chosen, f"{folder}/pairwise")
     write_csv(summary, f"{folder}/test_summary", single_file=True)
-    write_csv(corrected, f"{folder}/bonferroni", single_file=True)
+    write_csv(corrected, f"{folder}/bonferroni")
     write_csv(corrected_summary, f"{folder}/bonferroni_summary", single_file=True)
-    write_csv(p_values, f"{folder}/p_value_matrix", single_file=True)
+    write_csv(p_values, f"{folder}/p_value_matrix")
     files = file_report(campaign.spark, [
         ("SIGNIFICANCE", "pairwise", label, chosen.count()),
         ("SIGNIFICANCE", "test_summary", None, summary.count()),
@@ -231,6 +241,46 @@ def significance_study(campaign: Campaign, output_folder: str, alpha: float = DE
     return SignificanceResult(pairwise, summary, corrected, corrected_summary, p_values, files)
 
 
+@dataclass
+class Fusion:
+    ranking: DataFrame
+    scores: DataFrame
+    means: DataFrame
+
+
+def fuse_and_score(campaign: Campaign, output_folder: str, depths: Sequence[int] = DEFAULT_DEPTHS) -> Fusion:
+    """Fuse all submitted systems into one ranking per topic and set it beside them.
+
+    Writes the fused ranking, its per-topic scores and ``means``: the fused ranking's mean for every
+    metric and depth beside those of the systems.  ``fused`` marks its rows, which have no system name.
+    """
+    base = output_folder.rstrip("/")
+    qrels = campaign.qrels()
+    runs = checkpointed(campaign.valid_runs())
+    ranking = materialize(fuse_runs(rerank_by_score(runs)), f"{base}/FUSION/ranking")
+    # The rounded score orders documents as the ranking does.
+    as_run = ranking.select(F.lit("").alias("system_name"), "query_id", "doc_id", F.round("score", TIE_DECIMALS).alias("score"))
+    scores = materialize(topic_scores(as_run, qrels, depths).drop("system_name"), f"{base}/FUSION/scores")
+    own = scores.groupBy("metric", "k").agg(F.avg("value").alias("value")).select(
+        F.lit(True).alias("fused"), F.lit(None).cast("string").alias("system_name"), "metric", "k", "value")
+    means = own.unionByName(system_means(topic_scores(runs, qrels, depths)).withColumn("fused", F.lit(False)))
+    return Fusion(ranking, scores, materialize(means, f"{base}/FUSION/means"))
+
+
+def quarantine_run_lines(lines: DataFrame, output_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Split the lines of run files into a typed table of usable rows and one of rejected lines.
+
+    Returns both tables as written under ``output_folder``.  Rejected lines keep their text and have a reason;
+    blank lines are in neither table.  The lines are parsed once.
+    """
+    base = output_folder.rstrip("/")
+    with Scratch(lines.sparkSession) as scratch:
+        judged = scratch.keep(judge_run_lines(lines))
+        usable = materialize(judged.filter("reason IS NULL").select(*RUN_COLUMNS), f"{base}/usable")
+        rejected = materialize(judged.filter("reason IS NOT NULL").select("line_id", "file_name", "line", "reason"), f"{base}/rejected")
+    return usable, rejected
+
+
 def export_results(campaign: Campaign, output_folder: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Evaluate and test, writing every family's CSV; one row per file written."""
     evaluation = evaluate_runs(campaign, output_folder)

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from rankeval.functions.lineage import checkpointed
 from rankeval.operators import correlation as corr
 from rankeval.operators import metrics as met
+from rankeval.operators import pooling as pool
 from rankeval.operators import ranking as rk
 from rankeval.operators import relevance as rel
 from rankeval.operators import reports as rep
 from rankeval.operators import significance as sig
+from rankeval.operators import stability as stab
 from rankeval.operators import validation as val
 from rankeval.plans import pipelines as pipe
 from rankeval.plans.campaign import Campaign
 from rankeval.sources import runs as src
+from rankeval.sources.qrels import MAIN_JUDGMENTS
 from rankeval.sources.sinks import new_output_folder
 
 ALL_FOLDERS = None
@@ -446,6 +449,63 @@ def bonferroni_summary(spark, folder, label: str = "MAP@1000", alpha: float = si
     return sig.bonferroni_summary(bonferroni_significance(spark, folder, label, alpha), label, alpha)
 
 
+def test_system_pairs(spark, folder, pairs=None, label: str = "MAP@1000", alpha: float = sig.DEFAULT_ALPHA):
+    """Chosen system pairs on one metric; by default the best system against each other one."""
+    scores = _shared_scores(spark, folder, label)
+    if pairs is None:
+        board = rk.leaderboard(rep.metric_scores(met.system_means(scores), label)).orderBy("place").select("system_name")
+        first, *others = [r[0] for r in board.collect()]
+        pairs = [(first, other) for other in others]
+    return sig.test_system_pairs(scores, pairs, label, alpha)
+
+
+# Systems and topics together --------------------------------------------------
+
+def fuse_runs(spark, folder):
+    """One ranking per topic fused from all systems; also writes its scores beside the systems'."""
+    return pipe.fuse_and_score(_campaign(spark, folder), new_output_folder(spark, "fuse_runs")).ranking
+
+
+def assessment_pool(spark, folder, k: int = pool.DEFAULT_POOL_DEPTH):
+    """Unjudged documents among any system's first k, per topic."""
+    c = _campaign(spark, folder)
+    return pool.assessment_pool(c.valid_runs(), c.qrels(), k)
+
+
+def pool_overlap(spark, folder, k: int = 10):
+    """Documents that each two systems share among their k best, per topic."""
+    return pool.pool_overlap(_campaign(spark, folder).valid_runs(), k)
+
+
+def recall_precision_curve(spark, folder):
+    """Interpolated precision of each system at 11 recall levels."""
+    c = _campaign(spark, folder)
+    return met.recall_precision_curve(checkpointed(c.valid_runs()), c.qrels())
+
+
+def scores_at_depths(spark, folder, depths=(5, 20, 100)):
+    """P, MAP and nDCG of every list at the named depths."""
+    c = _campaign(spark, folder)
+    return met.scores_at_depths(c.valid_runs(), c.qrels(), depths)
+
+
+def leaderboard_stability(spark, folder, label: str = "MAP@1000"):
+    """Best and worst place of each system with any one topic left out."""
+    return stab.leaderboard_stability(_shared_scores(spark, folder, label))
+
+
+def rejudgment_impact(spark, folder, label: str = "MAP@1000"):
+    """Means and places under the first judgments and under all of them."""
+    c = _campaign(spark, folder)
+    main = rel.normalize_qrels(c.raw_qrels().filter(F.col("file_name") == MAIN_JUDGMENTS))
+    return stab.rejudgment_impact(c.valid_runs(), main, c.qrels(), label)
+
+
+def topic_difficulty_report(spark, folder, label: str = "MAP@1000"):
+    """Topics from hardest to easiest, with the spread between systems."""
+    return stab.topic_difficulty_report(_scores(spark, folder, label), _campaign(spark, folder).qrels())
+
+
 # Jobs ----------------------------------------------------------------------
 
 def repaired_system_count(spark, folder, doc_threshold: int = val.DEFAULT_DOC_THRESHOLD) -> int:
@@ -520,3 +580,8 @@ def validate_final_runs(spark, folder, doc_threshold: int = val.DEFAULT_DOC_THRE
     topics = rel.expected_topics(c.qrels())
     repaired = val.replace_noisy_runs(checkpointed(c.loaded_runs()), c.run_lines, topics, c.backup_map, doc_threshold)
     return val.validate_final_runs(repaired, topics, count, doc_threshold)
+
+
+def quarantine_run_lines(spark, folder):
+    """Rejected lines of all run files with their reason; the usable rows are written as a typed table."""
+    return pipe.quarantine_run_lines(_campaign(spark, folder).run_lines, new_output_folder(spark, "quarantine_run_lines"))[1]

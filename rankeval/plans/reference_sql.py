@@ -305,6 +305,106 @@ LEFT JOIN (SELECT file_name, count(*) AS n, count(DISTINCT system_name) AS syste
                   count(DISTINCT query_id) AS topics FROM run_rows GROUP BY file_name) r
   ON r.file_name = b.backup_path""")
 
+_FIRST_RANKS = """
+first_ranks AS (SELECT system_name, query_id, doc_id, min(rank) AS rank FROM ranked GROUP BY ALL)"""
+
+FUSE_RUNS_SQL = f"""WITH {_PARSED_RUN_LINES},{_FIRST_RANKS},
+fused AS (SELECT query_id, doc_id, sum(1.0::DOUBLE / (60 + rank)) AS score, count(*) AS systems FROM first_ranks GROUP BY ALL)
+SELECT query_id, doc_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 12) DESC, doc_id) AS rank,
+       score, systems
+FROM fused"""
+
+ASSESSMENT_POOL_SQL = _judged("""
+, pool AS (
+  SELECT query_id, doc_id, count(DISTINCT system_name) AS systems, min(rank) AS best_rank
+  FROM ranked ANTI JOIN qrels USING (query_id, doc_id) WHERE rank <= 100 GROUP BY ALL
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY systems DESC, best_rank, doc_id) AS place,
+       doc_id, systems, best_rank
+FROM pool""")
+
+POOL_OVERLAP_SQL = f"""WITH {_PARSED_RUN_LINES},{_FIRST_RANKS},
+top AS (
+  SELECT system_name, query_id, doc_id FROM first_ranks
+  QUALIFY row_number() OVER (PARTITION BY system_name, query_id ORDER BY rank) <= 10
+),
+lists AS (SELECT DISTINCT system_name, query_id FROM ranked),
+shared AS (
+  SELECT query_id, a.system_name AS system_a, b.system_name AS system_b, count(*) AS n
+  FROM top a JOIN top b USING (query_id, doc_id) WHERE a.system_name < b.system_name GROUP BY ALL
+)
+SELECT a.query_id, a.system_name AS system_a, b.system_name AS system_b, coalesce(n, 0) AS common, coalesce(n, 0) / 10 AS share
+FROM lists a JOIN lists b ON a.query_id = b.query_id AND a.system_name < b.system_name
+LEFT JOIN shared s ON s.query_id = a.query_id AND s.system_a = a.system_name AND s.system_b = b.system_name"""
+
+RECALL_PRECISION_CURVE_SQL = _judged("""
+, positions AS (
+  SELECT system_name, query_id, rank,
+         CASE WHEN relevance > 0 AND rank = min(rank) OVER (PARTITION BY system_name, query_id, doc_id) THEN 1 ELSE 0 END AS hit
+  FROM judged
+), counted AS (
+  SELECT *, sum(hit) OVER (PARTITION BY system_name, query_id ORDER BY rank ROWS UNBOUNDED PRECEDING) AS hits FROM positions
+), levels AS (SELECT 10 * i AS recall_pct FROM range(11) t(i)
+), lists AS (
+  SELECT system_name, query_id, recall_pct,
+         coalesce(max(hits / rank) FILTER (WHERE total_relevant > 0 AND 100 * hits >= recall_pct * total_relevant), 0) AS value
+  FROM counted LEFT JOIN relevant USING (query_id), levels GROUP BY ALL
+)
+SELECT system_name, recall_pct::INTEGER AS recall_pct, avg(value) AS value, count(*) AS topics FROM lists GROUP BY ALL""")
+
+SCORES_AT_DEPTHS_SQL = TOPIC_SCORES_SQL.replace("[1, 10, 50, 500, 1000]", "[5, 20, 100]")
+
+LEADERBOARD_STABILITY_SQL = _scored("""
+, topic_values AS (SELECT system_name, query_id, value FROM scores WHERE metric = 'MAP' AND k = 1000),
+without AS (
+  SELECT t.query_id, v.system_name, avg(v.value) AS mean
+  FROM (SELECT DISTINCT query_id FROM topic_values) t JOIN topic_values v ON v.query_id <> t.query_id GROUP BY ALL
+), placings AS (
+  SELECT system_name, row_number() OVER (PARTITION BY query_id ORDER BY round(mean, 12) DESC, system_name) AS p FROM without
+), board AS (
+  SELECT system_name, value, row_number() OVER (ORDER BY round(value, 12) DESC, system_name) AS place
+  FROM means WHERE metric = 'MAP' AND k = 1000
+)
+SELECT system_name, value, place, min(p) AS best_place, max(p) AS worst_place,
+       count(*) FILTER (WHERE p <> place) AS topics_moving
+FROM board LEFT JOIN placings USING (system_name) GROUP BY ALL""")
+
+TOPIC_DIFFICULTY_REPORT_SQL = _scored("""
+, topics AS (
+  SELECT query_id, count(*) AS systems, avg(value) AS mean, round(stddev_samp(value), 12) AS spread,
+         min(value) AS lowest, max(value) AS highest
+  FROM scores WHERE metric = 'MAP' AND k = 1000 GROUP BY query_id
+)
+SELECT row_number() OVER (ORDER BY round(mean, 12), query_id) AS place, query_id, systems, mean, spread, lowest, highest,
+       coalesce(total_relevant, 0) AS total_relevant
+FROM topics LEFT JOIN relevant USING (query_id)""")
+
+_MAIN_MEANS = _scored("SELECT system_name, value FROM means WHERE metric = 'MAP' AND k = 1000").replace(
+    "FROM qrel_lines", "FROM qrel_lines WHERE file_name = 'qrels/adhoc.qrels'")
+
+REJUDGMENT_IMPACT_SQL = _scored(f"""
+, main_means AS ({_MAIN_MEANS}),
+places AS (
+  SELECT m.system_name, m.value AS value_main, row_number() OVER (ORDER BY round(m.value, 12) DESC, m.system_name) AS place_main,
+         a.value AS value_all, row_number() OVER (ORDER BY round(a.value, 12) DESC, a.system_name) AS place_all
+  FROM main_means m JOIN means a ON a.system_name = m.system_name AND a.metric = 'MAP' AND a.k = 1000
+)
+SELECT *, place_main - place_all AS climbed FROM places""")
+
+QUARANTINE_RUN_LINES_SQL = f"""WITH {_PARSED_RUN_LINES},
+fields AS (
+  SELECT line_id, file_name, line,
+         regexp_extract_all(CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, '[^ \t]+') AS f
+  FROM run_lines
+), judged_lines AS (
+  SELECT line_id, file_name, line,
+         CASE WHEN len(f) < 6 THEN 'missing_field' WHEN len(f) > 6 THEN 'extra_field'
+              WHEN NOT regexp_full_match(f[4], '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') THEN 'bad_rank'
+              WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') THEN 'bad_score' END AS reason
+  FROM fields WHERE len(f) > 0
+)
+SELECT * FROM judged_lines WHERE reason IS NOT NULL"""
+
 # Query name -> SQL, for the queries this module states.
 REFERENCE_SQL = {
     "read_run": READ_RUN_SQL,
@@ -355,4 +455,13 @@ REFERENCE_SQL = {
     "inspect_runs": INSPECT_RUNS_SQL,
     "load_report": LOAD_REPORT_SQL,
     "load_backup_run": LOAD_BACKUP_RUN_SQL,
+    "fuse_runs": FUSE_RUNS_SQL,
+    "assessment_pool": ASSESSMENT_POOL_SQL,
+    "pool_overlap": POOL_OVERLAP_SQL,
+    "recall_precision_curve": RECALL_PRECISION_CURVE_SQL,
+    "scores_at_depths": SCORES_AT_DEPTHS_SQL,
+    "leaderboard_stability": LEADERBOARD_STABILITY_SQL,
+    "topic_difficulty_report": TOPIC_DIFFICULTY_REPORT_SQL,
+    "rejudgment_impact": REJUDGMENT_IMPACT_SQL,
+    "quarantine_run_lines": QUARANTINE_RUN_LINES_SQL,
 }

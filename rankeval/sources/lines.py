@@ -9,6 +9,7 @@ on any Hadoop-compatible file system (``text_lines``).
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,17 @@ def backup_map_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, BACKUP_MAP)).select("system_name", "backup_path")
 
 
+def folder_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``file_name`` of each file directly in ``folder`` whose name matches ``pattern``, empty files included.
+
+    The pattern is case-sensitive (``input.*``).  Names that start with a dot or an
+    underscore are hidden from Spark's readers.
+    """
+    # The listing that Spark's driver makes for every reader; no file is opened.
+    listed = spark.read.option("pathGlobFilter", pattern).text(folder.rstrip("/")).inputFiles()
+    return spark.createDataFrame([(unquote(path).rsplit("/", 1)[1],) for path in listed], "file_name string")
+
+
 def text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Lines of every text file under ``root`` as (file_name, line, file_time).
 

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from rankeval.functions.parsing import field, plain_integer, split_once
 
+# Judgment files of a campaign: the first judgments, and later ones that may revise them.
+MAIN_JUDGMENTS = "qrels/adhoc.qrels"
+ADDED_JUDGMENTS = "qrels/adhoc.addendum.qrels"
+
 
 def read_qrels(lines: DataFrame) -> DataFrame:
     """One row per non-blank judgment line: file, topic, document, grade.

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankeval.functions.parsing import evaluate_once, field, plain_double, plain_integer, split_once
+from rankeval.sources.lines import folder_files, text_lines
 
 RUN_COLUMNS = ["file_name", "system_name", "query_id", "doc_id", "rank", "score"]
 RUN_FOLDER = "runs/"
@@ -34,7 +35,8 @@ def _in_folders(lines: DataFrame, folders: str | Sequence[str] | None) -> DataFr
 def _typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every line typed as a run row, with ``blank`` for lines with no field."""
     parsed = lines.select("file_name", *keep, split_once(F.col("line")).alias("f"))
-    wide = F.size("f") > 6
+    fields = F.coalesce(F.size("f"), F.lit(0))
+    wide = fields > 6
     typed = parsed.select(
         "file_name",
         field(F.col("f"), 6).alias("system_name"),
@@ -43,7 +45,7 @@ def _typed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.when(~wide, plain_integer(field(F.col("f"), 4))).alias("rank"),
         F.when(~wide, plain_double(field(F.col("f"), 5))).alias("score"),
         *keep,
-        (F.coalesce(F.size("f"), F.lit(0)) <= 0).alias("blank"),
+        (fields <= 0).alias("blank"), fields.alias("fields"),
     )
     return evaluate_once(typed)
 
@@ -58,7 +60,7 @@ def read_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER,
     line columns to carry along (for example ``file_time``).
     """
     typed = _typed_lines(_in_folders(lines, folders), keep)
-    return typed.filter(~F.col("blank")).drop("blank")
+    return typed.filter(~F.col("blank")).drop("blank", "fields")
 
 
 def coerce_run(lines: DataFrame, folders: str | Sequence[str] | None = RUN_FOLDER) -> DataFrame:
@@ -87,6 +89,36 @@ def load_runs(lines: DataFrame, folder: str = RUN_FOLDER) -> DataFrame:
     return runs
 
 
+def load_run_folder(spark: SparkSession, folder: str, pattern: str = "*") -> tuple[DataFrame, DataFrame]:
+    """Run rows of the matching text files directly in ``folder``, and ``file_name, rows`` of every such file.
+
+    The files are listed apart from the scan of their lines, so an empty file is
+    reported with 0 rows.  Raises ``FileNotFoundError`` when no file matches and ``ValueError`` when none
+    yields a row.
+    """
+    files = folder_files(spark, folder, pattern)
+    if files.isEmpty():
+        raise FileNotFoundError(f"no file in {folder!r} matches {pattern!r}")
+    runs = read_run(text_lines(spark, folder, pattern).filter(~F.contains("file_name", F.lit("/"))), None)
+    counts = runs.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    report = files.join(counts, "file_name", "left").select("file_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows"))
+    if runs.isEmpty():
+        raise ValueError(f"no file in {folder!r} that matches {pattern!r} holds a readable line")
+    return runs, report
+
+
+def judge_run_lines(lines: DataFrame) -> DataFrame:
+    """Every line of ``lines`` (line_id, file_name, line) that is not blank, as a run row with ``reason``.
+
+    ``reason`` is NULL for a usable line: six fields, and a rank and score that are plain numbers.
+    Otherwise it is the first that applies of missing_field, extra_field, bad_rank and bad_score.
+    """
+    typed = _typed_lines(lines, ["line_id", "line"]).filter(~F.col("blank"))
+    reason = (F.when(F.col("fields") < 6, "missing_field").when(F.col("fields") > 6, "extra_field")
+              .when(F.col("rank").isNull(), "bad_rank").when(F.col("score").isNull(), "bad_score"))
+    return typed.select("line_id", "line", *RUN_COLUMNS, reason.alias("reason"))
+
+
 def load_report(lines: DataFrame) -> DataFrame:
     """Per run file: rows loaded, skipped when empty, invalid-number rows.
 
