@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import re
 import textwrap
 
+import pytest
+
 from rankeval.llm.licenses import RULES, SENTENCES, license_scan
 
 
@@ -41,3 +45,46 @@ def test_running_text_inside_one_paragraph(spark):
     text = textwrap.indent(textwrap.fill(" ".join(SENTENCES[s] for s in ("mit-grant", "mit-notice", "mit-warranty")), 70), " * ")
     found = license_scan(spark.createDataFrame([(text,)], "text string")).collect()[0]
     assert (found.sentence_ids, found.licenses) == (["mit-grant", "mit-notice", "mit-warranty"], ["MIT"])
+
+
+def plain_matches(text):
+    """Identifiers of the sentences whose words stand in ``text``, in order; names may be any words."""
+    words = " ".join(re.findall(r"[^\W_]+", text.lower()))
+    found = []
+    for i, sentence in SENTENCES.items():
+        pattern = " ".join(re.findall(r"[^\W_]+", sentence.lower())).replace("someone", r"\w+(?: \w+)*?")
+        found += [(m.start(), -m.end(), i) for m in re.finditer(rf"\b{pattern}\b", words)]
+    kept, free = [], 0
+    for begin, end, i in sorted(found):
+        if begin >= free:
+            kept.append(i)
+            free = -end
+    return kept
+
+
+def test_matches_plain_word_search(spark):
+    """Notices of invented owners in invented texts."""
+    draw = random.Random(3)
+    owners = ["Example Inc.", "the University of Nowhere, Eastside", "ACME", "Smith & Sons Co., Ltd.", "the copyright holder", "Müller e.V."]
+    texts = []
+    for _ in range(80):
+        parts = draw.sample(list(SENTENCES.values()), 4)
+        texts.append("\n\n".join(x.replace("<someone>", draw.choice(owners)).replace("... ", draw.choice(["This file is ", "All of it, tests too, is "]))
+                                 for x in ["Foo bar.", *parts, "The end."]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.sentence_ids for r in license_scan(docs).collect()} == {i: plain_matches(t) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("owner", ["Example Inc.", "Google LLC", "the University of Nowhere, Eastside", "copyright holders"])
+def test_three_clauses_of_any_owner(spark, owner):
+    notice = " ".join(SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")).replace("<someone>", owner)
+    text = textwrap.indent(textwrap.fill(notice, 66), " * ")
+    assert license_scan(spark.createDataFrame([(text,)], "text string")).first().licenses == ["BSD-3-Clause"]
+
+
+def test_short_names_and_running_sentences(spark):
+    rows = [("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]), ("// SPDX-License-Identifier: Apache-2.0\r\nint x;", ["Apache-2.0"]),
+            ("This project is released under the MIT License.", ["MIT"]), ("It is not licensed under the MIT License.", []),
+            ("This file is licensed under the Apache License, Version 2.0.", ["Apache-2.0"]), ("SPDX-License-Identifier: MITRE", [])]
+    docs = spark.createDataFrame(rows, "text string, expected array<string>")
+    assert [(r.text, r.licenses) for r in license_scan(docs).collect() if r.licenses != r.expected] == []
