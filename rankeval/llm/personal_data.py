@@ -119,7 +119,7 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         return []
     spans = list(_emails(text))
     spans += [("ip", m.start(), m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for found in _CARD.finditer(text):
         if found.end() - found.start() >= 16:
             digits = found[0].replace(" ", "").replace("-", "")
@@ -143,11 +143,11 @@ def _word_at(text: str, at: int) -> tuple[int, int]:
     return begin, after.start() if after else len(text)
 
 
-def _neighbour(text: str, at: int, step: int) -> str:
-    """The last (step -1) or first (step 1) few letters next to a position, for features."""
-    near = text[max(0, at - 24) : at] if step < 0 else text[at : at + 24]
-    words = near.split()
-    return words[step // 2 if step < 0 else 0].strip(".,:;").lower() if words else ""
+def _word_before(text: str, at: int) -> str:
+    """The word that ends before a position, for features."""
+    while at and text[at - 1].isspace():
+        at -= 1
+    return text[_word_at(text, at - 1)[0] : at].strip(".,:;").lower() if at else ""
 
 
 def chains(text: str | None) -> list[list[tuple[int, int]]]:
@@ -166,24 +166,31 @@ def chains(text: str | None) -> list[list[tuple[int, int]]]:
     return out
 
 
-@lru_cache(100_000)
-def _slot(feature: str) -> int:
+def _hashed(feature: str) -> int:
     return zlib.crc32(feature.encode()) % FEATURES
 
 
+_remembered = lru_cache(100_000)(_hashed)
+
+
+def _slot(feature: str) -> int:
+    """The weight row of a feature; only short features are remembered."""
+    return _remembered(feature) if len(feature) < 100 else _hashed(feature)
+
+
 def _shape(word: str) -> str:
     """Letters as a, digits as 9; runs of letters collapse, long runs of digits end in +."""
-    word = re.sub(r"[^\W\d_]+", "a", word[:40])
+    word = re.sub(r"[^\W\d_]+", "a", word)
     return re.sub(r"\d+", lambda m: "9" * len(m[0]) if len(m[0]) < 6 else "99+", word)
 
 
 def chain_features(text: str, chain: list[tuple[int, int]]) -> list[list[int]]:
     """Feature slots of each word: its shape, its neighbours' shapes and the word before the chain."""
     shapes = ["<"] + [_shape(text[b:e].strip(".,;:!?")) for b, e in chain] + [">"]
-    before = _neighbour(text, chain[0][0], -1)
+    before = _word_before(text, chain[0][0])
     rows = []
     for i, (begin, end) in enumerate(chain, 1):
-        digits = sum(c.isdigit() for c in text[begin : min(end, begin + 40)])
+        digits = sum(c.isdigit() for c in text[begin:end])
         names = ["bias", f"s {shapes[i]}", f"p {shapes[i - 1]}|{shapes[i]}", f"n {shapes[i]}|{shapes[i + 1]}",
                  f"d {min(digits, 12)}", f"at {'@' in text[begin:end] or 'at)' in text[begin:end] or 'at]' in text[begin:end]}",
                  f"e {text[chain[i - 2][1] - 1] in ',;/' if i > 1 else '-'}", f"b {before if i == 1 else '-'}", f"c {min(len(chain), 5)} {before}"]

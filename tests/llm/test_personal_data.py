@@ -72,3 +72,12 @@ def test_columns_and_redaction(spark):
     clean = P.redacted(docs.select("doc_id", "text"))
     assert sorted(map(tuple, clean.collect())) == [(1, "mail <email> or <ip>."), (2, None), (3, "")]
     assert P.redacted(docs.select("doc_id", "text").limit(0)).collect() == []
+
+
+def test_long_runs_of_zeros_and_long_words_are_read_whole():
+    """Addresses made up for the test."""
+    assert P.pattern_spans("0" * 5000 + "1.1.1.1") == [("ip", 0, 5007)]
+    assert P.pattern_spans("1.1.1." + "0" * 5000 + "999") == []
+    first, second = ("x" * 50 + end for end in ("-1", "-@"))
+    rows = [P.chain_features(w, [(0, len(w))]) for w in (first, second)]
+    assert rows[0] != rows[1]
