@@ -80,8 +80,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document; every fifth id, by its checksum, is kept out of training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.fit(docs, _table(spark, folder, "labels").filter(~held_out))
-    return toxicity.score(docs, model).select(
+    found, _ = toxicity.classify(docs, _table(spark, folder, "labels").filter(~held_out))
+    return found.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "threshold", "toxic")
 

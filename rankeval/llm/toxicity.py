@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankeval.functions.lineage import checkpointed
 from rankeval.llm.text import LETTERS, add_columns, word_hashes
 
 # Labelled texts used for fitting; the bound keeps training within one task.
@@ -80,6 +81,8 @@ def score_texts(model: ToxicityModel, rows: list[np.ndarray]) -> np.ndarray:
         return np.zeros(0)
     flat, starts = _joined(rows)
     total = len(flat) - PAD - 1
+    # Windows that start in the last rows of a text's padding reach into the next text.
+    crossing = (np.append(starts[1:], total)[:, None] - np.arange(PAD, 0, -1)).ravel()
     pooled = np.zeros((len(rows), len(WIDTHS) * FILTERS), np.float32)
     for begin in range(0, total, BLOCK):
         end = min(begin + BLOCK, total)
@@ -89,10 +92,12 @@ def score_texts(model: ToxicityModel, rows: list[np.ndarray]) -> np.ndarray:
         near = flat[begin : end + PAD]
         vectors = model.embeddings[near[:, 0]] + model.embeddings[near[:, 1]]
         size = end - begin
+        across = crossing[np.searchsorted(crossing, begin) : np.searchsorted(crossing, end)] - begin
         for i, w in enumerate(WIDTHS):
             response = vectors[:size] @ model.filters[w][0] + model.filter_bias[w]
             for k in range(1, w):
                 response += vectors[k : size + k] @ model.filters[w][k]
+            response[across] = 0
             part = pooled[first:last, i * FILTERS : (i + 1) * FILTERS]
             np.maximum(part, np.maximum.reduceat(response, cuts, axis=0), out=part)
     return 1 / (1 + np.exp(-(pooled.astype(np.float64) @ model.weights + model.bias)))
@@ -122,7 +127,7 @@ def train(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Toxicity
             for w in WIDTHS:
                 size = len(flat) - PAD
                 response = offsets[w] + sum(vectors[k : size + k] @ kernels[w][k] for k in range(w))
-                best = np.stack([s + response[s:e].argmax(0) for s, e in zip(starts, ends)])
+                best = np.stack([s + response[s : e - PAD].argmax(0) for s, e in zip(starts, ends)])
                 where.append(best)
                 pooled.append(np.maximum(response[best, np.arange(FILTERS)], 0))
             features = np.concatenate(pooled, 1).astype(np.float64)
@@ -188,13 +193,28 @@ def _fit_task(sample: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"model": [pickle.dumps(model)], "first": [sample["draw"].iloc[0]], "last": [sample["draw"].iloc[-1]]})
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Train on at most ``sample_rows`` labelled texts, drawn by a hash of their id.
+def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``score``, computed from the text alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return add_columns(docs, ["text"], "score double", lambda texts: [score_texts(shared.value, [word_rows(t) for t in texts])])
+
+
+def _with_thresholds(scored: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``scored`` with its language's ``threshold`` and ``toxic`` (score at or above it)."""
+    own = {k: v for k, v in model.thresholds.items() if k is not None}
+    known = F.create_map(*[F.lit(x) for item in own.items() for x in item]) if own else F.lit(None).cast("map<string,double>")
+    cut = F.coalesce(F.try_element_at(known, F.col("lang")), F.lit(model.thresholds[None]))
+    return scored.withColumn("threshold", cut).withColumn("toxic", F.col("score") >= F.col("threshold"))
+
+
+def classify(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[DataFrame, ToxicityModel]:
+    """``doc_id, lang, score, threshold, toxic`` for every row of ``docs``, and the model behind them.
 
     ``docs`` needs doc_id, text and lang; ``labels`` needs doc_id and toxic (0
-    or 1).  Rows with a NULL label or id are left out.  Training runs in one
-    Spark task; only the weights come back.  All other labelled texts are scored to find
-    the thresholds.  Without labelled texts every text scores 0.5.
+    or 1).  Rows with a NULL label or id are left out.  The model is trained in one Spark task on at most
+    ``sample_rows`` labelled texts, drawn by a hash of their id; only the weights come back.  Every text is
+    then scored once, and the scores of all labelled texts that training did not see set the
+    thresholds.  Texts are never shuffled, but for the sample.  Without labelled texts every text scores 0.5.
     """
     marked = (labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
               .withColumn("draw", F.xxhash64("doc_id")))
@@ -202,19 +222,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     texts = docs.select("doc_id", "text", "lang")
     rows = (texts.join(F.broadcast(draw), "doc_id")
             .withColumn("one", F.lit(0)).groupBy("one").applyInPandas(_fit_task, "model binary, first long, last long").collect())
-    if not rows:
-        return train([], np.zeros(0))
-    model = pickle.loads(rows[0]["model"])
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def bins(batch):
-        scores = score_texts(shared.value, [word_rows(t) for t in batch])
-        return [np.minimum((scores * SCORE_BINS).astype(np.int32), SCORE_BINS - 1)]
-
-    unseen = texts.join(marked.filter(~F.col("draw").between(rows[0]["first"], rows[0]["last"])), "doc_id")
-    counts = add_columns(unseen.select("text", "lang", "label"), ["text"], "bin int", bins).groupBy("lang", "bin", "label").count()
-    model.thresholds = language_thresholds([tuple(r) for r in counts.collect()])
-    return model
+    model = pickle.loads(rows[0]["model"]) if rows else train([], np.zeros(0))
+    scored = checkpointed(_scored(texts, model).drop("text"))
+    if rows:
+        unseen = marked.filter(~F.col("draw").between(rows[0]["first"], rows[0]["last"]))
+        place = F.least(F.floor(F.col("score") * SCORE_BINS), F.lit(SCORE_BINS - 1)).cast("int")
+        counts = scored.join(unseen, "doc_id").groupBy("lang", place.alias("bin"), "label").count()
+        model.thresholds = language_thresholds([tuple(r) for r in counts.collect()])
+    return _with_thresholds(scored, model), model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -222,12 +237,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text feeds the score.  Columns of ``docs`` with these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def compute(texts, languages):
-        own = shared.value
-        scores = score_texts(own, [word_rows(t) for t in texts])
-        cuts = np.array([own.thresholds.get(x, own.thresholds[None]) for x in languages], np.float64)
-        return scores, cuts, scores >= cuts
-
-    return add_columns(docs, ["text", "lang"], "score double, threshold double, toxic boolean", compute)
+    return _with_thresholds(_scored(docs, model), model)
