@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import Scratch, checkpointed
 from rankeval.llm.components import connected_components
-from rankeval.llm.text import mix, shingles
+from rankeval.llm.text import mix, pieces, shingles
 
 # Texts of one block; two blocks meet in one task.
 BLOCK_TEXTS = 256
 # Sketches with a common key that are compared at once; two such blocks meet in one task.
 BLOCK_SKETCHES = 2048
+# Sets with small common keys that one task compares.
+BIN_ROWS = 20_000
 # Bits of the sketch that rules out pairs inside a block.
 FILTER_BITS = 1024
 
@@ -75,7 +77,7 @@ def _sets(size: int, similarity: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, [1])):
             rows = []
             for text in batch.column(1).to_pylist():
                 values = shingles(text, size)
@@ -119,7 +121,7 @@ def _sketch_tasks(sharing: DataFrame, bins: int) -> DataFrame:
     The small keys of one bin are one task.  The sets of a large key are cut into blocks by hash.
     """
     large = (sharing.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_SKETCHES).alias("blocks")).filter("blocks > 1"))
-    placed = sharing.join(F.broadcast(large), "key", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("one"), "blocks"), F.lit(0)))
+    placed = sharing.join(large, "key", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("one"), "blocks"), F.lit(0)))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)).alias("other")
     part = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("key"), F.lit(bins))).otherwise(F.col("key"))
     return placed.select("*", other).select("key", "one", part.alias("part"), F.least("block", "other").alias("i"),
@@ -244,7 +246,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
                  .sortWithinPartitions("key", "one").mapInArrow(_stars, "key long, a long, b long"))
         sharing = scratch.keep(stars.select("key", F.explode(F.array("a", "b")).alias("one")).distinct())
         sketches = sets.filter("sketch IS NOT NULL").select("one", "n_shingles", "sketch").dropDuplicates(["one"])
-        bins = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bins = 1 + sharing.count() // BIN_ROWS
         near = (_sketch_tasks(sharing, bins).join(sketches, "one").groupBy("part", "i", "j")
                 .applyInPandas(_near_sketches(similarity), "a long, b long"))
         clusters = connected_components(scratch, near)
@@ -269,7 +271,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 
 def _values(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, [1])):
             values = [shingles(t, size).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(pa.int64()))], ["rep", "values"])
 

@@ -23,17 +23,17 @@ from math import floor, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from rankeval.llm.text import pieces
+
 # Terms are runs of ASCII letters, digits and all other characters beyond ASCII; only A-Z is folded.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Bytes of query texts that are searched for in one pass over the documents; more queries take more passes.
 PASS_BYTES = 1 << 25
-# Text bytes cut into terms at once, unless one text alone has more, and postings of one block.
-CUT_BYTES = 1 << 23
+# Postings of one block.
 BLOCK_POSTINGS = 1 << 19
 # Intervals of one query that are split together.
 SPLIT_TOGETHER = 64
@@ -72,10 +72,7 @@ def postings_of(texts: list[bytes | None], numbers: dict[bytes, int]) -> Posting
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes | None]]]:
     """Ids and texts of a partition, a bounded number of bytes at a time."""
     for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-        cuts = np.flatnonzero(np.diff(sizes // CUT_BYTES)) + 1 if len(sizes) else []
-        for begin, end in zip([0, *cuts], [*cuts, len(sizes)]):
-            piece = batch.slice(begin, end - begin)
+        for piece in pieces(batch, [1]):
             yield piece.column(0).to_pylist(), piece.column(1).to_pylist()
 
 

@@ -6,9 +6,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
+# Text bytes worked on at once, unless one text or one word alone has more; bounds a worker's memory.
+PIECE_BYTES = 1 << 22
 
 
 def _byte_codes(separators: set[int]) -> np.ndarray:
@@ -38,12 +42,46 @@ def _powers_up_to(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def pieces(batch: pa.RecordBatch, columns: list[int]) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``PIECE_BYTES`` of text in the given columns."""
+    sizes = np.zeros(batch.num_rows, np.int64)
+    for i in columns:
+        kind = batch.schema.field(i).type
+        if pa.types.is_string(kind) or pa.types.is_binary(kind):
+            sizes += pc.binary_length(batch.column(i)).fill_null(0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1 if len(sizes) else []
+    for begin, end in zip([0, *cuts], [*cuts, len(sizes)]):
+        yield batch.slice(begin, end - begin)
+
+
+def _between_words(text: bytes, codes: np.ndarray) -> Iterator[bytes]:
+    """``text`` cut at separators into parts of about ``PIECE_BYTES``."""
+    begin = 0
+    while begin < len(text):
+        end = begin + PIECE_BYTES
+        while end < len(text):
+            free = np.flatnonzero(codes[np.frombuffer(text[end : end + 4096], np.uint8)] == 0)
+            if len(free):
+                end += int(free[0])
+                break
+            end += 4096
+        yield text[begin:end]
+        begin = end
+
+
 def word_hashes(text: bytes, codes: np.ndarray = SPACED, stem: int = 0) -> tuple[np.ndarray, np.ndarray | None]:
     """One unsigned 64-bit hash per word, and one of its first ``stem`` bytes if asked.
 
     A word's hash is the sum of its byte codes, each times a power of its
     place in the word, so equal words have equal hashes wherever they stand.
     """
+    if len(text) <= PIECE_BYTES:
+        return _word_hashes(text, codes, stem)
+    parts = [_word_hashes(part, codes, stem) for part in _between_words(text, codes)]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]) if stem else None
+
+
+def _word_hashes(text: bytes, codes: np.ndarray = SPACED, stem: int = 0) -> tuple[np.ndarray, np.ndarray | None]:
     coded = codes[np.frombuffer(text + b" " * (stem + 1), np.uint8)]
     inside = coded != 0
     starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
@@ -87,7 +125,7 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
 
 def add_columns(df: DataFrame, inputs: list[str], fields: str,
                 compute: Callable[..., Iterable[Iterable]]) -> DataFrame:
-    """``df`` with columns computed from Arrow batches in Python.
+    """``df`` with columns computed in Python from slices of Arrow batches.
 
     ``compute`` gets one list of values per name in ``inputs`` and returns one
     sequence per field of the DDL string ``fields``.  A column of ``df`` that
@@ -98,15 +136,14 @@ def add_columns(df: DataFrame, inputs: list[str], fields: str,
     kept = [c for c in df.columns if c.lower() not in taken]
     feed = df.select(*[df[f"`{c}`"] for c in kept],
                      *[df[f"`{c}`"].alias(f"input {i}") for i, c in enumerate(inputs)])
-    from pyspark.sql.pandas.types import to_arrow_type
-
     kinds = [to_arrow_type(f.dataType) for f in added]
     names = kept + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fed = range(len(kept), len(kept) + len(inputs))
         for batch in batches:
-            values = [batch.column(len(kept) + i).to_pylist() for i in range(len(inputs))]
-            new = [pa.array(v, k) for v, k in zip(compute(*values), kinds)]
-            yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + new, names)
+            for piece in pieces(batch, list(fed)):
+                new = [pa.array(v, k) for v, k in zip(compute(*(piece.column(i).to_pylist() for i in fed)), kinds)]
+                yield pa.RecordBatch.from_arrays(piece.columns[: len(kept)] + new, names)
 
     return feed.mapInArrow(run, T.StructType([df.schema[c] for c in kept] + list(added)))
