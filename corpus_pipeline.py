@@ -17,7 +17,7 @@ from rankeval.llm import decontamination, near_duplicates, personal_data, senten
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below their language's threshold."""
-    model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    _, model = toxicity.classify(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score(docs, model).filter("NOT toxic").select(*docs.columns)
 
 
