@@ -11,7 +11,8 @@ bound, allows a link.  Exact set intersections decide.  No link is missed.
 
 Texts with the same set are handled once.  Texts that share a word, and then clusters of candidates, are
 compared in blocks, so a large group of copies spreads over many tasks and only
-the links that connect its members leave them.
+the links that connect its members leave them.  Each member of a cluster is first compared within one block.  Blocks meet
+only where members are still apart, so a group of near copies is not sent to many tasks.
 """
 
 from __future__ import annotations
@@ -194,38 +195,65 @@ def _block_links(similarity: float):
     return run
 
 
+def _first_tasks(members: DataFrame) -> DataFrame:
+    """Deal each cluster's members into blocks, one task each; the cluster's first member is in all of them.
+
+    Most members link within their block or to the first one, so few are left to be compared across blocks.
+    """
+    totals = members.groupBy("cluster").agg(F.min("rep").alias("first"), F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    placed = members.join(totals, "cluster")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("rep"), "blocks"))
+    block = F.explode(F.when(F.col("rep") == F.col("first"), every).otherwise(own)).alias("i")
+    zero = F.lit(0).cast("long")
+    return placed.select("cluster", "rep", block).select(
+        "cluster", "rep", zero.alias("low"), zero.alias("high"), "i", F.col("i").alias("j"), zero.alias("side"))
+
+
 def _block_tasks(members: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
     """Deal clusters into tasks of at most two blocks; ``side`` tells the blocks apart.
 
-    A small cluster is one task.  A large one is cut by set size and then by hash.
-    Blocks meet if their sizes allow a link.
+    Members that are ``joined`` already share a component, so their blocks meet only those of other members,
+    which come first in the numbering of blocks.  A small cluster is cut by nothing else.  A large one is
+    cut by set size and then by hash.  Blocks meet if their sizes allow a link.
     """
     wide = -log(similarity)
-    totals = members.groupBy("cluster").agg(F.count("*").alias("total"))
+    totals = members.groupBy("cluster").agg(F.count("*").alias("total"), F.count_if(~F.col("joined")).alias("apart")).filter("apart > 0")
     placed = members.join(totals, "cluster").withColumn(
         "band", F.when(F.col("total") <= BLOCK_TEXTS, 0).otherwise(F.floor(F.log("n_shingles") / wide)).cast("long"))
     placed = scratch.keep(placed)
-    blocks = scratch.keep(placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks")))
-    own = placed.join(blocks, ["cluster", "band"]).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
-    up = blocks.select("cluster", (F.col("band") - 1).alias("band"), F.col("blocks").alias("above"))
-    down = blocks.select("cluster", (F.col("band") + 1).alias("band"), F.col("blocks").alias("below"))
-    own = own.join(up, ["cluster", "band"], "left").join(down, ["cluster", "band"], "left")
-
-    def others(count: str):
-        return F.expr(f"CASE WHEN {count} > 0 THEN sequence(0L, {count} - 1) ELSE array() END")
-
-    same = F.transform(others("blocks"), lambda x: F.struct(
+    blocks = scratch.keep(placed.groupBy("cluster", "band").agg(
+        F.ceil(F.count_if(~F.col("joined")) / BLOCK_TEXTS).alias("open"), F.ceil(F.count_if("joined") / BLOCK_TEXTS).alias("closed")))
+    own = placed.join(blocks, ["cluster", "band"]).withColumn("block", F.expr(
+        "CASE WHEN joined THEN open + pmod(xxhash64(rep), closed) ELSE pmod(xxhash64(rep), open) END"))
+    for name, step in (("above", -1), ("below", 1)):
+        near = blocks.select("cluster", (F.col("band") + step).alias("band"), F.struct("open", "closed").alias(name))
+        own = own.join(near, ["cluster", "band"], "left")
+
+    def others(opened: str, closed: str):
+        return F.expr(f"CASE WHEN {opened} + if(joined, 0, {closed}) > 0 "
+                      f"THEN sequence(0L, {opened} + if(joined, 0, {closed}) - 1) ELSE array() END")
+
+    same = F.transform(others("open", "closed"), lambda x: F.struct(
         F.col("band").alias("low"), F.col("band").alias("high"), F.least("block", x).alias("i"),
         F.greatest("block", x).alias("j"), F.col("block").alias("side")))
-    above = F.transform(others("above"), lambda x: F.struct(
+    above = F.transform(others("above.open", "above.closed"), lambda x: F.struct(
         F.col("band").alias("low"), (F.col("band") + 1).alias("high"), F.col("block").alias("i"),
         x.alias("j"), F.lit(-1).cast("long").alias("side")))
-    below = F.transform(others("below"), lambda x: F.struct(
+    below = F.transform(others("below.open", "below.closed"), lambda x: F.struct(
         (F.col("band") - 1).alias("low"), F.col("band").alias("high"), x.alias("i"),
         F.col("block").alias("j"), F.lit(-2).cast("long").alias("side")))
     return own.select("cluster", "rep", F.explode(F.concat(same, above, below)).alias("t")).select("cluster", "rep", "t.*")
 
 
+def _joined(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with ``joined``: whether they belong to the largest component of their cluster."""
+    found = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    sizes = found.groupBy("cluster", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "component")).alias("main"))
+    return found.join(largest, "cluster").select("cluster", "rep", "n_shingles", (F.col("component") == F.col("main.component")).alias("joined"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -258,9 +286,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         values = scratch.keep(
             texts.join(members.select(F.col("rep").alias("doc_id")), "doc_id")
             .mapInArrow(_values(shingle_words), f"rep {id_type}, values array<long>"))
-        tasks = _block_tasks(members, scratch, similarity)
-        links = (tasks.join(values, "rep").groupBy("cluster", "low", "high", "i", "j")
-                 .applyInPandas(_block_links(similarity), f"a {id_type}, b {id_type}"))
+
+        def linked(tasks: DataFrame) -> DataFrame:
+            return scratch.keep(tasks.join(values, "rep").groupBy("cluster", "low", "high", "i", "j")
+                                .applyInPandas(_block_links(similarity), f"a {id_type}, b {id_type}"))
+
+        links = linked(_first_tasks(members))
+        left = scratch.keep(_joined(members, connected_components(scratch, links)))
+        links = links.unionByName(linked(_block_tasks(left, scratch, similarity)))
         joined = connected_components(scratch, links)
         final = scratch.keep(groups.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
                              .select(*same, F.coalesce("component", "rep").alias("component_id")))
