@@ -145,5 +145,7 @@ def add_columns(df: DataFrame, inputs: list[str], fields: str,
             for piece in pieces(batch, list(fed)):
                 new = [pa.array(v, k) for v, k in zip(compute(*(piece.column(i).to_pylist() for i in fed)), kinds)]
                 yield pa.RecordBatch.from_arrays(piece.columns[: len(kept)] + new, names)
+        # The worker lives on for other tasks; what Arrow still holds goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return feed.mapInArrow(run, T.StructType([df.schema[c] for c in kept] + list(added)))
