@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 # Text bytes worked on at once, unless one text or one word alone has more; bounds a worker's memory.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 
 
 def _byte_codes(separators: set[int]) -> np.ndarray:
