@@ -12,7 +12,8 @@ bound, allows a link.  Exact set intersections decide.  No link is missed.
 Texts with the same set are handled once.  Texts that share a word, and then clusters of candidates, are
 compared in blocks, so a large group of copies spreads over many tasks and only
 the links that connect its members leave them.  Each member of a cluster is first compared within one block.  Blocks meet
-only where members are still apart, so a group of near copies is not sent to many tasks.
+only where members are still apart, so a group of near copies is not sent to many tasks.  There, sketches as long
+as the sets ask for go first, and shingles follow only for members that may still link.
 """
 
 from __future__ import annotations
@@ -110,9 +111,9 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys[far]), pa.array(hubs[far]), pa.array(sets[far])], ["key", "a", "b"])
 
 
-def parity_sketch(values: np.ndarray) -> np.ndarray:
-    """``FILTER_BITS`` bits, each the parity of the shingles hashed to it."""
-    bits = np.bincount((values % np.uint64(FILTER_BITS)).astype(np.int64), minlength=FILTER_BITS) & 1
+def parity_sketch(values: np.ndarray, size: int = FILTER_BITS) -> np.ndarray:
+    """``size`` bits, each the parity of the shingles hashed to it."""
+    bits = np.bincount((values % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
@@ -186,6 +187,43 @@ def linking_pairs(ids: list, sets: list[np.ndarray], sides: np.ndarray, similari
     return links
 
 
+def partners_possible(sizes: np.ndarray, sketches: list[np.ndarray], sides: np.ndarray, parts: np.ndarray,
+                      similarity: float) -> np.ndarray:
+    """Whether each set may link with one of another side and another part, judged by their sketches.
+
+    Sketches have a power of two of words, more for larger sets.  A longer one is folded to the length of the shorter.
+    """
+    words = np.array([len(s) for s in sketches])
+    across = len(set(sides.tolist())) > 1
+    possible = np.zeros(len(sizes), bool)
+    for width in np.unique(words):
+        at = np.flatnonzero(words >= width)
+        folded = np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, width), axis=0) for i in at])
+        for row in np.flatnonzero(words[at] == width):
+            i = at[row]
+            others = (parts[at] != parts[i]) & (
+                np.minimum(sizes[at], sizes[i]) >= similarity * np.maximum(sizes[at], sizes[i]) - 1e-9)
+            if across:
+                others &= sides[at] != sides[i]
+            others = np.flatnonzero(others)
+            bound = np.floor((sizes[i] + sizes[at[others]]) * (1 - similarity) / (1 + similarity) + 1e-9)
+            near = at[others[np.bitwise_count(folded[row] ^ folded[others]).sum(1) <= bound]]
+            if len(near):
+                possible[i] = possible[near] = True
+    return possible
+
+
+def _still_possible(similarity: float):
+    """The members of a task that may still link across its blocks."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        sketches = [np.frombuffer(s, np.uint64) for s in group["long_sketch"]]
+        possible = partners_possible(group["size"].to_numpy(), sketches, group["side"].to_numpy(),
+                                     pd.factorize(group["component"])[0], similarity)
+        return group.loc[possible, ["cluster", "rep", "low", "high", "i", "j", "side"]].drop_duplicates()
+
+    return run
+
+
 def _block_links(similarity: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.asarray(s, np.int64).view(np.uint64) for s in group["values"]]
@@ -247,11 +285,12 @@ def _block_tasks(members: DataFrame, scratch: Scratch, similarity: float) -> Dat
 
 
 def _joined(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``members`` with ``joined``: whether they belong to the largest component of their cluster."""
+    """``members`` with their ``component`` and ``joined``: whether they belong to the largest component of their cluster."""
     found = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     sizes = found.groupBy("cluster", "component").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("cluster").agg(F.max(F.struct("size", "component")).alias("main"))
-    return found.join(largest, "cluster").select("cluster", "rep", "n_shingles", (F.col("component") == F.col("main.component")).alias("joined"))
+    return found.join(largest, "cluster").select(
+        "cluster", "rep", "n_shingles", "component", (F.col("component") == F.col("main.component")).alias("joined"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -285,15 +324,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
                                .select("cluster", "rep", "n_shingles"))
         values = scratch.keep(
             texts.join(members.select(F.col("rep").alias("doc_id")), "doc_id")
-            .mapInArrow(_values(shingle_words), f"rep {id_type}, values array<long>"))
+            .mapInArrow(_values(shingle_words), f"rep {id_type}, values array<long>, size long, long_sketch binary"))
 
         def linked(tasks: DataFrame) -> DataFrame:
-            return scratch.keep(tasks.join(values, "rep").groupBy("cluster", "low", "high", "i", "j")
+            return scratch.keep(tasks.join(values.select("rep", "values"), "rep").groupBy("cluster", "low", "high", "i", "j")
                                 .applyInPandas(_block_links(similarity), f"a {id_type}, b {id_type}"))
 
         links = linked(_first_tasks(members))
         left = scratch.keep(_joined(members, connected_components(scratch, links)))
-        links = links.unionByName(linked(_block_tasks(left, scratch, similarity)))
+        # Sketches meet first; shingles follow only where they leave a link possible.
+        marks = values.select("rep", "size", "long_sketch").join(left.select("rep", "component").distinct(), "rep")
+        tasks = _block_tasks(left, scratch, similarity)
+        tasks = scratch.keep(tasks.join(marks, "rep").groupBy("cluster", "low", "high", "i", "j")
+                             .applyInPandas(_still_possible(similarity), tasks.schema))
+        links = links.unionByName(linked(tasks))
         joined = connected_components(scratch, links)
         final = scratch.keep(groups.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
                              .select(*same, F.coalesce("component", "rep").alias("component_id")))
@@ -305,7 +349,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 def _values(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (piece for whole in batches for piece in pieces(whole, [1])):
-            values = [shingles(t, size).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(pa.int64()))], ["rep", "values"])
+            values = [shingles(t, size) for t in batch.column(1).to_pylist()]
+            sketches = [parity_sketch(v, max(FILTER_BITS, 1 << len(v).bit_length())).tobytes() for v in values]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())),
+                 pa.array([len(v) for v in values], pa.int64()), pa.array(sketches, pa.binary())],
+                ["rep", "values", "size", "long_sketch"])
 
     return run

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from rankeval.llm import near_duplicates as N
@@ -91,6 +92,24 @@ def test_components_match_with_small_blocks(spark, monkeypatch):
     assert found == components(rows, 3, 0.9)
 
 
+def test_sketches_rule_out_no_link():
+    """Sets of different sketch lengths: whoever links across sides and parts stays, unlike sets go."""
+    draw = np.random.default_rng(2)
+    sets = []
+    for size in (40, 1000, 1100, 2040, 9000):
+        base = draw.integers(0, 1 << 63, size, np.uint64)
+        sets += [base, np.concatenate([base[size // 25 :], draw.integers(0, 1 << 63, size // 12, np.uint64)])]
+    sets += [draw.integers(0, 1 << 63, size, np.uint64) for size in (1500, 9000)]
+    sizes = np.array([len(s) for s in sets])
+    sketches = [N.parity_sketch(s, max(N.FILTER_BITS, 1 << len(s).bit_length())) for s in sets]
+    assert len(sketches[2]) < len(sketches[3])
+    sides, parts = np.arange(12) % 2, np.arange(12)
+    linked = [True] * 10 + [False] * 2
+    assert N.partners_possible(sizes, sketches, sides, parts, 0.8).tolist() == linked
+    assert not N.partners_possible(sizes, sketches, sides, parts // 2, 0.8).any()
+    assert not N.partners_possible(sizes, sketches, parts // 2, parts, 0.8).any()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
