@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import checkpointed
+from rankeval.operators.correlation import agreement_with_first
 from rankeval.operators.metrics import TIE_DECIMALS, parse_label, score_ranked, system_means
 from rankeval.operators.ranking import number_rows, rerank_by_score
 from rankeval.operators.relevance import total_relevant
@@ -76,3 +80,33 @@ def topic_difficulty_report(topic_values: DataFrame, qrels: DataFrame) -> DataFr
     order = [F.round("mean", TIE_DECIMALS).asc(), F.col("query_id").asc()]
     return number_rows(known, [], order, "place").select(
         "place", "query_id", "systems", "mean", "spread", "lowest", "highest", "total_relevant")
+
+
+def representative_topics(topic_values: DataFrame, size: int = 10) -> DataFrame:
+    """Topics chosen one by one so that the means over them rank the systems most like the means over all topics.
+
+    Each step tries every topic left at once: one row per system holds its mean with each of them added, and every two
+    systems meet once.  One row, the topic added, comes to the driver per step.  Ties go to the first query_id.
+    ``kendall`` is NULL where tau is undefined.
+    """
+    topics = sorted(r[0] for r in topic_values.select("query_id").distinct().collect())
+    names = F.lit(topics).cast("array<string>")
+    own = topic_values.groupBy("system_name").agg(
+        F.round(F.avg("value"), TIE_DECIMALS).alias("full"), F.map_from_entries(F.collect_list(F.struct("query_id", "value"))).alias("own"))
+    table = checkpointed(own.select("system_name", "full", F.transform(names, lambda t: F.try_element_at("own", t)).alias("values")))
+    chosen: list[int] = []
+    rows = []
+    for step in range(1, min(size, len(topics)) + 1):
+        taken = [F.get("values", F.lit(i)) for i in chosen]
+        total = reduce(add, [F.coalesce(v, F.lit(0.0)) for v in taken], F.lit(0.0))
+        answered = reduce(add, [v.isNotNull().cast("int") for v in taken], F.lit(0))
+        means = F.transform("values", lambda v: F.round(F.coalesce(F.try_divide(
+            total + F.coalesce(v, F.lit(0.0)), answered + v.isNotNull().cast("int")), F.lit(0.0)), TIE_DECIMALS))
+        taus = agreement_with_first(table.select("system_name", F.concat(F.array("full"), means).alias("xs")))
+        best = (taus.select((F.col("position") - 1).alias("at"), F.round("kendall", TIE_DECIMALS).alias("kendall"))
+                .filter(~F.col("at").isin(chosen)).orderBy(F.col("kendall").desc_nulls_last(), "at").first())
+        # A single system forms no pairs, so nothing is tried and the first topic left is next.
+        at, kendall = best or (next(i for i in range(len(topics)) if i not in chosen), None)
+        chosen.append(at)
+        rows.append((step, topics[at], kendall))
+    return topic_values.sparkSession.createDataFrame(rows, "step int, query_id string, kendall double")

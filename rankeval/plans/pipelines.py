@@ -23,6 +23,7 @@ from rankeval.operators.correlation import (
     depth_correlation,
     same_depth_correlation,
 )
+from rankeval.operators.judging import judged_twice, judgment_agreement
 from rankeval.operators.metrics import (
     DEFAULT_DEPTHS,
     METRIC_FAMILIES,
@@ -34,7 +35,7 @@ from rankeval.operators.metrics import (
 )
 from rankeval.operators.pooling import fuse_runs
 from rankeval.operators.ranking import drop_invalid_rows, rerank_by_score
-from rankeval.operators.relevance import expected_topics
+from rankeval.operators.relevance import expected_topics, normalize_qrels
 from rankeval.operators.reports import depth_summary, per_topic_scores, score_matrix
 from rankeval.operators.significance import (
     DEFAULT_ALPHA,
@@ -55,6 +56,7 @@ from rankeval.operators.validation import (
     validate_final_runs,
 )
 from rankeval.plans.campaign import Campaign
+from rankeval.sources.qrels import ADDED_JUDGMENTS, MAIN_JUDGMENTS
 from rankeval.sources.runs import RUN_COLUMNS, judge_run_lines, read_run
 from rankeval.sources.sinks import export_runs, file_report, time_stamp, write_csv
 
@@ -281,6 +283,22 @@ def quarantine_run_lines(lines: DataFrame, output_folder: str) -> tuple[DataFram
     return usable, rejected
 
 
+def compare_judgments(campaign: Campaign, output_folder: str) -> DataFrame:
+    """How far the later judgments agree with the first ones, per topic.
+
+    Writes the same figures over all topics (``overall``) and the documents whose grade changed, with both
+    grades (``changed``), beside the returned table (``topics``).
+    """
+    base = output_folder.rstrip("/")
+    raw = campaign.raw_qrels()
+    first, later = (normalize_qrels(raw.filter(F.col("file_name") == name)) for name in (MAIN_JUDGMENTS, ADDED_JUDGMENTS))
+    with Scratch(campaign.spark) as scratch:
+        pairs = scratch.keep(judged_twice(first, later))
+        materialize(judgment_agreement(pairs), f"{base}/overall")
+        materialize(pairs.filter("first <> later"), f"{base}/changed")
+        return materialize(judgment_agreement(pairs, "query_id"), f"{base}/topics")
+
+
 def export_results(campaign: Campaign, output_folder: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Evaluate and test, writing every family's CSV; one row per file written."""
     evaluation = evaluate_runs(campaign, output_folder)

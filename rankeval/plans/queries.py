@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rankeval.functions.lineage import checkpointed
 from rankeval.operators import correlation as corr
+from rankeval.operators import judging
 from rankeval.operators import metrics as met
 from rankeval.operators import pooling as pool
 from rankeval.operators import ranking as rk
@@ -506,6 +507,36 @@ def topic_difficulty_report(spark, folder, label: str = "MAP@1000"):
     return stab.topic_difficulty_report(_scores(spark, folder, label), _campaign(spark, folder).qrels())
 
 
+def representative_topics(spark, folder, label: str = "MAP@1000", size: int = 10):
+    """The few topics that together rank the systems most like all topics do."""
+    return stab.representative_topics(_scores(spark, folder, label), size)
+
+
+# Judgments under study ---------------------------------------------------------
+
+def judgment_agreement(spark, folder):
+    """Agreement of the later judgments with the first ones, per topic; also writes the changed grades."""
+    return pipe.compare_judgments(_campaign(spark, folder), new_output_folder(spark, "judgment_agreement"))
+
+
+def unjudged_impact(spark, folder):
+    """The leaderboard by MAP beside the one by bpref, which ignores unjudged documents."""
+    c = _campaign(spark, folder)
+    return judging.unjudged_impact(checkpointed(c.valid_runs()), c.qrels())
+
+
+def pool_bias(spark, folder, k: int = pool.DEFAULT_POOL_DEPTH, label: str = "MAP@1000"):
+    """Scores and places without the relevant documents that only one system found."""
+    c = _campaign(spark, folder)
+    return judging.pool_bias(c.valid_runs(), checkpointed(c.qrels()), k, label)
+
+
+def pool_depth_study(spark, folder, depths=judging.STUDIED_DEPTHS, label: str = "MAP@1000"):
+    """Relevant documents found, and how the system ranking holds, by depth of judging."""
+    c = _campaign(spark, folder)
+    return judging.pool_depth_study(c.valid_runs(), checkpointed(c.qrels()), depths, label)
+
+
 # Jobs ----------------------------------------------------------------------
 
 def repaired_system_count(spark, folder, doc_threshold: int = val.DEFAULT_DOC_THRESHOLD) -> int:
