@@ -34,6 +34,7 @@ from rankeval.operators.metrics import (
     topic_scores,
 )
 from rankeval.operators.pooling import fuse_runs
+from rankeval.operators.prediction import predict_relevance, prediction_quality
 from rankeval.operators.ranking import drop_invalid_rows, rerank_by_score
 from rankeval.operators.relevance import expected_topics, normalize_qrels
 from rankeval.operators.reports import depth_summary, per_topic_scores, score_matrix
@@ -299,6 +300,15 @@ def compare_judgments(campaign: Campaign, output_folder: str) -> DataFrame:
         return materialize(judgment_agreement(pairs, "query_id"), f"{base}/topics")
 
 
+def predict_judgments(campaign: Campaign, output_folder: str) -> DataFrame:
+    """Chance of relevance of every retrieved document; the quality reached on judged ones is written to ``quality``."""
+    base = output_folder.rstrip("/")
+    qrels = checkpointed(campaign.qrels())
+    predicted = materialize(predict_relevance(rerank_by_score(campaign.valid_runs()), qrels), f"{base}/predictions")
+    materialize(prediction_quality(predicted, qrels), f"{base}/quality")
+    return predicted
+
+
 def export_results(campaign: Campaign, output_folder: str, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Evaluate and test, writing every family's CSV; one row per file written."""
     evaluation = evaluate_runs(campaign, output_folder)

@@ -525,6 +525,11 @@ def unjudged_impact(spark, folder):
     return judging.unjudged_impact(checkpointed(c.valid_runs()), c.qrels())
 
 
+def predict_relevance(spark, folder):
+    """Chance of relevance of every retrieved document; also writes the quality reached on judged ones."""
+    return pipe.predict_judgments(_campaign(spark, folder), new_output_folder(spark, "predict_relevance"))
+
+
 def pool_bias(spark, folder, k: int = pool.DEFAULT_POOL_DEPTH, label: str = "MAP@1000"):
     """Scores and places without the relevant documents that only one system found."""
     c = _campaign(spark, folder)
