@@ -43,7 +43,10 @@ def _powers_up_to(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batch: pa.RecordBatch, columns: list[int]) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of about ``PIECE_BYTES`` of text in the given columns."""
+    """``batch`` in slices of about ``PIECE_BYTES`` of text in the given columns.
+
+    After the last slice, memory that Arrow holds without need goes back to the system.
+    """
     sizes = np.zeros(batch.num_rows, np.int64)
     for i in columns:
         kind = batch.schema.field(i).type
@@ -52,6 +55,7 @@ def pieces(batch: pa.RecordBatch, columns: list[int]) -> Iterator[pa.RecordBatch
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1 if len(sizes) else []
     for begin, end in zip([0, *cuts], [*cuts, len(sizes)]):
         yield batch.slice(begin, end - begin)
+    pa.default_memory_pool().release_unused()
 
 
 def _between_words(text: bytes, codes: np.ndarray) -> Iterator[bytes]:
