@@ -8,7 +8,9 @@ are read as a stream, oldest modification time first.  Each micro-batch:
    ``<table>/rows``, partitioned by file, with dynamic partition overwrite;
 2. re-scores every system that appears in the batch from all of that
    system's stored rows, and writes ``<table>/scores`` partitioned by
-   system, again replacing only those systems' partitions.
+   system, again replacing only those systems' partitions.  Rows of other
+   systems are filtered out while the table is read, so a batch shuffles no more
+   when many files have arrived.
 
 Both writes replace whole partitions, so replaying a batch after a failure
 gives the same tables; the stream's checkpoint records which files were
@@ -21,8 +23,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rankeval.functions.lineage import checkpointed
 from rankeval.operators.metrics import DEFAULT_DEPTHS, SCORE_COLUMNS, topic_scores
 from rankeval.operators.ranking import drop_invalid_rows
 from rankeval.sources.runs import RUN_FOLDER, read_run
@@ -47,11 +51,11 @@ def score_batch(batch: DataFrame, qrels: DataFrame, table: str, depths: Sequence
     spark = batch.sparkSession
     rows = drop_invalid_rows(read_run(batch, folder)).persist()
     try:
-        if not rows.limit(1).collect():
+        touched = [r[0] for r in rows.select("system_name").distinct().collect()]
+        if not touched:
             return
         _replace_partitions(rows, f"{table}/rows", "file_name")
-        touched = rows.select("system_name").distinct()
-        stored = spark.read.schema(ROW_SCHEMA).parquet(f"{table}/rows").join(touched, "system_name", "left_semi")
+        stored = spark.read.schema(ROW_SCHEMA).parquet(f"{table}/rows").filter(F.col("system_name").isin(touched))
         _replace_partitions(topic_scores(stored, qrels, depths), f"{table}/scores", "system_name")
     finally:
         rows.unpersist()
@@ -62,16 +66,18 @@ def start_run_scoring(spark: SparkSession, landing: str, qrels: DataFrame, table
                       available_now: bool = True) -> StreamingQuery:
     """Start the scoring stream; ``qrels`` are normalized judgments (static).
 
+    Judgments with a grade are written once under the checkpoint folder; every batch reads those.
     With ``available_now`` the stream processes every file present and
     stops; otherwise it keeps polling the landing folder.
     """
+    graded = checkpointed(qrels.filter("relevance <> 0"))
     stream = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing)
     )
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: score_batch(batch, qrels, table, depths))
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: score_batch(batch, graded, table, depths))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
