@@ -82,3 +82,8 @@ def test_fusion_reports_its_means_beside_the_systems(campaign, tmp_path):
     means = fusion.means.collect()
     assert len(means) == 15 * 5 and sum(r.fused for r in means) == 15
     assert fusion.scores.count() == 3 * 15
+
+
+def test_cleaning_counts_the_systems_it_should_end_with(campaign, tmp_path):
+    result = P.clean_runs(campaign, None, str(tmp_path / "clean"), doc_threshold=6)
+    assert result.validation.collect()[2].detail == "4 systems, expected 4"
