@@ -26,7 +26,8 @@ def fuse_runs(ranked: DataFrame, offset: int = FUSION_OFFSET) -> DataFrame:
     retrieved it, ``systems`` of them.  Positions go by score, rounded so that the order
     of summation cannot decide them, then by doc_id.
     """
-    fused = first_ranks(ranked).groupBy(*QREL_KEY).agg(
+    # Rows dealt by topic and document serve both aggregates, so they are shuffled once.
+    fused = first_ranks(ranked.repartition(*QREL_KEY)).groupBy(*QREL_KEY).agg(
         F.sum(F.lit(1.0) / (F.lit(offset) + F.col("rank"))).alias("score"),
         F.count(F.lit(1)).cast("bigint").alias("systems"))
     order = [F.round("score", TIE_DECIMALS).desc(), F.col("doc_id").asc()]
