@@ -12,8 +12,11 @@ import os
 import re
 
 import numpy as np
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
+from rankeval.llm.text import built_once
+
 # Parts whose ids a Python worker holds; the memory starts anew beyond it.
 REMEMBERED = 600_000
 # New parts joined into one string for the library.
@@ -74,12 +77,6 @@ class WordEncoder:
                     (4 * begins).tolist(), (4 * (ends - len(self.mark))).tolist(), strict=True)], strict=True))
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(definition: str) -> WordEncoder:
-    """The encoder of one tokenizer definition, built once per Python worker."""
-    if definition not in _encoders:
-        _encoders.clear()
-        _encoders[definition] = WordEncoder(definition)
-    return _encoders[definition]
+def encoder(definition: Broadcast) -> WordEncoder:
+    """The encoder of one broadcast tokenizer definition, built once per Python worker."""
+    return built_once(definition, WordEncoder)

@@ -20,9 +20,10 @@ import re
 
 import numpy as np
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rankeval.llm.text import add_columns
+from rankeval.llm.text import add_columns, built_once
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -166,15 +167,9 @@ class PieceCoder:
         return text.decode("utf-8", "replace").removeprefix(" ")
 
 
-_coders: dict[bytes, PieceCoder] = {}
-
-
-def coder(model: bytes) -> PieceCoder:
-    """The coder of ``model``, built once per Python worker."""
-    if model not in _coders:
-        _coders.clear()
-        _coders[model] = PieceCoder(model)
-    return _coders[model]
+def coder(model: bytes | Broadcast) -> PieceCoder:
+    """The coder of ``model``; that of a broadcast one is built once per Python worker."""
+    return built_once(model, PieceCoder) if isinstance(model, Broadcast) else PieceCoder(model)
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
@@ -183,10 +178,10 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     An existing column ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_columns(docs, ["text"], "ids array<int>", lambda texts: [[coder(shared.value).encode(t) for t in texts]])
+    return add_columns(docs, ["text"], "ids array<int>", lambda texts: [[coder(shared).encode(t) for t in texts]])
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
     """``rows`` with ``text``, spelled from ``ids``; NULL ids give an empty text."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
-    return add_columns(rows, ["ids"], "text string", lambda ids: [[coder(shared.value).decode(i or []) for i in ids]])
+    return add_columns(rows, ["ids"], "text string", lambda ids: [[coder(shared).decode(i or []) for i in ids]])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -127,6 +129,20 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(joined)
 
 
+_built: WeakKeyDictionary[Broadcast, object] = WeakKeyDictionary()
+
+
+def built_once(shared: Broadcast, build: Callable):
+    """What ``build`` makes of a broadcast value, made once per Python worker.
+
+    It goes when Spark takes the broadcast from the worker, which is when a task comes that doesn't use it.
+    So what one job remembers doesn't take memory from the next.
+    """
+    if shared not in _built:
+        _built[shared] = build(shared.value)
+    return _built[shared]
+
+
 def add_columns(df: DataFrame, inputs: list[str], fields: str,
                 compute: Callable[..., Iterable[Iterable]]) -> DataFrame:
     """``df`` with columns computed in Python from slices of Arrow batches.
@@ -138,15 +154,18 @@ def add_columns(df: DataFrame, inputs: list[str], fields: str,
     added = T.StructType.fromDDL(fields)
     taken = {f.name.lower() for f in added}
     kept = [c for c in df.columns if c.lower() not in taken]
-    feed = df.select(*[df[f"`{c}`"] for c in kept],
-                     *[df[f"`{c}`"].alias(f"input {i}") for i, c in enumerate(inputs)])
+    # An input that is kept is sent to Python once.
+    places = {c.lower(): i for i, c in enumerate(kept)}
+    extra = [c for c in inputs if c.lower() not in places]
+    places |= {c.lower(): len(kept) + i for i, c in enumerate(extra)}
+    fed = [places[c.lower()] for c in inputs]
+    feed = df.select(*[df[f"`{c}`"] for c in kept], *[df[f"`{c}`"].alias(f"input {i}") for i, c in enumerate(extra)])
     kinds = [to_arrow_type(f.dataType) for f in added]
     names = kept + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fed = range(len(kept), len(kept) + len(inputs))
         for batch in batches:
-            for piece in pieces(batch, list(fed)):
+            for piece in pieces(batch, fed):
                 new = [pa.array(v, k) for v, k in zip(compute(*(piece.column(i).to_pylist() for i in fed)), kinds)]
                 yield pa.RecordBatch.from_arrays(piece.columns[: len(kept)] + new, names)
         # The worker lives on for other tasks; what Arrow still holds goes back to the system.

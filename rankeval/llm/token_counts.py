@@ -55,7 +55,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(texts):
-        own = encoder(shared.value)
+        own = encoder(shared)
         short = own.encode([t if t and len(t) <= CHUNK else None for t in texts])
         return [[count_in_chunks(own, t) if t and len(t) > CHUNK else len(ids) for t, ids in zip(texts, short)]]
 

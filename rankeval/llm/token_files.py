@@ -120,7 +120,7 @@ def _shards(shared, id_kind: pa.DataType):
         part, number, docs, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
         end = np.full(1, END, np.uint32)
         for batch in batches:
-            coded = encoder(shared.value).encode(batch.column(1).to_pylist())
+            coded = encoder(shared).encode(batch.column(1).to_pylist())
             for doc_id, own in zip(batch.column(0).to_pylist(), coded):
                 docs.append(doc_id)
                 ids.append(np.concatenate([own, end]))
