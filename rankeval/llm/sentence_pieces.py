@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rankeval.llm.text import add_columns, built_once
+from rankeval.llm.text import add_columns, broadcast_once, built_once
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -177,11 +177,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     An existing column ``ids`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_once(docs.sparkSession.sparkContext, model)
     return add_columns(docs, ["text"], "ids array<int>", lambda texts: [[coder(shared).encode(t) for t in texts]])
 
 
 def decode(rows: DataFrame, model: bytes) -> DataFrame:
     """``rows`` with ``text``, spelled from ``ids``; NULL ids give an empty text."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_once(rows.sparkSession.sparkContext, model)
     return add_columns(rows, ["ids"], "text string", lambda ids: [[coder(shared).decode(i or []) for i in ids]])

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -129,6 +130,12 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(joined)
 
 
+@lru_cache(8)
+def broadcast_once(context: SparkContext, value: str | bytes) -> Broadcast:
+    """One broadcast for equal values, so that jobs in a row share what workers built from it."""
+    return context.broadcast(value)
+
+
 _built: WeakKeyDictionary[Broadcast, object] = WeakKeyDictionary()
 
 

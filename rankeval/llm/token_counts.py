@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rankeval.llm.pretokens import WordEncoder, encoder
-from rankeval.llm.text import add_columns
+from rankeval.llm.text import add_columns, broadcast_once
 
 # Characters of a chunk, and of the overlap tried first.  Shorter texts are one chunk.
 CHUNK = 1 << 16
@@ -52,7 +52,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
     Special strings inside texts count as the tokenizer's default has it.  NULL and empty
     texts have no tokens.  An existing column ``n_tokens`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = broadcast_once(docs.sparkSession.sparkContext, definition)
 
     def count(texts):
         own = encoder(shared)

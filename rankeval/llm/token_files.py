@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rankeval.llm.pretokens import encoder
+from rankeval.llm.text import broadcast_once
 
 # Every document ends with this id.  It is never part of a pair, so symbols don't cross documents.
 END = 0
@@ -36,47 +37,59 @@ def pair_bins(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BINS)).astype(np.int64)
 
 
-def frequent_pairs(pairs: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Frequent pairs of which no two can overlap in a text or share a bin.
-
-    Pairs are first counted by bin, then exactly where the bin is frequent.
-    """
-    often = np.bincount(bins, minlength=1 << _BINS) >= REPEATS
-    values, counts = np.unique(pairs[often[bins]], return_counts=True)
+def frequent_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Frequent pairs of which no two can overlap in a text or share a bin."""
+    values, counts = np.unique(pairs, return_counts=True)
     lefts, rights = values >> np.uint64(32), values & np.uint64(0xFFFFFFFF)
-    able = (counts >= REPEATS) & (lefts != rights) & (lefts != END) & (rights != END)
-    values, counts = values[able], counts[able]
-    order = np.argsort(-counts, kind="stable")[: 4 * SYMBOLS]
-    lefts, rights, chosen = set(), set(), []
-    for pair in values[order].tolist():
-        left, right = pair >> 32, pair & 0xFFFFFFFF
-        if len(chosen) == SYMBOLS:
-            break
-        if left not in rights and right not in lefts:
-            lefts.add(left)
-            rights.add(right)
-            chosen.append(pair)
-    found = np.array(chosen, np.uint64)
+    able = np.flatnonzero((counts >= REPEATS) & (lefts != rights) & (lefts != END) & (rights != END))
+    order = able[np.argsort(-counts[able], kind="stable")[: 4 * SYMBOLS]]
+    begun, ended, chosen = set(), set(), []
+    for at, left, right in zip(order.tolist(), lefts[order].tolist(), rights[order].tolist()):
+        if left not in ended and right not in begun:
+            begun.add(left)
+            ended.add(right)
+            chosen.append(at)
+            if len(chosen) == SYMBOLS:
+                break
+    found = values[chosen] if chosen else values[:0]
     return found[np.sort(np.unique(pair_bins(found), return_index=True)[1])]
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """``(first, rules, lengths, symbols)``: symbol ``first + i`` stands for the pair ``rules[i]``."""
+    """``(first, rules, lengths, symbols)``: symbol ``first + i`` stands for the pair ``rules[i]``.
+
+    A pair that was rare stays rare, so each pass counts only those that were not and those with a new symbol.
+    """
     first = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
     lengths = np.ones(first, np.uint32)
+    # Whether the pair that starts at a symbol may be frequent.
+    able = np.ones(len(symbols), bool)
+    able[-1:] = False
     while True:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        places = np.flatnonzero(able)
+        pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
         bins = pair_bins(pairs)
-        chosen = frequent_pairs(pairs, bins)
+        # Fewer, wider bins do for few pairs.
+        wide = bins >> 4 if len(bins) < 1 << 17 else bins
+        often = (np.bincount(wide) >= REPEATS)[wide]
+        able[places] = often
+        often = np.flatnonzero(often)
+        places, pairs, bins = places[often], pairs[often], bins[often]
+        chosen = frequent_pairs(pairs)
         if not len(chosen):
             break
         slots = np.zeros(1 << _BINS, np.int32)
         slots[pair_bins(chosen)] = np.arange(len(chosen))
         slots = slots[bins]
-        at = np.flatnonzero(chosen[slots] == pairs)
-        symbols[at] = len(lengths) + slots[at]
-        symbols = np.delete(symbols, at + 1)
+        found = chosen[slots] == pairs
+        at = places[found]
+        symbols[at] = len(lengths) + slots[found]
+        able[at] = able[np.maximum(at - 1, 0)] = True
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        symbols, able = symbols[stays], able[stays]
+        able[-1] = False
         rule = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules.append(rule)
         lengths = np.concatenate([lengths, lengths[rule].sum(1, dtype=np.uint32)])
@@ -93,16 +106,29 @@ def expand(first: int, rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand_many(first: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Like ``expand``, for more symbols than rules: each rule is spelled out once and then copied."""
+    spelled = np.concatenate([np.arange(first, dtype=np.uint32), expand(first, rules, np.arange(first, first + len(rules), dtype=np.uint32))])
+    sizes = np.concatenate([np.ones(first, np.int64), lengths])
+    begins = np.cumsum(sizes) - sizes
+    own = sizes[symbols]
+    ends = np.cumsum(own)
+    return spelled[np.repeat(begins[symbols] - ends + own, own) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def read_ids(shard, begin: int, end: int) -> np.ndarray:
     """Ids ``begin`` to ``end`` (exclusive) of one shard row, from the symbols that cover them."""
     first = shard["first_symbol"]
     symbols = np.frombuffer(shard["symbols"], "<u4")
     rules = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2)
-    lengths = np.concatenate([np.ones(1, np.uint32), np.frombuffer(shard["lengths"], "<u4")])
+    own = np.frombuffer(shard["lengths"], "<u4")
+    lengths = np.concatenate([np.ones(1, np.uint32), own])
     ends = np.cumsum(lengths[np.maximum(symbols.astype(np.int64) - first + 1, 0)], dtype=np.int64)
     low, high = np.searchsorted(ends, begin, "right"), np.searchsorted(ends, end, "left") + 1
     before = int(ends[low - 1]) if low else 0
-    return expand(first, rules, symbols[low:high])[begin - before : end - before]
+    symbols = symbols[low:high]
+    ids = expand_many(first, rules, own, symbols) if len(symbols) > first + len(rules) else expand(first, rules, symbols)
+    return ids[begin - before : end - before]
 
 
 def _shards(shared, id_kind: pa.DataType):
@@ -139,7 +165,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str) -> None:
 
     A NULL or empty text is its end id alone; rows without doc_id come first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = broadcast_once(docs.sparkSession.sparkContext, definition)
     kind = docs.schema["doc_id"].dataType.simpleString()
     id_kind = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 
-from rankeval.llm.text import add_columns, built_once
+from rankeval.llm.text import add_columns, broadcast_once, built_once
 
 
 def test_a_kept_input_is_sent_once(spark):
@@ -30,8 +30,12 @@ def test_what_is_built_goes_with_its_broadcast(spark):
     shared = spark.sparkContext.broadcast([1, 2])
     assert built_once(shared, Built) is built_once(shared, Built)
     assert Built.alive == 1
-    shared.unpersist()
-    spark.sparkContext._pickled_broadcast_vars.clear()
     del shared
     gc.collect()
     assert Built.alive == 0
+
+
+def test_equal_values_share_a_broadcast(spark):
+    context = spark.sparkContext
+    assert broadcast_once(context, "a made-up model") is broadcast_once(context, "a made-up " + "model")
+    assert broadcast_once(context, "another") is not broadcast_once(context, "a made-up model")

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from rankeval.llm import token_files
 from rankeval.llm.pretokens import tokenizer_file
 from rankeval.llm.token_files import compress, read_ids, token_file_documents, write_token_files
 
@@ -31,6 +32,15 @@ def test_long_repeated_passages_become_few_symbols():
     assert len(compress(ids)[3]) == 100
 
 
+def test_later_passes_count_only_pairs_that_may_be_frequent(monkeypatch):
+    """Made-up ids: one repeated passage among many that never repeat."""
+    counted, count = [], token_files.pair_bins
+    monkeypatch.setattr(token_files, "pair_bins", lambda pairs: counted.append(len(pairs)) or count(pairs))
+    ids = np.concatenate([np.arange(100, 100_000), np.tile(np.arange(1, 65), 20)]).astype(np.uint32)
+    assert len(compress(ids)[3]) < 99_900 + 64
+    assert sum(counted) < 1.2 * len(ids)
+
+
 def test_documents_come_back_in_order(spark, scratch):
     rows = [(i, [None, "", "Some words again. " * (i % 7), f"text {i}"][i % 4]) for i in range(300, 0, -1)]
     path = os.path.join(scratch, uuid.uuid4().hex)
